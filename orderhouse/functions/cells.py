@@ -1,14 +1,5 @@
 """The rules that turn one text cell of an export into a typed value.
 
-A cell is read in three steps, each a column of its own so that no pattern is matched twice:
-
-``lexeme``
-    what the cell says, without padding, separators or units;
-``value``
-    the lexeme in the column's staging type, null if it is blank or bad;
-``broken_rule``
-    ``unparsable``, ``overflow`` or ``too_long`` for a bad cell, else null.
-
 The rules are Spark SQL text, since they are applied to dozens of columns at once and one parsed
 string is far cheaper to build than hundreds of ``Column`` calls. No input makes them raise, and
 they depend on neither ANSI mode nor the session time zone.
@@ -31,6 +22,7 @@ _MONTHS = "january,february,march,april,may,june,july,august,september,october,n
 
 _SPACE = r"\p{IsWhite_Space}"
 _BLANK = rf"^{_SPACE}*+\z"
+_PLAIN_NUMBER = r"^\d++\.?+\d*+\z"
 _NUMBER = rf"^{_SPACE}*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+){_SPACE}*+\z"
 _UNIT = "(?iu:km)"
 _SHORT_DISTANCE = rf"^{_SPACE}*+{_UNIT}*+<"
@@ -41,50 +33,63 @@ _TIME = (
 )
 
 
-def lexeme(kind: Kind, cell: str) -> str:
-    """A number's numeral (``''`` if it has none), or the six words of a time (else null)."""
-    if kind is Kind.TIME:
-        return rf"if({cell} RLIKE r'{_TIME}', regexp_extract_all({cell}, r'\w+', 0), NULL)"
-    if kind is Kind.DISTANCE:
-        numeral = f"regexp_extract(regexp_replace({cell}, r'{_UNIT}', ''), r'{_NUMBER}')"
-        return f"if({cell} RLIKE r'{_SHORT_DISTANCE}', '{SHORT_DISTANCE_KM}', {numeral})"
-    return f"regexp_extract(replace({cell}, ',', ''), r'{_NUMBER}')"
-
-
-def value(column: SourceColumn, lexeme_name: str) -> str:
-    """The typed value of a number, distance or time, given the column that holds its lexeme."""
+def value(column: SourceColumn) -> str:
+    """A number, distance or time in its staging type; null if the cell is blank or bad."""
+    cell = column.name
     if column.kind is Kind.TIME:
-        return _wall_clock_time(lexeme_name)
-    return _decimal(lexeme_name, column.data_type.simpleString())
+        words = rf"regexp_extract_all({cell}, r'\w+', 0)"
+        return f"if({cell} RLIKE r'{_TIME}', {_let('words', words, _time_from('words'))}, NULL)"
+    decimal = column.data_type.simpleString()
+    # An exponent such as 1e-999999999 would make the exact cast expand a billion digits, so the
+    # magnitude is looked at first. The value itself never passes through a double.
+    any_number = f"""CASE
+        WHEN numeral = '' THEN NULL
+        WHEN abs(double(numeral)) < 1e-3 THEN cast(0 AS {decimal})
+        WHEN abs(double(numeral)) < 1e20 THEN try_cast(numeral AS {decimal})
+    END"""
+    return f"""CASE
+        WHEN {cell} IS NULL OR {cell} = '' THEN NULL
+        WHEN {cell} = '0' THEN cast(0 AS {decimal})
+        WHEN {cell} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({cell} AS {decimal})
+        ELSE {_let("numeral", _numeral(column.kind, cell), any_number)}
+    END"""
 
 
-def broken_rule(column: SourceColumn, lexeme_name: str, value_name: str) -> str:
-    """The rule that the column's cell breaks, or null."""
+def broken_rule(column: SourceColumn, parsed: str) -> str:
+    """The rule that a cell breaks, or null. ``parsed`` names the column that holds its value."""
     cell = column.name
     if column.is_text:
         # Counting code points walks the text, so the byte length is tested first.
         limit = column.max_length
         too_long = f"octet_length({cell}) > {limit} AND char_length({cell}) > {limit}"
         return f"if({too_long}, '{TOO_LONG}', NULL)"
-    fault = f"if({lexeme_name} = '', '{UNPARSABLE}', '{OVERFLOW}')"
-    if column.kind is Kind.TIME:
-        fault = f"'{UNPARSABLE}'"
-    filled = f"{cell} <> '' AND {cell} NOT RLIKE r'{_BLANK}'"
-    return f"if({value_name} IS NULL AND {filled}, {fault}, NULL)"
+    is_number = "false" if column.kind is Kind.TIME else f"{_numeral(column.kind, 'cell')} <> ''"
+    fault = f"""CASE
+        WHEN cell RLIKE r'{_BLANK}' THEN NULL
+        WHEN {is_number} THEN '{OVERFLOW}'
+        ELSE '{UNPARSABLE}'
+    END"""
+    return f"if({parsed} IS NULL AND {cell} <> '', {_let('cell', cell, fault)}, NULL)"
 
 
-def _decimal(numeral: str, decimal_type: str) -> str:
-    # An exponent such as 1e-999999999 would make the exact cast expand a billion digits, so the
-    # magnitude is looked at first. The value itself never passes through a double.
-    magnitude = f"abs(double({numeral}))"
-    return f"""CASE
-        WHEN {numeral} = '' THEN NULL
-        WHEN {magnitude} < 1e-3 THEN cast(0 AS {decimal_type})
-        WHEN {magnitude} < 1e20 THEN try_cast({numeral} AS {decimal_type})
-    END"""
+def _let(name: str, expression: str, body: str) -> str:
+    """``body``, with ``name`` standing for ``expression`` computed once.
+
+    The lambda also keeps the rules of all columns from being generated as one Java method, which
+    would be too large for the JVM to compile and run at less than half the speed.
+    """
+    return f"transform(array({expression}), {name} -> {body})[0]"
+
+
+def _numeral(kind: Kind, cell: str) -> str:
+    """The cell's number without padding, separators or units; ``''`` if it holds none."""
+    if kind is Kind.DISTANCE:
+        numeral = f"regexp_extract(regexp_replace({cell}, r'{_UNIT}', ''), r'{_NUMBER}')"
+        return f"if({cell} RLIKE r'{_SHORT_DISTANCE}', '{SHORT_DISTANCE_KM}', {numeral})"
+    return f"regexp_extract(replace({cell}, ',', ''), r'{_NUMBER}')"
 
 
-def _wall_clock_time(words: str) -> str:
+def _time_from(words: str) -> str:
     hour, minute, half_day, month, day, year = (f"{words}[{index}]" for index in range(6))
     month_name = f"translate({month}, '{ascii_uppercase}', '{ascii_lowercase}')"
     afternoon = f"left({half_day}, 1) IN ('P', 'p')"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"[^"]*+"?+)*+[^,\r\n]*+'
 # No record starts at a leading byte order mark or at a line end.
 _RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+# What a well-formed quoted cell encloses, or else the cell as it is written.
+_CONTENT = rf',"?((?<=,")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,){_CELL})'
 
 
 def records(text: Column) -> Column:
@@ -22,18 +24,17 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def quoted_cells(record: Column) -> Column:
-    """The cells of a record as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+def escaped_cells(record: Column) -> Column:
+    """The cells of a record without their outer quotes. Inner quotes are still doubled."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT), 1)
 
 
-def unquote_sql(cell: str) -> str:
-    """SQL for the content of a cell: outer quotes dropped and doubled quotes made single."""
-    inner = rf"""regexp_replace({cell}, r'\A"|"\z', '')"""
-    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
+def unescape_sql(cell: str) -> str:
+    """SQL that makes the doubled quotes of an escaped cell single."""
+    return f"""replace({cell}, '""', '"')"""
 
 
-def quoted_header(text: Column) -> Column:
-    """The cells of a file's first record as they are written; none if it has no record."""
+def escaped_header(text: Column) -> Column:
+    """The escaped cells of a file's first record; none if it has no record."""
     first = F.array_remove(F.array(F.regexp_extract(text, _RECORD, 0)), "")
-    return F.flatten(F.transform(first, quoted_cells))
+    return F.flatten(F.transform(first, escaped_cells))

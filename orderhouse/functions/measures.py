@@ -16,8 +16,12 @@ HIGH_WAIT_MINUTES = 10
 
 
 def mean_sql(value: str) -> str:
-    """The mean of the non-null values, from their exact sum so that partitioning can't move it."""
-    return f"try_divide(double(sum({value})), count({value}))"
+    """The mean of the non-null values of a decimal with two places, as a double.
+
+    Whole hundredths add up exactly in a double, so the result does not depend on partitioning,
+    and they do so about twice as fast as a wide decimal.
+    """
+    return f"try_divide(sum(rint(double({value}) * 100)), 100 * count({value}))"
 
 
 def rate_pct_sql(part: str, whole: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.session import one_row
+from orderhouse.session import materialize, one_row
 
 _RIDGE = 1e-3
 
@@ -32,6 +32,7 @@ class LinearModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], logistic: bool) -> LinearModel:
         """Learn the ``label`` column. If it never varies, the model is a constant."""
+        examples = materialize(examples.select("label", *features))
         count, total, varies = examples.selectExpr(
             "count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)"
         ).first()

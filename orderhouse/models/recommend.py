@@ -17,16 +17,15 @@ from orderhouse.functions.clock import midnight
 from orderhouse.functions.text import filled
 from orderhouse.models.evaluation import report_quality
 from orderhouse.operators.customers import customer_orders
-from orderhouse.operators.skew import number_by_count
+from orderhouse.operators.skew import attach, number_by_count
 from orderhouse.session import materialize
 from orderhouse.sources.lake import Lake
 
 SUGGESTIONS = "restaurant_suggestions"
 
 _PAIR = ["customer_id", "restaurant_id"]
-# The three rankings of a customer, nearest first, as the audiences whose custom they count.
-_AUDIENCES = "posexplode(array(home.subzone, home.city, 0L)) AS (reach, audience)"
-_EVERYONE = 2
+# An audience is a subzone, a city or everyone. The first two go by a hash of their names.
+_EVERYONE = "0L"
 
 
 def recommend_restaurants(
@@ -36,83 +35,97 @@ def recommend_restaurants(
 
     Their hit rate on later orders is stored beside that of suggesting the overall favourites.
     """
-    visits = materialize(
+    is_known = F.col("order_placed_at") < midnight(cutoff)
+    area = F.expr("struct(xxhash64(city, subzone, 1) AS subzone, xxhash64(city) AS city)")
+    pairs = materialize(
         customer_orders(staging)
         .where(filled("restaurant_id"))
-        .groupBy(
-            *_PAIR,
-            F.xxhash64("city", "subzone", F.lit("subzone")).alias("subzone"),
-            F.xxhash64("city").alias("city"),
-            (F.col("order_placed_at") < midnight(cutoff)).alias("is_known"),
-        )
-        .count()
+        .groupBy(*_PAIR)
+        .agg(F.count_if(is_known).alias("orders"), F.max(F.when(is_known, area)).alias("area"))
     )
-    known = visits.where("is_known")
-    candidates = materialize(_candidates(known, count))
-    store = lake.report(SUGGESTIONS)
-    suggestions = store.save("suggestions", _best(candidates, "place", count))
+    tried = pairs.where("orders > 0")
+    customers = materialize(_homes(tried))
+    rankings = materialize(_rankings(tried, customers))
 
-    favourites = _best(candidates.where("overall_position IS NOT NULL"), "overall_position", count)
-    report_quality(store, _hit_rates(visits, suggestions, favourites))
+    store = lake.report(SUGGESTIONS)
+    nearby = _first_untried(_needed_audiences(customers, rankings, count), rankings, tried, count)
+    suggestions = store.save("suggestions", nearby)
+
+    candidates = rankings.where(f"audience = {_EVERYONE}")
+    discoveries = pairs.where("orders = 0").join(candidates, "restaurant_id", "left_semi")
+    explorers = customers.join(discoveries.select("customer_id").distinct(), "customer_id")
+    overall = explorers.selectExpr("customer_id", "tried", "0 AS reach", f"{_EVERYONE} AS audience")
+    favourites = _first_untried(overall, rankings, tried, count)
+    report_quality(store, _hit_rates(discoveries, suggestions, favourites))
     return suggestions
 
 
-def _candidates(known: DataFrame, count: int) -> DataFrame:
-    """Enough untried restaurants from the top of each customer's rankings, with their places."""
-    customers = materialize(
-        known.groupBy("customer_id", "subzone", "city")
-        .agg(F.sum("count").alias("orders"), F.count("*").alias("tried"))
+def _homes(tried: DataFrame) -> DataFrame:
+    """Each customer's ``home`` and the number of restaurants they have ``tried``."""
+    return (
+        tried.groupBy("customer_id", "area")
+        .agg(F.sum("orders").alias("orders"), F.count("*").alias("tried"))
         .groupBy("customer_id")
-        .agg(F.expr("max(struct(orders, subzone, city)) AS home"), F.sum("tried").alias("tried"))
+        .agg(F.expr("max(struct(orders, area)).area AS home"), F.sum("tried").alias("tried"))
     )
-    tried = known.select(*_PAIR).distinct()
-    popularity = materialize(
+
+
+def _rankings(tried: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each audience's restaurants, by ``position`` from the one that most of its members tried."""
+    audiences = f"explode(array(home.subzone, home.city, {_EVERYONE})) AS audience"
+    popularity = (
         tried.join(customers, "customer_id")
-        .selectExpr("restaurant_id", _AUDIENCES)
+        .selectExpr("restaurant_id", audiences)
         .groupBy("audience", "restaurant_id")
-        .agg(F.count("*").alias("customers"))
-    )
-    rankings = number_by_count(popularity, ["audience"], "customers", "restaurant_id")
-    offered = (
-        customers.selectExpr("customer_id", "tried", _AUDIENCES)
-        .selectExpr("*", f"explode(sequence(1L, tried + {count})) AS position")
-        .join(rankings, ["audience", "position"])
+        .agg(F.count("*").alias("members"))
     )
+    return number_by_count(materialize(popularity), ["audience"], "members", "restaurant_id")
+
+
+def _needed_audiences(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """Each customer's audiences by ``reach``; a wider one only where the nearer runs out."""
+    lengths = rankings.groupBy("audience").count()
+    customers = customers.select("customer_id", "tried", "home.*")
+    for level in ("subzone", "city"):
+        customers = attach(customers, lengths.toDF(level, f"{level}_length"), [level])
+    audiences = f"""posexplode(array(
+        subzone,
+        if(subzone_length < tried + {count}, city, NULL),
+        if(city_length < tried + {count}, {_EVERYONE}, NULL)
+    )) AS (reach, audience)"""
+    return customers.selectExpr("customer_id", "tried", audiences).where("audience IS NOT NULL")
+
+
+def _first_untried(
+    audiences: DataFrame, rankings: DataFrame, tried: DataFrame, count: int
+) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy("place")
     return (
-        offered.unionByName(tried, allowMissingColumns=True)
+        audiences.selectExpr("*", f"explode(sequence(1L, tried + {count})) AS position")
+        .join(rankings, ["audience", "position"])
+        .join(tried, _PAIR, "left_anti")
         .groupBy(*_PAIR)
-        .agg(
-            F.expr("bool_or(position IS NULL) AS is_tried"),
-            F.expr("min(shiftleft(bigint(reach), 48) + position) AS place"),
-            F.expr(f"min(if(reach = {_EVERYONE}, position, NULL)) AS overall_position"),
-        )
-        .where("NOT is_tried")
+        .agg(F.expr("min(struct(reach, position)) AS place"))
+        .select("customer_id", F.row_number().over(best_first), "restaurant_id")
+        .toDF("customer_id", "suggestion_rank", "restaurant_id")
+        .where(F.col("suggestion_rank") <= count)
     )
 
 
-def _best(candidates: DataFrame, place: str, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(place))
-    ranked = candidates.select("customer_id", rank.alias("suggestion_rank"), "restaurant_id")
-    return ranked.where(F.col("suggestion_rank") <= count)
-
-
-def _hit_rates(visits: DataFrame, suggestions: DataFrame, favourites: DataFrame) -> DataFrame:
+def _hit_rates(discoveries: DataFrame, suggestions: DataFrame, favourites: DataFrame) -> DataFrame:
     """Of the known customers who later try a known restaurant, the share who try a suggestion."""
-    known = visits.where("is_known")
-    discoveries = (
-        visits.where("NOT is_known")
-        .join(known, _PAIR, "left_anti")
-        .join(known.select("restaurant_id").distinct(), "restaurant_id", "left_semi")
-        .join(suggestions.where("suggestion_rank = 1"), "customer_id", "left_semi")
-        .join(suggestions, _PAIR, "left")
+    return (
+        discoveries.join(suggestions, _PAIR, "left")
         .join(favourites.withColumnRenamed("suggestion_rank", "favourite_rank"), _PAIR, "left")
-    )
-    hits = discoveries.groupBy("customer_id").agg(
-        F.expr("count(suggestion_rank) > 0 AS hit"),
-        F.expr("count(favourite_rank) > 0 AS baseline_hit"),
-    )
-    return hits.selectExpr(
-        "count(*) AS customers",
-        "avg(int(hit)) AS hit_rate",
-        "avg(int(baseline_hit)) AS baseline_hit_rate",
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count(suggestion_rank) > 0 AS hit"),
+            F.expr("count(favourite_rank) > 0 AS baseline_hit"),
+        )
+        .join(suggestions.where("suggestion_rank = 1"), "customer_id", "left_semi")
+        .selectExpr(
+            "count(*) AS customers",
+            "avg(int(hit)) AS hit_rate",
+            "avg(int(baseline_hit)) AS baseline_hit_rate",
+        )
     )

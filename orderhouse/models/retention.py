@@ -36,7 +36,7 @@ def predict_customer_return(
     days = materialize(customer_orders(staging).select("customer_id", "order_date").distinct())
 
     examples = _histories(days, cutoff - horizon, horizon)
-    examples = materialize(examples.selectExpr(*_FEATURES, "double(came_back) AS label"))
+    examples = examples.withColumn("label", F.col("came_back").cast("double"))
     fitted = LinearModel.fit(examples, list(_FEATURES), logistic=True)
     model = LinearModel.from_table(store.save("weights", fitted.to_table(lake.spark)))
 

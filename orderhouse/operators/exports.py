@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import csv_text
 from orderhouse.schema import HEADERS, LINEAGE, SOURCE_COLUMNS, SOURCE_NAMES
+from orderhouse.session import materialize
 
 EXPORTS_FOLDER = "raw/orders"
 MISSING_HEADER = "missing_header"
@@ -21,9 +22,12 @@ _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in HEADERS))
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """The newest upload of each file. The choice is made on ids alone, without moving any text."""
+    """The newest upload of each file.
+
+    The ids are chosen and measured first, so the texts are shuffled only if there are very many.
+    """
     newest = uploads.groupBy("load_date", "file_name").agg(F.max("upload_id").alias("upload_id"))
-    return uploads.join(newest.select("upload_id"), "upload_id", "left_semi")
+    return uploads.join(materialize(newest.select("upload_id")), "upload_id", "left_semi")
 
 
 def export_path() -> Column:
@@ -38,10 +42,10 @@ def add_lineage(rows: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the cells of the first record, and the required ones that are ``missing``."""
-    unquoted = f"transform(header, cell -> {csv_text.unquote_sql('cell')})"
+    unescaped = f"transform(header, cell -> {csv_text.unescape_sql('cell')})"
     return (
-        files.withColumn("header", csv_text.quoted_header(F.col("csv_text")))
-        .withColumn("header", F.expr(unquoted))
+        files.withColumn("header", csv_text.escaped_header(F.col("csv_text")))
+        .withColumn("header", F.expr(unescaped))
         .withColumn("missing", F.expr(f"array_except({_REQUIRED}, header)"))
     )
 
@@ -53,7 +57,10 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
     says why the record's file is unfit to load, and is null for a sound file. The ``carried``
     columns of a file are copied to its records. The result is clustered by load date.
     """
-    slots = {name: f"get(cells, slots[{index}])" for index, name in enumerate(SOURCE_NAMES)}
+    bound = (
+        f"{csv_text.unescape_sql(f'get(cells, get(slots, {index}))')} AS {name}"
+        for index, name in enumerate(SOURCE_NAMES)
+    )
     kept = (*LINEAGE, "file_faults", *carried)
     return (
         _with_layout(add_lineage(with_header(files)))
@@ -61,9 +68,8 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
         .where("pos > 0")
         .withColumn("chunk", F.expr(f"pos div {RECORDS_PER_CHUNK}"))
         .hint("rebalance", "load_date", "chunk")
-        .withColumn("cells", csv_text.quoted_cells(F.col("col")))
-        .selectExpr(*(f"{cell} AS {name}" for name, cell in slots.items()), *kept)
-        .selectExpr(*(f"{csv_text.unquote_sql(name)} AS {name}" for name in slots), *kept)
+        .withColumn("cells", csv_text.escaped_cells(F.col("col")))
+        .selectExpr(*bound, *kept)
     )
 
 
@@ -82,7 +88,7 @@ def incomplete_files(files: DataFrame) -> DataFrame:
 def file_shapes(files: DataFrame, *carried: str) -> DataFrame:
     """Header width, record count and ragged records of every file, without judging any value."""
     widths = F.transform(
-        csv_text.records(F.col("csv_text")), lambda record: F.size(csv_text.quoted_cells(record))
+        csv_text.records(F.col("csv_text")), lambda record: F.size(csv_text.escaped_cells(record))
     )
     measured = with_header(files).select(
         *carried,
@@ -121,13 +127,13 @@ def header_drift(uploads: DataFrame) -> DataFrame:
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add ``slots``, the cell index of each source column (the last if repeated), and faults."""
-    from_end = "nullif(array_position(reverse(header), name), 0)"
+    from_end = "nullif(array_position(backwards, name), 0)"
     faults = [
         f"if(array_contains(missing, '{column.header}'), '{column.name}:{MISSING_HEADER}', NULL)"
         for column in SOURCE_COLUMNS
     ]
     faults.append(f"if(is_valid_utf8(csv_text), NULL, '{NOT_UTF8}')")
-    return files.selectExpr(
+    return files.withColumn("backwards", F.reverse("header")).selectExpr(
         "*",
         f"transform({_REQUIRED}, name -> int(size(header) - {from_end})) AS slots",
         f"nullif(concat_ws(',', {', '.join(faults)}), '') AS file_faults",

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.measures import mean, money_sum, total_discount
 from orderhouse.functions.text import filled, item_names, item_quantities
-from orderhouse.operators.skew import attach
-from orderhouse.session import materialize
+from orderhouse.session import materialize, run_together
 
 
 def discount_performance(facts: DataFrame) -> DataFrame:
@@ -56,21 +57,21 @@ def frequent_item_sets(staging: DataFrame, one_in: int = 500, min_baskets: int =
     of a hundred dishes is cheap. Rare dishes are left out before baskets are gathered, which
     bounds a basket even if one order id is on a large part of all rows.
     """
-    listed = staging.where(filled("order_id")).select(
-        "order_id", F.explode(F.array_distinct(item_names("items_in_order"))).alias("dish")
+    dishes = F.explode(F.array_distinct(item_names("items_in_order"))).alias("dish")
+    listed = materialize(staging.where(filled("order_id")).select("order_id", dishes))
+    all_baskets, mentions = run_together(
+        staging.sparkSession,
+        listed.select("order_id").distinct().count,
+        lambda: materialize(listed.groupBy("dish").count()),
     )
-    listed = materialize(listed)
-    all_baskets = listed.select("order_id").distinct().count()
-    needed = max(min_baskets, -(-all_baskets // one_in))
-
-    common = listed.groupBy("dish").count().where(F.col("count") >= needed).select("dish")
+    needed = max(min_baskets, math.ceil(all_baskets / one_in))
     baskets = materialize(
-        attach(listed, common, ["dish"], "left_semi")
+        listed.join(mentions.where(F.col("count") >= needed), "dish", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("dish").alias("items"))
         .select("items")
     )
-    # FP-growth takes a share and takes the ceiling; half a basket less keeps that step exact.
+    # FP-growth wants a share and takes the ceiling; half a basket less keeps that step exact.
     support = (needed - 0.5) / max(baskets.count(), needed)
     found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
     found = materialize(found.where(F.col("freq") >= needed))

@@ -1,4 +1,4 @@
-"""Joins, ranks and sequences that stay parallel when one key holds much of the data."""
+"""Joins, ranks, sequences and layouts that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from orderhouse.functions.clock import time_slot
 _BANDS_PER_E_FOLD = 1024
 # Rows that tie in a numbering are spread over this many windows.
 _TIE_SHARDS = 1024
+# A scan whose tasks hold more dates than this each is too mixed to be written as it is.
+_FILES_PER_TASK = 2
 
 
 def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +30,23 @@ def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
     return joined.drop(*renamed.values())
 
 
+def cluster_by_date(scanned: DataFrame, date: str = "load_date") -> DataFrame:
+    """Arrange rows read from files for a write by ``date``, shuffling them only if that pays.
+
+    Rows usually lie load by load already, which a look at the one column shows. They are
+    rebalanced if the dates are so mixed that every task would write a sliver of each, or if the
+    scan has too few tasks to keep the cluster busy.
+    """
+    pieces = scanned.select(F.spark_partition_id().alias("task"), date).distinct()
+    files, tasks, dates = pieces.selectExpr(
+        "count(*)", "approx_count_distinct(task)", f"approx_count_distinct({date})"
+    ).first()
+    enough_tasks = 2 * tasks >= scanned.sparkSession.sparkContext.defaultParallelism
+    if enough_tasks and files <= _FILES_PER_TASK * (tasks + dates):
+        return scanned
+    return scanned.hint("rebalance", date)
+
+
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """For each group and non-null number in it: ``rows_below``, ``rows_at`` and ``group_rows``.
 

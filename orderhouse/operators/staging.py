@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions import cells
-from orderhouse.schema import LINEAGE, RAW_SCHEMA, SOURCE_COLUMNS, Kind, SourceColumn
+from orderhouse.schema import LINEAGE, SOURCE_COLUMNS, Kind, SourceColumn
 
 # Columns that an earlier staging schema held in a narrower type.
 WIDENED_COLUMNS = ("items_in_order", "customer_id")
@@ -35,14 +35,9 @@ def add_audit_time(rows: DataFrame, name: str, at: datetime | None = None) -> Da
 
 def parse_cells(records: DataFrame, columns: Sequence[SourceColumn]) -> DataFrame:
     """Add ``<name>_rule`` for each of the columns, and ``<name>_value`` unless it is text."""
-    lexemes, values, rules = [], [], []
-    for column in columns:
-        lexeme, value = f"{column.name}_lexeme", f"{column.name}_value"
-        rules.append(f"{cells.broken_rule(column, lexeme, value)} AS {column.name}_rule")
-        if not column.is_text:
-            lexemes.append(f"{cells.lexeme(column.kind, column.name)} AS {lexeme}")
-            values.append(f"{cells.value(column, lexeme)} AS {value}")
-    return records.selectExpr("*", *lexemes).selectExpr("*", *values).selectExpr("*", *rules)
+    values = (f"{cells.value(c)} AS {c.name}_value" for c in columns if not c.is_text)
+    rules = (f"{cells.broken_rule(c, f'{c.name}_value')} AS {c.name}_rule" for c in columns)
+    return records.selectExpr("*", *values).selectExpr("*", *rules)
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -66,13 +61,6 @@ def stage_orders(records: DataFrame) -> DataFrame:
     return typed_rows(parse_cells(records, _CHECKED), f"{bad_cells} AS bad_cells")
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound records, typed, and the others, unchanged and with their ``reasons``."""
-    checked = check_records(records)
-    sound = typed_rows(checked.where("reasons = ''"))
-    return sound, checked.where("reasons <> ''").selectExpr(*RAW_SCHEMA.names, "reasons")
-
-
 def schema_violations(records: DataFrame) -> DataFrame:
     """Count the bad cells by load date, column and rule."""
     return (

@@ -54,15 +54,10 @@ def order_facts(staging: DataFrame) -> DataFrame:
     return add_date_and_hour(eligible).withColumnsRenamed(FACT_NAMES)
 
 
-def restaurant_labels(staging: DataFrame, *per: str) -> DataFrame:
-    """Each restaurant's greatest name, subzone and city, each taken separately.
-
-    ``per`` names further columns to group by. A maximum of text is computed by sorting, so
-    repeats are first removed by hashing.
-    """
-    keys = ("restaurant_id", *per)
-    seen = rows_with_key(staging, "restaurant_id").select(*keys, *RESTAURANT_LABELS).distinct()
-    return seen.groupBy(*keys).agg(*(F.max(label).alias(label) for label in RESTAURANT_LABELS))
+def restaurant_labels(staging: DataFrame, *also_per: str) -> DataFrame:
+    """Each restaurant's greatest name, subzone and city. They may come from different rows."""
+    restaurants = rows_with_key(staging, "restaurant_id").groupBy("restaurant_id", *also_per)
+    return restaurants.agg(*(F.max(label).alias(label) for label in RESTAURANT_LABELS))
 
 
 def customer_ids(staging: DataFrame) -> DataFrame:

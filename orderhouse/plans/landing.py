@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from orderhouse.operators import exports
+from orderhouse.operators.skew import cluster_by_date
 from orderhouse.operators.staging import map_source_columns
 from orderhouse.schema import HEADERS, SOURCE_COLUMNS, struct_of
 from orderhouse.sources import raw_zone
@@ -68,7 +69,8 @@ def land_raw(lake: Lake, records: DataFrame) -> None:
     """Store records of text cells as CSV under the source headers, replacing their load dates."""
     snapshot = lake.raw.snapshot()
     cells = (f"{column.name} AS `{column.header}`" for column in SOURCE_COLUMNS)
-    written = lake.raw.write(LANDED_RECORDS, records.selectExpr(*cells, "load_date"))
+    rows = cluster_by_date(records).selectExpr(*cells, "load_date")
+    written = lake.raw.write(LANDED_RECORDS, rows, clustered=True)
     snapshot.publish(snapshot[LANDED_RECORDS].without(written.dates) + written)
 
 

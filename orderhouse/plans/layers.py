@@ -8,11 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.skew import cluster_by_date
 from orderhouse.operators.staging import widen_staging_columns
 from orderhouse.session import run_together
 from orderhouse.sources import catalog
 from orderhouse.sources.lake import CUSTOMERS, FACTS, RESTAURANTS, STAGED_ORDERS, Lake
-from orderhouse.sources.store import Snapshot
+from orderhouse.sources.store import Snapshot, Store, Table, TableFiles
 
 LAYER_TABLES = {"staging": (STAGED_ORDERS,), "warehouse": (RESTAURANTS, CUSTOMERS, FACTS)}
 
@@ -68,7 +69,7 @@ def migrate_staging(lake: Lake) -> Snapshot:
 def import_staging(lake: Lake, staged: DataFrame) -> None:
     """Make an existing staging table the lake's, under whichever schema it has."""
     snapshot = lake.staging.snapshot()
-    snapshot.publish(lake.staging.write(replace(STAGED_ORDERS, schema=staged.schema), staged))
+    snapshot.publish(_copy(lake.staging, replace(STAGED_ORDERS, schema=staged.schema), staged))
 
 
 def import_warehouse(
@@ -80,5 +81,9 @@ def import_warehouse(
     """Make existing warehouse tables the lake's, as they are and with their keys."""
     snapshot = lake.warehouse.snapshot()
     given = ((RESTAURANTS, restaurants), (CUSTOMERS, customers), (FACTS, facts))
-    writes = [partial(lake.warehouse.write, t, rows) for t, rows in given if rows is not None]
+    writes = [partial(_copy, lake.warehouse, t, rows) for t, rows in given if rows is not None]
     snapshot.publish(*run_together(lake.spark, *writes))
+
+
+def _copy(store: Store, table: Table, rows: DataFrame) -> TableFiles:
+    return store.write(table, cluster_by_date(rows) if table.partition_by else rows, clustered=True)

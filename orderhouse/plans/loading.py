@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from orderhouse.operators import loads
-from orderhouse.operators.staging import add_audit_time, split_records
+from orderhouse.operators.skew import cluster_by_date
+from orderhouse.operators.staging import add_audit_time
 from orderhouse.plans.layers import migrate_staging
 from orderhouse.schema import RAW_SCHEMA, struct_of
 from orderhouse.session import one_row, run_together
@@ -61,7 +62,7 @@ def load_files(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFram
 
 def load_records(lake: Lake, records: DataFrame) -> DataFrame:
     """Load records that are already split into text cells, and return the verdicts."""
-    return _load(lake, loads.judged_records(records.hint("rebalance", "load_date")))
+    return _load(lake, loads.judged_records(cluster_by_date(records)))
 
 
 def backfill(
@@ -102,28 +103,33 @@ def load_with_quarantine(lake: Lake, records: DataFrame) -> DataFrame:
 
 
 def write_split(lake: Lake, records: DataFrame) -> list[TableFiles]:
-    """Write the sound records for staging and the others for the quarantine, unpublished."""
-    sound, bad = split_records(records)
-    return run_together(
-        lake.spark,
-        lambda: lake.staging.write(STAGED_ORDERS, add_audit_time(sound, "loaded_at")),
-        lambda: lake.staging.write(QUARANTINE, bad),
-    )
+    """Write the sound records for staging and the others for the quarantine, unpublished.
+
+    Bad records take their original cells along, so nothing has to be read or parsed twice.
+    """
+    original = f"if(reasons <> '', struct({', '.join(QUARANTINE.schema.names)}), NULL) AS original"
+    judged = add_audit_time(loads.judged_records(cluster_by_date(records), original), "loaded_at")
+    sound, bad = lake.staging.write_apart(STAGED_ORDERS, judged, F.col("reasons") != "")
+    originals = bad.read(struct_of(original=QUARANTINE.schema)).select("original.*")
+    return [sound, lake.staging.write(QUARANTINE, originals)]
 
 
 def replace_load_dates(lake: Lake, typed: DataFrame, load_dates: Iterable[date]) -> None:
     """Replace the given dates with their ``typed`` rows, unchecked. One without rows is cleared."""
     snapshot, dates = migrate_staging(lake), list(load_dates)
     rows = add_audit_time(typed.where(F.col("load_date").isin(dates)), "loaded_at")
-    written = lake.staging.write(STAGED_ORDERS, rows.to(STAGED_ORDERS.schema))
-    snapshot.publish(snapshot[STAGED_ORDERS].without(dates) + written)
+    snapshot.publish(snapshot[STAGED_ORDERS].without(dates) + _write_staged(lake, rows))
 
 
 def append_staged(lake: Lake, staged: DataFrame) -> None:
     """Add rows that are already typed and stamped, replacing nothing."""
     snapshot = migrate_staging(lake)
-    written = lake.staging.write(STAGED_ORDERS, staged.to(STAGED_ORDERS.schema))
-    snapshot.publish(snapshot[STAGED_ORDERS] + written)
+    snapshot.publish(snapshot[STAGED_ORDERS] + _write_staged(lake, staged))
+
+
+def _write_staged(lake: Lake, staged: DataFrame) -> TableFiles:
+    rows = cluster_by_date(staged.to(STAGED_ORDERS.schema))
+    return lake.staging.write(STAGED_ORDERS, rows, clustered=True)
 
 
 def _load(lake: Lake, judged: DataFrame, expected: DataFrame | None = None) -> DataFrame:

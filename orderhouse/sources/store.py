@@ -137,15 +137,20 @@ class Store:
         Rows of a partitioned table are first rebalanced by date, which merges small dates into
         few tasks and splits large ones over many. Pass ``clustered`` if they already are.
         """
-        name = f"{WRITE_ID}={uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{name}"
+        write_id = uuid.uuid4().hex
         if table.partition_by and not clustered:
             rows = rows.hint("rebalance", table.partition_by)
+        path = f"{self.root}/{table.name}/{WRITE_ID}={write_id}"
         rows.write.save(path, table.file_format, partitionBy=table.partition_by, **table.options)
-        if not table.partition_by:
-            return TableFiles(self, table, (name,))
-        partitions = sorted(Folder(self.spark, path).names())
-        return TableFiles(self, table, tuple(f"{name}/{partition}" for partition in partitions))
+        return self._written(table, write_id)
+
+    def write_apart(self, table: Table, rows: DataFrame, apart: Column) -> list[TableFiles]:
+        """Write clustered rows in one pass as two sets of folders, the second where ``apart``."""
+        write_ids = [uuid.uuid4().hex, uuid.uuid4().hex]
+        rows = rows.withColumn(WRITE_ID, F.when(apart, write_ids[1]).otherwise(write_ids[0]))
+        writer = rows.write.mode("append").partitionBy(WRITE_ID, table.partition_by)
+        writer.save(f"{self.root}/{table.name}", table.file_format, **table.options)
+        return [self._written(table, write_id) for write_id in write_ids]
 
     def write_as(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         """``write`` for a table that takes its schema from the rows."""
@@ -187,6 +192,13 @@ class Store:
         if self._on_publish:
             self._on_publish(snapshot)
 
+    def _written(self, table: Table, write_id: str) -> TableFiles:
+        name = f"{WRITE_ID}={write_id}"
+        if not table.partition_by:
+            return TableFiles(self, table, (name,))
+        partitions = sorted(Folder(self.spark, f"{self.root}/{table.name}/{name}").names())
+        return TableFiles(self, table, tuple(f"{name}/{partition}" for partition in partitions))
+
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.root}/_versions")
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderhouse.operators.loads import distinct_dates
 from orderhouse.session import materialize
 from orderhouse.sources.store import Snapshot, Store, TableFiles
 
-_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -46,14 +51,8 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(publish_once)
     )
-    settings = rows.sparkSession.conf
-    if not large_state or settings.get(_STATE_SETTING, None):
+    with _defaults(rows.sparkSession, _STATE_ON_DISK if large_state else {}):
         return writer.start()
-    settings.set(_STATE_SETTING, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_SETTING)
 
 
 def upsert(
@@ -64,3 +63,16 @@ def upsert(
     dates = distinct_dates(changes, files.table.partition_by)
     merged = merge(files.only(dates).read(), changes)
     return files.without(dates) + files.store.write(files.table, merged)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings while a stream starts, which is when it copies them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
