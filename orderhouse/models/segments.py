@@ -37,7 +37,7 @@ def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int
     points = customers.withColumn("point", _point(scale))
 
     centres = [[0.0] * len(_AXES)]
-    if scale.customers:
+    if any(scale[f"{axis}_factor"] for axis in _AXES):
         vectors = points.select(array_to_vector("point").alias("features"))
         clustering = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(vectors)
         centres = sorted(centre.tolist() for centre in clustering.clusterCenters())
@@ -62,7 +62,7 @@ def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int
 
 def _scaling(customers: DataFrame) -> DataFrame:
     """Each axis's mean, and the factor that gives it variance 1; 0 for a constant axis."""
-    figures = ["count(*) AS customers", "max(last_day) AS last_day"]
+    figures = ["max(last_day) AS last_day"]
     for axis, value in _AXES.items():
         factor = f"if(min({value}) < max({value}), 1 / stddev_pop({value}), 0)"
         figures += [f"avg({value}) AS {axis}_mean", f"{factor} AS {axis}_factor"]

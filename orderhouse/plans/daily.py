@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderhouse.operators.loads import distinct_dates
 from orderhouse.plans import landing, layers, loading, marts, reports, warehouse
-from orderhouse.schema import UPLOAD_SCHEMA
 from orderhouse.session import run_together
 from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
-from orderhouse.sources.tables import read_parquet
+from orderhouse.sources.tables import read_uploads
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,19 @@ class DailyRun:
     daily_orders: DataFrame
 
 
-def run_daily(spark: SparkSession, source: str, target: str, catalog_prefix: str = "") -> DailyRun:
+def run_daily(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    catalog_prefix: str = "",
+    load_date: date | None = None,
+) -> DailyRun:
     """Take the uploads at ``source`` through every layer of the lake at ``target``.
 
-    Each step replaces what it wrote before, so after a stop the run is simply started again.
+    The source is a table of uploads or, with a ``load_date``, CSV files. Both locations are checked
+    first. Each step replaces what it wrote before, so after a stop the run is simply started again.
     """
-    uploads = read_parquet(spark, source, UPLOAD_SCHEMA)
+    uploads = read_uploads(spark, source, load_date)
     Folder(spark, target).create()
     lake = Lake(spark, target, catalog_prefix)
 

@@ -31,6 +31,7 @@ LANDED_RECORDS = Table(
         "lineSep": "\n",
         "quoteAll": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

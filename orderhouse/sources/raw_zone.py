@@ -21,7 +21,6 @@ from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
 
 _BYTES_PER_MB = 1024 * 1024
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_exports(lake: Lake, uploads: DataFrame) -> DataFrame:
@@ -30,6 +29,7 @@ def write_exports(lake: Lake, uploads: DataFrame) -> DataFrame:
     The files are written when the result is computed. Each appears whole and a second attempt
     writes the same bytes, so lost or speculative tasks do no harm.
     """
+    Folder(lake.spark, _zone(lake)).create()
     zone = _arrow_uri(lake)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,9 @@ def write_exports(lake: Lake, uploads: DataFrame) -> DataFrame:
 
 def landed_dates(lake: Lake) -> list[date]:
     """The load dates that have at least one file, be it an empty one."""
-    zone = f"{lake.root}/{EXPORTS_FOLDER}"
+    zone = _zone(lake)
+    if not Folder(lake.spark, zone).exists():
+        raise FileNotFoundError(f"There is no raw zone in {lake.root}")
     return sorted(
         date.fromisoformat(name.removeprefix("load_date="))
         for name in Folder(lake.spark, zone).names()
@@ -66,15 +68,9 @@ def landed_dates(lake: Lake) -> list[date]:
 
 def read_exports(lake: Lake, load_dates: Iterable[date]) -> DataFrame:
     """The non-empty files of the given dates, as ``load_date``, ``file_name`` and ``csv_text``."""
-    zone = f"{lake.root}/{EXPORTS_FOLDER}"
-    files = (
-        lake.spark.read.format("binaryFile")
-        .schema(f"{_BINARY_FILE_COLUMNS}, load_date date")
-        .option("basePath", zone)
-        .load([f"{zone}/load_date={day.isoformat()}" for day in load_dates])
-    )
-    return files.select(
-        "load_date",
+    folders = [f"{_zone(lake)}/load_date={day.isoformat()}" for day in load_dates]
+    return lake.spark.read.load(folders, "binaryFile").select(
+        F.regexp_extract("path", r"=([^/]+)/[^/]*$", 1).cast("date").alias("load_date"),
         _decode_name(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("content").cast("string").alias("csv_text"),
     )
@@ -82,8 +78,6 @@ def read_exports(lake: Lake, load_dates: Iterable[date]) -> DataFrame:
 
 def raw_file_manifest(lake: Lake) -> DataFrame:
     """Path and size of every landed file. Date folders are listed in parallel, none is opened."""
-    if not Folder(lake.spark, f"{lake.root}/{EXPORTS_FOLDER}").exists():
-        raise FileNotFoundError(f"There is no raw zone in {lake.root}")
     zone = _arrow_uri(lake)
     dates = landed_dates(lake)
 
@@ -133,5 +127,9 @@ def _decode_name(stored: Column) -> Column:
     return F.when(stored == "%", "").otherwise(F.coalesce(decoded, stored))
 
 
+def _zone(lake: Lake) -> str:
+    return f"{lake.root}/{EXPORTS_FOLDER}"
+
+
 def _arrow_uri(lake: Lake) -> str:
-    return re.sub(r"^s3[an]:", "s3:", Folder(lake.spark, f"{lake.root}/{EXPORTS_FOLDER}").uri)
+    return re.sub(r"^s3[an]:", "s3:", Folder(lake.spark, _zone(lake)).uri)

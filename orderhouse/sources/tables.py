@@ -1,12 +1,16 @@
-"""Read the input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Read what comes from outside the lake: CSV exports and Parquet tables, never inferring types."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse import schema
 from orderhouse.sources.filesystem import Folder
+from orderhouse.sources.lake import Lake
 
 INPUT_SCHEMAS = {
     "order_files": schema.UPLOAD_SCHEMA,
@@ -17,6 +21,26 @@ INPUT_SCHEMAS = {
     "wh_customers": schema.CUSTOMER_SCHEMA,
     "wh_orders": schema.FACT_SCHEMA,
 }
+_IN_A_LAKE = {
+    "stg_orders": Lake.staged_orders,
+    "wh_restaurants": Lake.restaurants,
+    "wh_customers": Lake.customers,
+    "wh_orders": Lake.facts,
+}
+
+
+def read_uploads(spark: SparkSession, path: str, load_date: date | None = None) -> DataFrame:
+    """A Parquet table of uploads or, given their ``load_date``, the non-empty files at ``path``."""
+    if load_date is None:
+        return read_parquet(spark, path, schema.UPLOAD_SCHEMA)
+    _require(spark, path)
+    return spark.read.format("binaryFile").load(path).select(
+        F.xxhash64("path").alias("upload_id"),
+        F.lit(load_date).alias("load_date"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
 
 
 def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
@@ -40,12 +64,18 @@ def stream_parquet(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    """The table ``<name>.parquet`` of a data folder, or its counterpart if that is a lake."""
+    try:
+        return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    except FileNotFoundError:
+        lake = Lake(spark, data_dir)
+        if name in _IN_A_LAKE and lake.staging.snapshot().tables:
+            return _IN_A_LAKE[name](lake)
+        raise
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, as a stream."""
+    """The table ``<name>.parquet`` of a data folder, as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
