@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schema
 from orderhouse.operators import exports, loads
-from orderhouse.plans import daily, database, landing, layers, loading, marts, reports, warehouse
+from orderhouse.plans import (
+    daily,
+    database,
+    landing,
+    layers,
+    loading,
+    marts,
+    reports,
+    upkeep,
+    warehouse,
+)
 from orderhouse.queries import all_queries
 from orderhouse.session import build_session
 from orderhouse.sources.jdbc import SqlTable
@@ -137,6 +147,19 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(marts.refresh_daily_orders(_lake(spark, args)).where("refreshed").orderBy("order_date"))
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the many small folders that appends and streams leave behind."""
+    for store in _lake(spark, args).stores():
+        upkeep.compact(store)
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that no recent version needs. Nothing is deleted."""
+    for store in _lake(spark, args).stores():
+        for folder in upkeep.unused_folders(store, args.keep):
+            print(folder)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the Parquet files that arrive in a folder."""
     start, columns = _STREAMS[args.stream]
@@ -175,8 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     add(validate, uploads)
     add(land, uploads, lake)
     add(load, dates, lake)
-    for command in (create, check, rebuild, publish, refresh):
+    for command in (create, check, rebuild, publish, refresh, compact):
         add(command, lake)
+    own = add(unused, lake)
+    own.add_argument("--keep", type=int, default=3, help="versions that must stay readable")
     own = add(merge, dates, lake)
     own.add_argument("--relabel", action="store_true", help="also update restaurants' labels")
     own = add(load_records, records, lake)

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.skew import lookup
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -38,7 +40,7 @@ def key_violations(tables: Mapping[str, tuple[DataFrame, Rules]]) -> DataFrame:
 def orphan_facts(facts: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per fact and dimension in which its key, null included, is not found."""
     orphans = (
-        facts.join(dimension, f"{name}_key", "left_anti").selectExpr(
+        lookup(facts, dimension.select(f"{name}_key"), f"{name}_key", "left_anti").selectExpr(
             "order_key",
             "order_id",
             "load_date",
@@ -50,7 +52,9 @@ def orphan_facts(facts: DataFrame, restaurants: DataFrame, customers: DataFrame)
     return reduce(DataFrame.unionByName, orphans)
 
 
-def foreign_key_violations(name: str, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def foreign_key_violations(
+    name: str, facts: DataFrame, dimension: DataFrame, key: str
+) -> DataFrame:
     """The number of orphans under one key, as a row of ``key_violations``.
 
     Facts are counted per key first, so the join sees each key once.

@@ -15,7 +15,8 @@ NOT_UTF8 = "file:not_utf8"
 
 # How many records a preview of a file shows.
 SAMPLE_RECORDS = 5
-# A file with more records than this is spread over several tasks once it has been split.
+# Records are parsed in chunks. The small files of a date share a few; a large file fills many.
+CHUNKS_PER_DATE = 8
 RECORDS_PER_CHUNK = 20_000
 
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in HEADERS))
@@ -61,12 +62,13 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
         f"{csv_text.unescape_sql(f'get(cells, get(slots, {index}))')} AS {name}"
         for index, name in enumerate(SOURCE_NAMES)
     )
+    first_chunk = f"pmod(hash(source_file_name), {CHUNKS_PER_DATE})"
     kept = (*LINEAGE, "file_faults", *carried)
     return (
         _with_layout(add_lineage(with_header(files)))
         .select(*kept, "slots", F.posexplode(csv_text.records(F.col("csv_text"))))
         .where("pos > 0")
-        .withColumn("chunk", F.expr(f"pos div {RECORDS_PER_CHUNK}"))
+        .withColumn("chunk", F.expr(f"pos div {RECORDS_PER_CHUNK} + {first_chunk}"))
         .hint("rebalance", "load_date", "chunk")
         .withColumn("cells", csv_text.escaped_cells(F.col("col")))
         .selectExpr(*bound, *kept)

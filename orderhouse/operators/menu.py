@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.measures import mean, money_sum, total_discount
 from orderhouse.functions.text import filled, item_names, item_quantities
+from orderhouse.operators.skew import lookup
 from orderhouse.session import materialize, run_together
 
 
@@ -66,7 +67,7 @@ def frequent_item_sets(staging: DataFrame, one_in: int = 500, min_baskets: int =
     )
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
     baskets = materialize(
-        listed.join(mentions.where(F.col("count") >= needed), "dish", "left_semi")
+        lookup(listed, mentions.where(F.col("count") >= needed), "dish", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("dish").alias("items"))
         .select("items")

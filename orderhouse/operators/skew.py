@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.clock import time_slot
 
+# At most this many keys are salted. Adaptive execution splits any lesser hot key.
+_MAX_HOT_KEYS = 1000
 # Values are ranked in bands about 0.1% wide, of which any numeric type needs under 200,000.
 _BANDS_PER_E_FOLD = 1024
 # Rows that tie in a numbering are spread over this many windows.
@@ -17,8 +19,34 @@ _TIE_SHARDS = 1024
 _FILES_PER_TASK = 2
 
 
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join orders to a stored dimension with one row per ``key``, whatever its size.
+
+    A dimension under the session's broadcast threshold is left for Spark to broadcast. Otherwise
+    one pass over the key column finds the keys that would overfill a task. Their rows are salted
+    and their dimension rows repeated. ``like`` is a cheaper table to find those keys in.
+    """
+    if _fits_broadcast(dimension):
+        return rows.join(dimension, key, how)
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = max(1 / (4 * shards), 1 / _MAX_HOT_KEYS)
+    hot_keys = (rows if like is None else like).freqItems([key], hot_share).first()[0]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salt = F.when(is_hot, F.spark_partition_id() % shards).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
+    repeated = dimension.withColumn("salt", every_salt)
+    return rows.withColumn("salt", salt).join(repeated, [key, "salt"], how).drop("salt")
+
+
 def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per key. Null keys match each other.
+    """Join ``rows`` to an aggregate with one row per key, lazily. Null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
     aggregate on the join key does not, since Spark reuses its partitioning. A null-safe
@@ -103,3 +131,8 @@ def with_previous(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
         .withColumn("previous", F.coalesce("previous", F.lag("closing").over(openers)))
         .drop("minute", "closing")
     )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -76,3 +76,12 @@ def widen_staging_columns(staging: DataFrame) -> DataFrame:
     """Make the widened columns text, where the table has them."""
     present = [name for name in WIDENED_COLUMNS if name in staging.columns]
     return staging.withColumns({name: F.col(name).cast("string") for name in present})
+
+
+def ignore_case_and_padding(staging: DataFrame) -> DataFrame:
+    """Make checks and marts compare text as many SQL databases do, rather than exactly.
+
+    Case and trailing spaces then no longer tell two ids, statuses or partners apart.
+    """
+    texts = [column.name for column in SOURCE_COLUMNS if column.kind is Kind.TEXT]
+    return staging.withColumns({name: F.collate(name, "UTF8_LCASE_RTRIM") for name in texts})

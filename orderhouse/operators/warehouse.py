@@ -1,7 +1,6 @@
 """Build the star schema from staging: two dimensions and the order facts.
 
-The joins carry no hints. Both dimensions grow with the data, so Spark broadcasts one only when
-its measured size allows it; otherwise adaptive execution splits the partitions of hot keys.
+Both dimensions grow with the data, so every join to one goes through ``skew.lookup``.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.operators.keys import assign_row_keys, assign_surrogate_keys
-from orderhouse.operators.skew import attach
+from orderhouse.operators.skew import lookup
 from orderhouse.schema import FACT_NAMES, FACT_SCHEMA, RESTAURANT_LABELS
 
 _DETAIL_COLUMNS = (
@@ -91,7 +90,7 @@ def relabel_restaurants(restaurants: DataFrame, labels: DataFrame) -> DataFrame:
     """Give the members that occur in ``labels`` those labels, nulls included."""
     fresh = labels.select("restaurant_id", _labels().alias("fresh"))
     return (
-        attach(restaurants, fresh, ["restaurant_id"], "left")
+        lookup(restaurants, fresh, "restaurant_id", "left")
         .withColumn("fresh", F.coalesce("fresh", _labels()))
         .select("restaurant_key", "restaurant_id", "fresh.*", "created_at")
     )
@@ -112,12 +111,14 @@ def restaurant_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def lookup_restaurant_key(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add ``restaurant_key``. Rows whose id is null or unknown are left out."""
-    return attach(rows, restaurants.select("restaurant_id", "restaurant_key"), ["restaurant_id"])
+    return lookup(rows, restaurants.select("restaurant_id", "restaurant_key"), "restaurant_id")
 
 
-def lookup_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def lookup_customer_key(
+    rows: DataFrame, customers: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``customer_key``. Rows whose id is null or unknown are left out."""
-    return attach(rows, customers.select("customer_id", "customer_key"), ["customer_id"])
+    return lookup(rows, customers.select("customer_id", "customer_key"), "customer_id", like=like)
 
 
 def project_fact(rows: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def project_fact(rows: DataFrame) -> DataFrame:
 def keyed_facts(staging: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """The facts of staging with both dimension keys, but no key of their own yet."""
     with_restaurant = lookup_restaurant_key(order_facts(staging), restaurants)
-    return project_fact(lookup_customer_key(with_restaurant, customers))
+    return project_fact(lookup_customer_key(with_restaurant, customers, like=staging))
 
 
 def fact_orders(staging: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
@@ -141,20 +142,22 @@ def fact_orders(staging: DataFrame, restaurants: DataFrame, customers: DataFrame
 def attach_restaurant(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add the id and labels of each fact's restaurant. Facts without one are left out."""
     attributes = restaurants.select("restaurant_key", "restaurant_id", *RESTAURANT_LABELS)
-    return facts.join(attributes, "restaurant_key")
+    return lookup(facts, attributes, "restaurant_key")
 
 
 def attach_ids(facts: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ids that a fact's keys stand for, null where a key is unknown."""
+    named = facts
     for key, dimension in (("restaurant_key", restaurants), ("customer_key", customers)):
-        facts = facts.join(dimension.select(key, _NATURAL_KEYS[key]), key, "left")
-    return facts
+        named = lookup(named, dimension.select(key, _NATURAL_KEYS[key]), key, "left", like=facts)
+    return named
 
 
 def order_details(facts: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """Facts with their restaurant and customer attributes, for drill-down."""
     ids = customers.select("customer_key", "customer_id")
-    return attach_restaurant(facts, restaurants).join(ids, "customer_key").select(*_DETAIL_COLUMNS)
+    details = lookup(attach_restaurant(facts, restaurants), ids, "customer_key", like=facts)
+    return details.select(*_DETAIL_COLUMNS)
 
 
 def restaurant_totals(facts: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def rebuild_warehouse(lake: Lake, staging: DataFrame, require_order_id: bool = T
 
     Returns the broken constraints. If there are any, the old warehouse stays current.
     """
+    lake.warehouse.create(RESTAURANTS, CUSTOMERS, FACTS)
     snapshot = lake.warehouse.snapshot()
     restaurants, customers = run_together(
         lake.spark,

@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Tables have one folder per date: far too few to be worth a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A daily run or a micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -43,6 +43,11 @@ class Folder:
             if not name.startswith((".", "_")):
                 yield name
 
+    def last_name(self, pattern: str) -> str | None:
+        """The entry that sorts last among those that match a glob pattern."""
+        matches = self._fs.globStatus(self._new_path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -56,6 +56,11 @@ class Lake:
         """The store of one reporting job. Each has its own, so they can run side by side."""
         return Store(self.spark, f"{self.root}/reports/{job}")
 
+    def stores(self) -> list[Store]:
+        """The stores of all layers and of every report so far."""
+        jobs = Folder(self.spark, f"{self.root}/reports").names()
+        return [self.raw, self.staging, self.warehouse, *map(self.report, jobs)]
+
     def staged_orders(self) -> DataFrame:
         """The published staging table."""
         return self.staging.read(STAGED_ORDERS.name)

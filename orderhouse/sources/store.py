@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -57,7 +58,10 @@ class TableFiles:
     @property
     def dates(self) -> set[date | None]:
         """The partition values that have rows."""
-        return {_date_of(folder) for folder in self.folders}
+        return set(self.folders_per_date())
+
+    def folders_per_date(self) -> Counter[date | None]:
+        return Counter(map(_date_of, self.folders))
 
     def only(self, dates: Iterable[date | None]) -> TableFiles:
         wanted = set(dates)
@@ -173,8 +177,7 @@ class Store:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the newest. Version 0 is the empty store."""
         if version is None:
-            numbers = (int(name.removesuffix(".json")) for name in self._versions().names())
-            version = max(numbers, default=0)
+            version = int((self._versions().last_name("*.json") or "0").removesuffix(".json"))
         if version == 0:
             return Snapshot(self)
         listing = json.loads(self._versions().read_text(_version_file(version)))
@@ -192,6 +195,12 @@ class Store:
         if self._on_publish:
             self._on_publish(snapshot)
 
+    def all_folders(self, table: Table) -> TableFiles:
+        """Every folder that was ever written for a table, published or not."""
+        writes = Folder(self.spark, f"{self.root}/{table.name}").names()
+        written = (self._written(table, name.removeprefix(f"{WRITE_ID}=")) for name in writes)
+        return sum(written, TableFiles(self, table))
+
     def _written(self, table: Table, write_id: str) -> TableFiles:
         name = f"{WRITE_ID}={write_id}"
         if not table.partition_by:

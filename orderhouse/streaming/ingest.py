@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
+from orderhouse.functions.measures import money_sum
 from orderhouse.functions.text import filled
 from orderhouse.operators import loads
 from orderhouse.operators.exports import add_lineage
 from orderhouse.operators.staging import add_audit_time
 from orderhouse.plans.layers import migrate_staging
 from orderhouse.plans.loading import QUARANTINE, write_split
-from orderhouse.schema import LINEAGE, struct_of
+from orderhouse.schema import LINEAGE, MONEY_SUM, struct_of
 from orderhouse.session import materialize
 from orderhouse.sources.lake import STAGED_ORDERS, Lake
 from orderhouse.sources.store import Snapshot, Table, TableFiles
@@ -31,6 +32,17 @@ UPLOAD_LOG = Table(
         reasons=StringType(),
     ),
 )
+_INTAKE_COUNTS = ("staged_rows", "quarantined_rows", "missing_id_rows")
+INTAKE_LOG = Table(
+    "intake_log",
+    struct_of(
+        load_date=DateType(),
+        source_file_name=StringType(),
+        **dict.fromkeys(_INTAKE_COUNTS, LongType()),
+        total_sum=MONEY_SUM,
+        last_order_at=TimestampNTZType(),
+    ),
+)
 
 
 def stream_files_to_staging(
@@ -73,31 +85,42 @@ def staged_files(lake: Lake) -> DataFrame:
 def stream_stage_orders(
     lake: Lake, records: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append sound records to staging, typed, and the others to the quarantine, unchanged."""
+    """Append sound records to staging, typed, and the others to the quarantine, unchanged.
+
+    Each batch also logs its quality counts, so following them never scans staging.
+    """
 
     def apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
-        return [snapshot[written.table] + written for written in write_split(lake, batch)]
+        staged, quarantined = write_split(lake, batch)
+        counted = lake.staging.write(INTAKE_LOG, _count_intake(staged.read(), quarantined.read()))
+        return [snapshot[written.table] + written for written in (staged, quarantined, counted)]
 
     migrate_staging(lake)
     return start_stream("records", records, lake.staging, apply, interval)
 
 
 def intake_counts(lake: Lake) -> DataFrame:
-    """Per source file: the rows staged and quarantined so far, and the quality of the former."""
-    snapshot = lake.staging.snapshot()
-    staged = snapshot[STAGED_ORDERS].read().withColumn("is_staged", F.lit(True))
-    quarantined = snapshot[QUARANTINE].read().selectExpr(*LINEAGE, "false AS is_staged")
-    lacks_id = F.col("is_staged") & ~filled("order_id", "restaurant_id", "customer_id")
-    return (
-        staged.unionByName(quarantined, allowMissingColumns=True)
-        .groupBy("load_date", "source_file_name")
-        .agg(
-            F.count_if("is_staged").alias("staged_rows"),
-            F.count_if(~F.col("is_staged")).alias("quarantined_rows"),
-            F.count_if(lacks_id).alias("missing_id_rows"),
-            F.sum("total").alias("total_sum"),
-            F.max("order_placed_at").alias("last_order_at"),
-        )
+    """Per streamed file: the rows staged and quarantined so far, and the quality of the former."""
+    return _sum_intake(lake.staging.snapshot()[INTAKE_LOG].read())
+
+
+def _count_intake(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    sound = staged.select(
+        *LINEAGE,
+        F.lit(1).alias("staged_rows"),
+        (~filled("order_id", "restaurant_id", "customer_id")).cast("int").alias("missing_id_rows"),
+        F.col("total").alias("total_sum"),
+        F.col("order_placed_at").alias("last_order_at"),
+    )
+    bad = quarantined.selectExpr(*LINEAGE, "1 AS quarantined_rows")
+    return _sum_intake(sound.unionByName(bad, allowMissingColumns=True))
+
+
+def _sum_intake(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("load_date", "source_file_name").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _INTAKE_COUNTS),
+        money_sum("total_sum").alias("total_sum"),
+        F.max("last_order_at").alias("last_order_at"),
     )
 
 

@@ -12,7 +12,7 @@ def test_the_steps_one_by_one(spark, catalog_lake, tmp_path):
     (tmp_path / "orders.csv").write_text(export({}, {"order_id": "O2", "total": "1,000"}))
     landing = f"land {tmp_path}/orders.csv --date 2026-07-01"
     later_steps = ("create", "load 2026-07-01", "check", "rebuild", "merge --relabel", "publish")
-    for step in (landing, *later_steps, "refresh"):
+    for step in (landing, *later_steps, "refresh", "compact", "unused"):
         assert in_lake(catalog_lake, *step.split()) == 0
 
     assert main(["query", "kpi_demand", catalog_lake.root, "--output", f"{tmp_path}/kpi"]) == 0

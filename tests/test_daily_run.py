@@ -8,6 +8,8 @@ from pytest import approx
 
 from orderhouse import Lake
 from orderhouse.operators import marts as measures
+from orderhouse.operators.quality import dq_status_distribution
+from orderhouse.operators.staging import ignore_case_and_padding
 from orderhouse.operators.warehouse import order_facts
 from orderhouse.plans import daily, loading, marts
 from tests.support import DAY_1, DAY_2, export, rows_of, staged, upload, uploads, values_of
@@ -125,3 +127,12 @@ def test_a_refresh_touches_only_affected_dates_and_equals_a_recount(spark, lake)
     loading.replace_load_dates(lake, staged(spark, order(4, DAY_2), order(None, DAY_2)), [DAY_2])
     assert refreshed_days() == [None, 2, 4]
     assert refreshed_days() == []
+
+
+def test_text_can_be_compared_without_case_and_padding(spark):
+    statuses = ("Delivered", "DELIVERED", "delivered ", " Delivered")
+    orders = staged(spark, *({"order_status": status} for status in statuses))
+    for rows, delivered in ((orders, 1), (ignore_case_and_padding(orders), 3)):
+        daily_orders = measures.mart_daily_orders(order_facts(rows))
+        assert values_of(daily_orders, "delivered_orders") == [delivered]
+        assert max(values_of(dq_status_distribution(rows), "order_count")) == delivered

@@ -1,6 +1,7 @@
 """The skew-proof building blocks agree with plain sorting, and hot keys do get split."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderhouse.operators import graphs, skew, warehouse
+from orderhouse.operators import graphs, skew
 from tests.support import NOON, frame, plan_of, rows_of, values_of
 
 
@@ -62,22 +63,34 @@ def test_only_mixed_dates_are_shuffled_for_a_write(spark, day, shuffled):
     assert ("Exchange" in plan_of(skew.cluster_by_date(rows))) == shuffled
 
 
-def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, settings):
+@pytest.fixture
+def orders(spark, settings):
+    """Orders of which a third have one key and a sixth have none, too many to broadcast for."""
+    settings({"spark.sql.shuffle.partitions": "40", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 <> 1 THEN id END"
+    return spark.range(0, 30_000, numPartitions=20).selectExpr(f"{key} AS k", "xxhash64(id) AS o")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_spreads_hot_keys_without_adaptive_execution(spark, settings, orders, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    dimension = spark.range(20_000).selectExpr("id AS k", "-id AS member")
+    joined = skew.lookup(orders, dimension, "k", how)
+    assert rows_of(joined) == rows_of(orders.join(dimension, "k", how))
+    rows_per_task = Counter(values_of(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(rows_per_task.values()) < 30_000 / 8
+
+
+def test_adaptive_execution_can_split_a_join_to_an_aggregate(settings, orders):
     settings(
         {
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         }
     )
-    orders = spark.range(0, 30_000, numPartitions=8).selectExpr(
-        "string(if(id % 3 = 0, 0, id)) AS customer_id", "xxhash64(id) AS payload"
-    )
-    dimension = spark.range(30_000).selectExpr("string(id) AS customer_id", "id AS customer_key")
-    keyed = warehouse.lookup_customer_key(orders, warehouse.first_keys(dimension, "customer_key"))
-    assert len(keyed.collect()) == 30_000
-    assert "skew=true" in plan_of(keyed)
+    counted = skew.attach(orders, orders.groupBy("k").count(), ["k"])
+    assert len(counted.collect()) == 30_000
+    assert "skew=true" in plan_of(counted)
 
 
 def test_components_span_long_chains_and_large_stars(spark):

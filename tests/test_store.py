@@ -5,11 +5,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderhouse import Lake
-from orderhouse.plans import layers, loading
+from orderhouse.plans import layers, loading, upkeep
 from orderhouse.schema import LEGACY_STAGING_SCHEMA
 from orderhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder
 from orderhouse.sources.lake import STAGED_ORDERS
-from tests.support import DAY_1, DAY_2, STAMP, frame, plan_of, rows_of, staged, staged_row, values_of
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    STAMP,
+    frame,
+    plan_of,
+    rows_of,
+    staged,
+    staged_row,
+    values_of,
+)
 
 
 def test_written_rows_are_invisible_until_published(spark, lake):
@@ -114,3 +124,18 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(spark)
+
+
+def test_compacting_keeps_the_rows_and_frees_the_small_folders(spark, lake):
+    loading.append_staged(lake, staged(spark, {"load_date": DAY_2}))
+    for order_id in "abc":
+        loading.append_staged(lake, staged(spark, {"order_id": order_id}))
+    before = lake.staging.snapshot()[STAGED_ORDERS]
+    upkeep.compact(lake.staging, max_folders=2)
+    after = lake.staging.snapshot()[STAGED_ORDERS]
+    assert rows_of(after.read()) == rows_of(before.read())
+    assert (len(after.folders), after.only([DAY_2])) == (2, before.only([DAY_2]))
+
+    assert upkeep.unused_folders(lake.staging, keep_versions=2) == []
+    small = [f"{before.location}/{folder}" for folder in before.only([DAY_1]).folders]
+    assert upkeep.unused_folders(lake.staging, keep_versions=1) == sorted(small)
