@@ -131,7 +131,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the given dates of staging, by default all, into the warehouse."""
     lake = _lake(spark, args)
     staged = lake.staging.snapshot()[STAGED_ORDERS]
-    warehouse.merge_fact_orders(lake, staged.only(args.dates or staged.dates).read())
+    warehouse.merge_fact_orders(lake, staged.only(args.dates or staged.dates).read(), args.dates)
     if args.relabel:
         warehouse.upsert_dim_restaurant(lake, staged.read())
 

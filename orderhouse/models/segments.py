@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -16,6 +18,10 @@ SEGMENTS = "customer_segments"
 
 # Idle days differ from the negated last order day by a constant, which scaling removes.
 _AXES = {"frequency": "ln(total_orders)", "basket": "log1p(avg_total)", "idle": "double(-last_day)"}
+# Customers are pooled in cells of this many to a standard deviation.
+_CELLS_PER_UNIT = 20
+# One start of k-means can settle badly, for instance by spending a centre on a few outliers.
+_STARTS = 4
 
 
 def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
@@ -36,11 +42,8 @@ def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int
     scale = scaling.read().first()
     points = customers.withColumn("point", _point(scale))
 
-    centres = [[0.0] * len(_AXES)]
-    if any(scale[f"{axis}_factor"] for axis in _AXES):
-        vectors = points.select(array_to_vector("point").alias("features"))
-        clustering = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(vectors)
-        centres = sorted(centre.tolist() for centre in clustering.clusterCenters())
+    varies = any(scale[f"{axis}_factor"] for axis in _AXES)
+    centres = _best_centres(points, count, seed) if varies else [[0.0] * len(_AXES)]
     assigned = points.select(
         "customer_id",
         "total_orders",
@@ -60,6 +63,21 @@ def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int
     return segments.read()
 
 
+def _best_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres of the best start. The iterations see weighted cells, not every customer."""
+    cell = [F.floor(F.col("point")[axis] * _CELLS_PER_UNIT) for axis in range(len(_AXES))]
+    cell_mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_AXES))))
+    cells = points.groupBy(*cell).agg(cell_mean.alias("mean"), F.count("*").alias("customers"))
+    cells = materialize(cells.select(array_to_vector("mean").alias("features"), "customers"))
+    starts = (
+        KMeans(k=count, seed=seed + start, maxIter=50, tol=0.01, weightCol="customers")
+        for start in range(_STARTS)
+    )
+    fitted = run_together(points.sparkSession, *(partial(start.fit, cells) for start in starts))
+    best = min(fitted, key=lambda clustering: clustering.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def _scaling(customers: DataFrame) -> DataFrame:
     """Each axis's mean, and the factor that gives it variance 1; 0 for a constant axis."""
     figures = ["max(last_day) AS last_day"]

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Nothing here changes a stored table."""
+"""Transformations from DataFrames to DataFrames. Nothing here changes a lake.
+
+Most are lazy. Those that iterate, or use an intermediate result twice, compute that result when
+they are called and keep it in the cluster's shared folder.
+"""

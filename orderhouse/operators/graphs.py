@@ -55,8 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = "stack(4, node, node, node, other, other, node, other, other) AS (node, neighbour)"
         rank = F.struct(F.xxhash64("neighbour", F.lit(len(merges))), "neighbour")
-        merged = links.selectExpr(ends).groupBy("node").agg(F.min(rank).neighbour.alias("component"))
-        merged = materialize(merged)
+        lowest = F.min(rank).neighbour.alias("component")
+        merged = materialize(links.selectExpr(ends).groupBy("node").agg(lowest))
         merges.append(merged)
         for end in ("node", "other"):
             links = links.join(merged.withColumnRenamed("node", end), end)
@@ -113,18 +113,18 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     links = materialize(links)
     floor = 1 / node_count
     received = links.selectExpr("node", "share AS received").limit(0)
+    over_links = F.coalesce("received", F.lit(0.0))
     for _ in range(0 if links.isEmpty() else iterations):
-        score = floor + F.coalesce("received", F.lit(0.0))
         handed_on = Observation()
         received = materialize(
             links.join(received, "node", "left")
             .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("share") * score)).alias("received"))
+            .agg((damping * F.sum(F.col("share") * (floor + over_links))).alias("received"))
             .observe(handed_on, F.sum("received").alias("total"))
         )
         floor = (1 - handed_on.get["total"]) / node_count
     scored = nodes.join(received, "node", "left")
-    return scored.select(*nodes.columns, (floor + F.coalesce("received", F.lit(0.0))).alias("score"))
+    return scored.select(*nodes.columns, (floor + over_links).alias("score"))
 
 
 def _simple_links(links: DataFrame) -> DataFrame:

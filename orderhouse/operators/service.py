@@ -118,6 +118,34 @@ def ratings_by_rider_wait(facts: DataFrame) -> DataFrame:
     return add_rate_pct(counted, "complaint_rate_pct", "complaint_orders", "total_orders")
 
 
+def ready_signal_cost(facts: DataFrame) -> DataFrame:
+    """How each way of marking an order ready goes with rider waits, restaurant by restaurant.
+
+    ``excess_wait_minutes`` is how much longer riders waited in all than they would have at the
+    restaurant's mean for its other signals: the time that better signalling could win back.
+    """
+    wait = "rider_wait_time_minutes"
+    restaurant = Window.partitionBy("restaurant_id")
+    others = "try_divide(double(all_minutes - minutes), all_orders - measured_orders)"
+    return (
+        flag_delivery(facts.where(f"{wait} IS NOT NULL"))
+        .groupBy("restaurant_id", "order_ready_marked")
+        .agg(
+            F.count("*").alias("measured_orders"),
+            F.count_if("high_wait").alias("high_rider_wait_orders"),
+            F.sum(wait).alias("minutes"),
+        )
+        .withColumn("all_orders", F.sum("measured_orders").over(restaurant))
+        .withColumn("all_minutes", F.sum("minutes").over(restaurant))
+        .selectExpr(
+            "* EXCEPT (minutes, all_orders, all_minutes)",
+            "measured_orders / all_orders AS order_share",
+            "double(minutes) / measured_orders AS avg_rider_wait_minutes",
+            f"double(minutes) - measured_orders * {others} AS excess_wait_minutes",
+        )
+    )
+
+
 def undelivered_order_losses(facts: DataFrame) -> DataFrame:
     """What undelivered orders cost each restaurant, and the reason given most often."""
     amounts = {
@@ -132,7 +160,7 @@ def undelivered_order_losses(facts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_if("undelivered").alias("lost"),
-            *(F.expr(f"sum(if(undelivered, {of}, NULL)) AS {name}") for name, of in amounts.items()),
+            *(F.expr(f"sum(if(undelivered, {of}, 0)) AS {name}") for name, of in amounts.items()),
         )
     )
     return (

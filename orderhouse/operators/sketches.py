@@ -30,11 +30,12 @@ def merge_customer_sketches(sketches: DataFrame) -> DataFrame:
 def active_customers(sketches: DataFrame, days: int = 28) -> DataFrame:
     """Estimated customers per city, on each date and over the ``days`` that end with it."""
     period = Window.partitionBy("city").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
+    over_period = F.hll_union_agg("customers").over(period)
     return sketches.select(
         "city",
         "order_date",
         F.hll_sketch_estimate("customers").alias("daily_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers").over(period)).alias(f"customers_{days}d"),
+        F.hll_sketch_estimate(over_period).alias(f"customers_{days}d"),
     )
 
 

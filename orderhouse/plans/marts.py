@@ -74,7 +74,8 @@ def refresh_daily_orders(lake: Lake) -> DataFrame:
     fresh = _daily_report(attach(sums.read(), affected, ["order_date"], "left_semi"))
     report_table = Table("daily_orders", fresh.schema)
     kept = attach(snapshot[report_table].read(), affected, ["order_date"], "left_anti")
-    report = store.write(report_table, fresh.unionByName(kept.withColumn("refreshed", F.lit(False))))
+    kept = kept.withColumn("refreshed", F.lit(False))
+    report = store.write(report_table, fresh.unionByName(kept))
     snapshot.publish(sums, report, progress={"staging_version": staging.version})
     return report.read()
 

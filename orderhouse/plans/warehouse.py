@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -90,11 +92,12 @@ def upsert_dim_customer(lake: Lake, staging: DataFrame) -> DataFrame:
     )
 
 
-def merge_fact_orders(lake: Lake, staging: DataFrame) -> DataFrame:
+def merge_fact_orders(lake: Lake, staging: DataFrame, cleared: Iterable[date] = ()) -> DataFrame:
     """Replace the facts of the staged load dates, and add the members that they need.
 
     The files of other dates and of known members are not touched, so the writing grows with the
-    staged loads and not with history. Returns all facts; those that were kept have an ``old_key``.
+    staged loads and not with history. The facts of ``cleared`` dates are removed even if staging
+    has no rows for them. Returns all facts; those that were kept have an ``old_key``.
     """
     snapshot = lake.warehouse.snapshot()
     highest = _highest_keys(snapshot)
@@ -114,7 +117,8 @@ def merge_fact_orders(lake: Lake, staging: DataFrame) -> DataFrame:
         warehouse.first_keys(restaurants.read(), "restaurant_key"),
         warehouse.first_keys(customers.read(), "customer_key"),
     )
-    facts = snapshot[FACTS].without(staged_dates) + _write_facts(lake, keyed, highest.order_key)
+    kept = snapshot[FACTS].without(staged_dates.union(cleared))
+    facts = kept + _write_facts(lake, keyed, highest.order_key)
     snapshot.publish(restaurants, customers, facts)
     old_key = F.when(F.col("order_key") <= highest.order_key, F.col("order_key"))
     return facts.read().withColumn("old_key", old_key)

@@ -57,6 +57,11 @@ def ratings_by_rider_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.ratings_by_rider_wait(_facts(spark, data_dir))
 
 
+def ready_signal_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much rider time each restaurant loses by the way it marks orders ready."""
+    return service.ready_signal_cost(_facts(spark, data_dir))
+
+
 def undelivered_order_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what undelivered orders cost each restaurant."""
     return service.undelivered_order_losses(_facts(spark, data_dir))

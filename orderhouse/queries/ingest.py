@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.operators import exports
+from orderhouse.operators import exports, loads
 from orderhouse.plans import landing
 from orderhouse.sources import raw_zone
 from orderhouse.sources.lake import Lake
@@ -27,6 +27,12 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_complete_files(Lake.scratch(spark), exports.current_uploads(uploads))
 
 
+def preview_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which load dates of the current uploads would be rejected and why, loading nothing."""
+    files = exports.current_uploads(read_table(spark, data_dir, "order_files"))
+    return loads.load_verdicts(loads.judged_exports(files), "load_date", expected=files)
+
+
 def land_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current uploads in the raw zone and list them with their stored sizes."""
     uploads = read_table(spark, data_dir, "order_files")

@@ -4,6 +4,8 @@ Each table ``t`` is an external table ``t_versions``, whose partitions point at
 the published versions, and a view ``t`` that selects the current one. All views of a schema take
 that number from the one-row view ``published``, so a single statement switches them together.
 Catalyst folds the lookup into a literal and prunes the other partitions.
+
+Only metadata changes here: dropping an external table or partition leaves its files alone.
 """
 
 from __future__ import annotations
@@ -15,25 +17,28 @@ from orderhouse.sources.store import WRITE_ID, Snapshot, TableFiles
 _VERSION = "published_version"
 
 
-def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create a catalog schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(location)}")
+def create_schema(spark: SparkSession, schema: str, layer_root: str) -> None:
+    """Create a catalog schema unless it exists. It owns an empty folder, never the data."""
+    location = _literal(f"{layer_root}/_catalog")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
 
 def expose(schema: str, snapshot: Snapshot) -> None:
-    """Make a catalog schema show ``snapshot``. Only metadata changes, and a rerun is harmless."""
-    spark = snapshot.store.spark
-    create_schema(spark, schema, snapshot.store.root)
-    for name, files in snapshot.tables.items():
-        _create_table(spark, f"{schema}.{name}_versions", files)
-        _add_version(spark, f"{schema}.{name}_versions", files, snapshot.version)
-    set_view(spark, f"{schema}.published", f"SELECT {snapshot.version} AS version")
-    for name, files in snapshot.tables.items():
-        current = f"""
-            SELECT {", ".join(files.table.schema.names)} FROM {schema}.{name}_versions
-            WHERE {_VERSION} = (SELECT version FROM {schema}.published)"""
-        set_view(spark, f"{schema}.{name}", current)
-        _forget_versions(spark, f"{schema}.{name}_versions", before=snapshot.version - 1)
+    """Make a catalog schema show ``snapshot``. A rerun is harmless."""
+    spark, root = snapshot.store.spark, snapshot.store.root
+
+    def switch_to(version: int) -> str:
+        return f"{schema}.published AS SELECT {version} AS version, {_literal(root)} AS store"
+
+    create_schema(spark, schema, root)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {switch_to(0)}")
+    shown = spark.table(f"{schema}.published").first()
+    if shown.store != root:
+        raise ValueError(f"The schema {schema} shows {shown.store}; choose another catalog prefix")
+    for files in snapshot.tables.values():
+        versions = _create_table(spark, schema, files)
+        _point_partitions(spark, versions, files, snapshot.version, shown.version)
+    spark.sql(f"ALTER VIEW {switch_to(snapshot.version)}")
 
 
 def set_view(spark: SparkSession, view: str, query: str) -> None:
@@ -42,44 +47,47 @@ def set_view(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"{verb} VIEW {view} AS {query}")
 
 
-def _create_table(spark: SparkSession, name: str, files: TableFiles) -> None:
+def _create_table(spark: SparkSession, schema: str, files: TableFiles) -> str:
+    """Create a table of versions and its view, unless they exist with these columns."""
     table = files.table
-    types = {column.name: column.dataType.simpleString() for column in table.schema}
-    types |= {_VERSION: "int", WRITE_ID: "string"}
-    if spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) != types:
-        # The columns were migrated. Dropping an external table leaves its files alone.
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{column} {data_type}" for column, data_type in types.items())
+    view, versions = f"{schema}.{table.name}", f"{schema}.{table.name}_versions"
+    types = [(column.name, column.dataType.simpleString()) for column in table.schema]
+    types += [(_VERSION, "int"), (WRITE_ID, "string")]
+    if spark.catalog.tableExists(versions):
+        if set(spark.table(versions).dtypes) == set(types) and spark.catalog.tableExists(view):
+            return versions
+        if spark.catalog.getTable(versions).tableType != "EXTERNAL":
+            raise ValueError(f"{versions} is not a table of this lake")
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+        spark.sql(f"DROP TABLE {versions}")
     partitions = ", ".join(filter(None, (_VERSION, WRITE_ID, table.partition_by)))
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {table.file_format}
+        CREATE TABLE {versions} ({", ".join(map(" ".join, types))}) USING {table.file_format}
         PARTITIONED BY ({partitions}) LOCATION {_literal(files.location)}""")
-
-
-def _add_version(spark: SparkSession, name: str, files: TableFiles, version: int) -> None:
-    clauses = []
-    for folder in files.folders:
-        partition = _partition(f"{_VERSION}={version}/{folder}")
-        location = _literal(f"{files.location}/{folder}")
-        clauses.append(f"{partition} LOCATION {location}")
-    if clauses:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-
-def _forget_versions(spark: SparkSession, name: str, before: int) -> None:
-    paths = [row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    outdated = [_partition(path) for path in paths if int(_values(path)[_VERSION]) < before]
-    if outdated:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(outdated)}")
-
-
-def _values(path: str) -> dict[str, str]:
-    return dict(level.split("=") for level in path.split("/"))
+    spark.sql(f"""
+        CREATE VIEW {view} AS SELECT {", ".join(table.schema.names)} FROM {versions}
+        WHERE {_VERSION} = (SELECT version FROM {schema}.published)""")
+    return versions
+
+
+def _point_partitions(
+    spark: SparkSession, versions: str, files: TableFiles, version: int, shown: int
+) -> None:
+    """Register the folders of ``version``. Of the others, only the one still ``shown`` stays."""
+    wanted = {f"{_VERSION}={version}/{folder}": folder for folder in files.folders}
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {versions}").collect()}
+    in_use = {p for p in known if shown != version and p.startswith(f"{_VERSION}={shown}/")}
+    if outdated := known - in_use - wanted.keys():
+        spark.sql(f"ALTER TABLE {versions} DROP {', '.join(map(_partition, outdated))}")
+    if new := wanted.keys() - known:
+        locations = {path: _literal(f"{files.location}/{wanted[path]}") for path in new}
+        clauses = (f"{_partition(path)} LOCATION {place}" for path, place in locations.items())
+        spark.sql(f"ALTER TABLE {versions} ADD {' '.join(clauses)}")
 
 
 def _partition(path: str) -> str:
-    values = ", ".join(f"{name} = {_literal(value)}" for name, value in _values(path).items())
-    return f"PARTITION ({values})"
+    levels = (level.split("=") for level in path.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {_literal(value)}' for name, value in levels)})"
 
 
 def _literal(text: str) -> str:

@@ -58,7 +58,9 @@ _SPAN = ("restaurant_id", "first_order_at", "last_order_at")
 _SLOT = ["restaurant_id", "slot"]
 
 
-def stream_wait_alerts(lake: Lake, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_wait_alerts(
+    lake: Lake, staged: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the episodes current. A late order can extend one, or join two into one."""
     slow = (
         timed(staged)
@@ -82,7 +84,8 @@ def _apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
     slow_orders, episodes = snapshot[SLOW_ORDERS] + arrived, snapshot[EPISODES]
     changed = materialize(_changed_spans(episodes.read(), arrived.read()))
 
-    each_week = F.sequence(_week("first_order_at"), _week("last_order_at"), F.expr("INTERVAL 7 DAY"))
+    one_week = F.expr("INTERVAL 7 DAY")
+    each_week = F.sequence(_week("first_order_at"), _week("last_order_at"), one_week)
     weeks = distinct_dates(changed.select(F.explode(each_week).alias("week")), "week")
     each_slot = F.sequence(_slot("first_order_at"), _slot("last_order_at"))
     covered = changed.withColumn("slot", F.explode(each_slot))

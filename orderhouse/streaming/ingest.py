@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,10 @@ from orderhouse.functions.measures import money_sum
 from orderhouse.functions.text import filled
 from orderhouse.operators import loads
 from orderhouse.operators.exports import add_lineage
+from orderhouse.operators.skew import lookup
 from orderhouse.operators.staging import add_audit_time
 from orderhouse.plans.layers import migrate_staging
-from orderhouse.plans.loading import QUARANTINE, write_split
+from orderhouse.plans.loading import write_split
 from orderhouse.schema import LINEAGE, MONEY_SUM, struct_of
 from orderhouse.session import materialize
 from orderhouse.sources.lake import STAGED_ORDERS, Lake
@@ -57,18 +60,12 @@ def stream_files_to_staging(
         logged = lake.staging.write(UPLOAD_LOG, verdicts)
         upload_log = snapshot[UPLOAD_LOG] + logged
 
-        newest = _uploads_per_file(upload_log.read())
-        winners = materialize(
-            newest.withColumnRenamed("staged_upload_id", "upload_id")
-            .join(logged.read(), "upload_id", "left_semi")
-            .select("upload_id", *LINEAGE)
-        )
-        dates = loads.distinct_dates(winners, "load_date")
-        staged = snapshot[STAGED_ORDERS]
-        kept = staged.only(dates).read().join(winners, list(LINEAGE), "left_anti")
-        added = add_audit_time(judged.join(winners, "upload_id", "left_semi"), "loaded_at")
-        rows = kept.unionByName(added.drop("upload_id", "reasons"))
-        return [upload_log, staged.without(dates) + lake.staging.write(STAGED_ORDERS, rows)]
+        dates = loads.distinct_dates(logged.read(), "load_date")
+        history = upload_log.read().where(F.col("load_date").isin(list(dates)))
+        newest = _uploads_per_file(history).selectExpr("staged_upload_id AS upload_id", *LINEAGE)
+        winners = materialize(newest.join(logged.read(), "upload_id", "left_semi"))
+        rows = lookup(judged, winners, "upload_id", "left_semi").drop("upload_id", "reasons")
+        return [upload_log, _replace_files(snapshot[STAGED_ORDERS], dates, winners, rows)]
 
     migrate_staging(lake)
     return start_stream("uploads", uploads, lake.staging, apply, interval)
@@ -104,6 +101,17 @@ def intake_counts(lake: Lake) -> DataFrame:
     return _sum_intake(lake.staging.snapshot()[INTAKE_LOG].read())
 
 
+def _replace_files(
+    staged: TableFiles, dates: set[date], files: DataFrame, rows: DataFrame
+) -> TableFiles:
+    """Make ``rows`` the rows of ``files``. Only dates that held one of them are rewritten."""
+    superseded = lookup(staged.only(dates).read(), files, "source_file_name", "left_semi")
+    corrected = loads.distinct_dates(superseded, "load_date")
+    kept = lookup(staged.only(corrected).read(), files, "source_file_name", "left_anti")
+    written = staged.store.write(staged.table, add_audit_time(rows, "loaded_at").unionByName(kept))
+    return staged.without(corrected) + written
+
+
 def _count_intake(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
     sound = staged.select(
         *LINEAGE,

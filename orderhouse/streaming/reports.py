@@ -117,7 +117,8 @@ def current_orders(lake: Lake) -> DataFrame:
 
 
 def _window_counts(orders: DataFrame) -> DataFrame:
-    counted = orders.groupBy("city", F.window("order_placed_at", "60 minutes", "15 minutes")).count()
+    sliding_hour = F.window("order_placed_at", "60 minutes", "15 minutes")
+    counted = orders.groupBy("city", sliding_hour).count()
     return counted.selectExpr(
         "city",
         "window.start AS window_start",

@@ -17,7 +17,7 @@ from orderhouse.sources.tables import INPUT_SCHEMAS
 from tests.support import STAMP, csv_lines, upload
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+NBSP = "\N{NO-BREAK SPACE}"
 
 LOAD_DATES = [date(2026, 2, 27) + timedelta(days) for days in (0, 1, 3, 4, 10, 11)]
 FILE_NAMES = ["a.csv", "A.csv", "_b.csv", ".c", "../d.csv", "e f+g%41.csv", "h*[1]:é.csv.gz", ""]
@@ -44,9 +44,12 @@ _DAYS += [date(2026, 3, 1), date(2026, 3, 7), date(2026, 3, 8), date(2026, 3, 9)
 _CLOCK_SECONDS = [0, 1, 900, 1800, 3601, 7200, 9000, 9015, 10800, 85500, 86399]
 
 _SOUND_CELLS = {
-    Kind.NUMBER: [None, "", " ", "0", "5.", ".5", "+1.005", "-0,1", "25e-1", f"\t3{NO_BREAK_SPACE}"],
+    Kind.NUMBER: [None, "", " ", "0", "5.", ".5", "+1.005", "-0,1", "25e-1", f"\t3{NBSP}"],
     Kind.DISTANCE: [None, "", "3km", "<1km", " <5 KM", "2.555 Km ", "7", "-1km", "km<", "1km2"],
-    Kind.TIME: [None, "", "2:30 AM, March 8 2026", " 12:5 am,  MAY 01 2026\t", "1:0 PM, May 1 2026"],
+    Kind.TIME: [
+        *(None, "", "2:30 AM, March 8 2026"),
+        *(" 12:5 am,  MAY 01 2026\t", "1:0 PM, May 1 2026"),
+    ],
 }
 _BAD_CELLS = [
     *(("total", cell) for cell in (",", "$5", "NaN", "1_000", "1e10", "9999999999.995")),
@@ -65,7 +68,9 @@ def tables(seed):
             _staged(rng, LOAD_DATES[:2]) | {"items_in_order": rng.choice([None, -3, 0, 12])}
             for _ in range(20)
         ],
-        "raw_orders": _with_copies(rng, [_raw(rng, rng.choice(LOAD_DATES[2:])) for _ in range(200)]),
+        "raw_orders": _with_copies(
+            rng, [_raw(rng, rng.choice(LOAD_DATES[2:])) for _ in range(200)]
+        ),
         "order_files": [_upload(rng, number) for number in rng.sample(range(-5, 95), 45)],
         "wh_restaurants": [
             _staged(rng, LOAD_DATES) | {"restaurant_key": key, "restaurant_id": member}
@@ -133,7 +138,7 @@ def _upload(rng, upload_id):
     for _ in range(0 if load_date == LOAD_DATES[4] else rng.randrange(6)):
         row = _raw(rng, load_date)
         cells = {column.header: row[column.name] or "" for column in SOURCE_COLUMNS}
-        line = [rng.choice(NOTES[1:]) if name == "Review" else cells.get(name, "") for name in header]
+        line = [rng.choice(NOTES[1:]) if h == "Review" else cells.get(h, "") for h in header]
         lines += rng.choice([[line], [line], [line[:20]], [[*line, "more"]], [[], line], [[""]]])
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     text = csv_lines(lines, rng.choice(["\n", "\r\n"]), quoting)

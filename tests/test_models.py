@@ -16,7 +16,8 @@ from orderhouse.queries.models import CUTOFF
 from orderhouse.sources.tables import read_table
 from tests.support import duck, rows_of, staged, values_of
 
-KNOWN_CUSTOMERS = "FROM stg_orders WHERE trim(customer_id, ' ') <> '' AND order_placed_at IS NOT NULL"
+KNOWN_CUSTOMERS = """FROM stg_orders
+    WHERE trim(customer_id, ' ') <> '' AND order_placed_at IS NOT NULL"""
 
 
 @pytest.fixture
@@ -114,8 +115,9 @@ def test_a_stored_model_scores_unknown_restaurants_and_null_inputs(spark, lake,
     assert len(predictions) == 3 and all(0 <= value <= 1 for value in predictions)
 
 
-def test_segments_are_compact_and_settled(lake, staging):
-    result = segments.customer_segments(lake, staging).toPandas()
+@pytest.mark.parametrize("seed", [1, 7])
+def test_segments_are_compact_and_settled(lake, staging, seed):
+    result = segments.customer_segments(lake, staging, seed=seed).toPandas()
     points = np.c_[np.log(result.total_orders), np.log1p(result.avg_total), result.idle_days]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[result.segment == segment].mean(axis=0) for segment in range(5)])
@@ -142,7 +144,8 @@ def test_suggestions_are_untried_and_complete(spark, lake, request, data):
         (tried if is_known else later)[customer].add(restaurant)
     popularity = Counter(restaurant for own in tried.values() for restaurant in own)
 
-    result = recommend.recommend_restaurants(lake, read_table(spark, data_dir, "stg_orders"), CUTOFF)
+    staging = read_table(spark, data_dir, "stg_orders")
+    result = recommend.recommend_restaurants(lake, staging, CUTOFF)
     for customer, rank, restaurant in rows_of(result):
         suggested[customer].append(restaurant)
         assert rank == len(set(suggested[customer]))
@@ -150,11 +153,12 @@ def test_suggestions_are_untried_and_complete(spark, lake, request, data):
 
     hits = []
     for customer, own in tried.items():
-        candidates = [restaurant for restaurant, _ in popularity.most_common() if restaurant not in own]
+        candidates = [other for other, _ in popularity.most_common() if other not in own]
         assert len(suggested[customer]) == min(5, len(candidates))
         assert set(suggested[customer]) <= set(candidates)
         if discovered := later[customer].intersection(candidates):
-            hits.append([not discovered.isdisjoint(s) for s in (suggested[customer], candidates[:5])])
+            offers = (suggested[customer], candidates[:5])
+            hits.append([not discovered.isdisjoint(offer) for offer in offers])
     hit_rate, baseline_hit_rate = np.mean(hits, axis=0)
     reported = quality(lake, recommend.SUGGESTIONS)
     assert (reported.customers, reported.hit_rate) == (len(hits), pytest.approx(hit_rate))

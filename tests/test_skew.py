@@ -51,7 +51,8 @@ def test_previous_values_agree_with_one_window_per_key(spark):
         for _ in range(200)
     }
     visits = table(spark, "k string, t timestamp_ntz, v string", rows)
-    plain = visits.withColumn("previous", F.lag("v").over(Window.partitionBy("k").orderBy("t", "v")))
+    whole_key = Window.partitionBy("k").orderBy("t", "v")
+    plain = visits.withColumn("previous", F.lag("v").over(whole_key))
     assert rows_of(skew.with_previous(visits, "k", "t", "v")) == rows_of(plain)
 
 

@@ -87,6 +87,12 @@ def test_creating_layers_restores_a_lost_catalog(spark, catalog_lake):
     assert spark.catalog.databaseExists(catalog_lake.catalog_schema("mart"))
 
 
+def test_a_second_lake_cannot_take_over_a_catalog_schema(spark, catalog_lake, tmp_path):
+    layers.create_layers(catalog_lake)
+    with pytest.raises(ValueError, match="another catalog prefix"):
+        layers.create_layers(Lake(spark, str(tmp_path), catalog_lake.catalog_prefix))
+
+
 def test_migration_keeps_values_and_runs_once(spark, catalog_lake):
     legacy = frame(spark, [staged_row(items_in_order=-3)], LEGACY_STAGING_SCHEMA)
     layers.import_staging(catalog_lake, legacy)

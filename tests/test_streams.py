@@ -46,9 +46,10 @@ def test_shuffled_batches_with_stops_before_and_after_publishing(
                 record(store, snapshot)
             raise InterruptedError("stopped by the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Store, "record", record_and_stop)
-            run()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run()
 
     arrive(0)
     run()

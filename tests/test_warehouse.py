@@ -102,6 +102,11 @@ def test_merging_twice_gives_the_same_orders_and_leaves_other_dates_alone(spark,
     assert jobs.audit(built.restaurants(), built.customers(), built.facts()).isEmpty()
 
 
+def test_a_merge_removes_a_date_only_if_told_that_it_was_cleared(spark, built):
+    assert jobs.merge_fact_orders(built, staged(spark)).count() == 1
+    assert jobs.merge_fact_orders(built, staged(spark), cleared=[DAY_1]).count() == 0
+
+
 def test_a_new_member_never_takes_the_key_of_an_orphaned_fact(spark, built):
     layers.import_warehouse(built, restaurants=built.restaurants().limit(0))
     jobs.merge_fact_orders(built, staged(spark, {"order_id": "O2", "load_date": DAY_2}))
