@@ -17,7 +17,7 @@ from orderhouse.functions.clock import midnight
 from orderhouse.functions.text import filled
 from orderhouse.models.evaluation import report_quality
 from orderhouse.operators.customers import customer_orders
-from orderhouse.operators.skew import attach, number_by_count
+from orderhouse.operators.skew import attach, lookup, number_by_count
 from orderhouse.session import materialize
 from orderhouse.sources.lake import Lake
 
@@ -52,7 +52,7 @@ def recommend_restaurants(
     suggestions = store.save("suggestions", nearby)
 
     candidates = rankings.where(f"audience = {_EVERYONE}")
-    discoveries = pairs.where("orders = 0").join(candidates, "restaurant_id", "left_semi")
+    discoveries = lookup(pairs.where("orders = 0"), candidates, "restaurant_id", "left_semi")
     explorers = customers.join(discoveries.select("customer_id").distinct(), "customer_id")
     overall = explorers.selectExpr("customer_id", "tried", "0 AS reach", f"{_EVERYONE} AS audience")
     favourites = _first_untried(overall, rankings, tried, count)
@@ -74,7 +74,7 @@ def _rankings(tried: DataFrame, customers: DataFrame) -> DataFrame:
     """Each audience's restaurants, by ``position`` from the one that most of its members tried."""
     audiences = f"explode(array(home.subzone, home.city, {_EVERYONE})) AS audience"
     popularity = (
-        tried.join(customers, "customer_id")
+        lookup(tried, customers, "customer_id")
         .selectExpr("restaurant_id", audiences)
         .groupBy("audience", "restaurant_id")
         .agg(F.count("*").alias("members"))

@@ -21,7 +21,7 @@ _AXES = {"frequency": "ln(total_orders)", "basket": "log1p(avg_total)", "idle":
 # Customers are pooled in cells of this many to a standard deviation.
 _CELLS_PER_UNIT = 20
 # One start of k-means can settle badly, for instance by spending a centre on a few outliers.
-_STARTS = 4
+_STARTS = 3
 
 
 def customer_segments(lake: Lake, staging: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:

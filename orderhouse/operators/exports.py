@@ -62,13 +62,14 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
         f"{csv_text.unescape_sql(f'get(cells, get(slots, {index}))')} AS {name}"
         for index, name in enumerate(SOURCE_NAMES)
     )
-    first_chunk = f"pmod(hash(source_file_name), {CHUNKS_PER_DATE})"
+    first_chunk = f"pmod(hash(source_file_name, octet_length(csv_text)), {CHUNKS_PER_DATE})"
     kept = (*LINEAGE, "file_faults", *carried)
     return (
         _with_layout(add_lineage(with_header(files)))
-        .select(*kept, "slots", F.posexplode(csv_text.records(F.col("csv_text"))))
+        .withColumn("chunk", F.expr(first_chunk))
+        .select(*kept, "slots", "chunk", F.posexplode(csv_text.records(F.col("csv_text"))))
         .where("pos > 0")
-        .withColumn("chunk", F.expr(f"pos div {RECORDS_PER_CHUNK} + {first_chunk}"))
+        .withColumn("chunk", F.expr(f"chunk + pos div {RECORDS_PER_CHUNK}"))
         .hint("rebalance", "load_date", "chunk")
         .withColumn("cells", csv_text.escaped_cells(F.col("col")))
         .selectExpr(*bound, *kept)
@@ -84,7 +85,7 @@ def read_order_files(files: DataFrame) -> DataFrame:
 def incomplete_files(files: DataFrame) -> DataFrame:
     """The files that ``read_order_files`` leaves out, with the headers that they lack."""
     incomplete = add_lineage(with_header(files)).where("size(missing) > 0")
-    return incomplete.select(*LINEAGE, F.col("missing").alias("missing_headers"))
+    return incomplete.select(*LINEAGE, F.col("missing").alias("missing_headers")).distinct()
 
 
 def file_shapes(files: DataFrame, *carried: str) -> DataFrame:

@@ -48,8 +48,12 @@ def raw_shape_profile(lake: Lake) -> DataFrame:
     """Header width and number of preview records of every landed file, empty ones included."""
     files = raw_zone.read_exports(lake, raw_zone.landed_dates(lake))
     shapes = exports.file_shapes(files.withColumn("file_path", exports.export_path()), "file_path")
-    profile = raw_zone.raw_file_manifest(lake).join(shapes, "file_path", "left")
-    return profile.select("file_path", "column_count", "sample_row_count").fillna(0)
+    per_file = shapes.groupBy("file_path").agg(
+        F.max("column_count").alias("column_count"),
+        F.expr(f"int(least(sum(record_count), {exports.SAMPLE_RECORDS})) AS sample_row_count"),
+    )
+    paths = raw_zone.raw_file_manifest(lake).select("file_path")
+    return paths.join(per_file, "file_path", "left").fillna(0)
 
 
 def read_raw_orders(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFrame:

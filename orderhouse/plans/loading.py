@@ -50,10 +50,10 @@ def load_files(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFram
 
     A date whose files hold no record is loaded too, which clears it.
     """
-    landed = raw_zone.landed_dates(lake)
-    dates = landed if load_dates is None else sorted(set(load_dates))
-    if absent := set(dates).difference(landed):
-        raise FileNotFoundError(f"No file has been landed for {min(absent)}")
+    dates = raw_zone.landed_dates(lake) if load_dates is None else sorted(set(load_dates))
+    for day in dates:
+        if not raw_zone.is_landed(lake, day):
+            raise FileNotFoundError(f"No file has been landed for {day}")
     expected = one_row(lake.spark, dates=dates).selectExpr(
         "explode(cast(dates AS array<date>)) AS load_date"
     )

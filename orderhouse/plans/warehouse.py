@@ -66,25 +66,25 @@ def upsert_dim_restaurant(lake: Lake, staging: DataFrame) -> DataFrame:
     snapshot = lake.warehouse.snapshot()
     before = snapshot[RESTAURANTS].read()
     labels = materialize(warehouse.restaurant_labels(staging))
-    above = _highest_keys(snapshot).restaurant_key
-    added = warehouse.new_members(labels, before, "restaurant_key", above)
+    highest = _highest_keys(snapshot)
+    added = warehouse.new_members(labels, before, "restaurant_key", highest["restaurant_key"])
     known, new = run_together(
         lake.spark,
         lambda: lake.warehouse.write(RESTAURANTS, warehouse.relabel_restaurants(before, labels)),
         lambda: _write_members(lake, RESTAURANTS, added),
     )
-    snapshot.publish(known + new)
+    snapshot.publish(known + new, progress=highest)
     return warehouse.restaurant_changes(before, (known + new).read())
 
 
 def upsert_dim_customer(lake: Lake, staging: DataFrame) -> DataFrame:
     """Add new customers without rewriting the known ones. Returns all, the new ones marked."""
     snapshot = lake.warehouse.snapshot()
-    known = snapshot[CUSTOMERS].read()
-    above = _highest_keys(snapshot).customer_key
-    added = warehouse.new_members(warehouse.customer_ids(staging), known, "customer_key", above)
+    known, seen = snapshot[CUSTOMERS].read(), warehouse.customer_ids(staging)
+    highest = _highest_keys(snapshot)
+    added = warehouse.new_members(seen, known, "customer_key", highest["customer_key"])
     new = _write_members(lake, CUSTOMERS, added)
-    snapshot.publish(snapshot[CUSTOMERS] + new)
+    snapshot.publish(snapshot[CUSTOMERS] + new, progress=highest)
     return (
         known.withColumn("old_key", F.col("customer_key"))
         .unionByName(new.read(), allowMissingColumns=True)
@@ -118,22 +118,26 @@ def merge_fact_orders(lake: Lake, staging: DataFrame, cleared: Iterable[date] =
         warehouse.first_keys(customers.read(), "customer_key"),
     )
     kept = snapshot[FACTS].without(staged_dates.union(cleared))
-    facts = kept + _write_facts(lake, keyed, highest.order_key)
-    snapshot.publish(restaurants, customers, facts)
-    old_key = F.when(F.col("order_key") <= highest.order_key, F.col("order_key"))
+    facts = kept + _write_facts(lake, keyed, highest["order_key"])
+    snapshot.publish(restaurants, customers, facts, progress=highest)
+    old_key = F.when(F.col("order_key") <= highest["order_key"], F.col("order_key"))
     return facts.read().withColumn("old_key", old_key)
 
 
-def _highest_keys(snapshot: Snapshot) -> Row:
-    """The highest key of each kind, at least 0.
+def _highest_keys(snapshot: Snapshot) -> dict[str, int]:
+    """The highest key of each kind so far, to be published as the job's progress.
 
-    Keys of orphaned facts count too: a new member under such a key would adopt their orders.
+    Only the folders written since the last such look are scanned. Keys of orphaned facts count
+    too: a new member under such a key would adopt their orders.
     """
+    scanned = snapshot.store.snapshot(snapshot.progress.get("keys_scanned_at", 0))
     keys = reduce(
         lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (snapshot[table].read() for table in (RESTAURANTS, CUSTOMERS, FACTS)),
+        ((snapshot[table] - scanned[table]).read() for table in (RESTAURANTS, CUSTOMERS, FACTS)),
     )
-    return keys.selectExpr(*(f"greatest(max({key}), 0) AS {key}" for key in _KEYS)).first()
+    found = keys.agg(*(F.max(key).alias(key) for key in _KEYS)).first()
+    highest = {key: max(found[key] or 0, snapshot.progress.get(key, 0)) for key in _KEYS}
+    return highest | {"keys_scanned_at": snapshot.version}
 
 
 def _write_members(lake: Lake, table: Table, members: DataFrame) -> TableFiles:

@@ -21,11 +21,6 @@ class Folder:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    @property
-    def uri(self) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -1,107 +1,115 @@
-"""The raw zone: exports kept byte for byte as ``raw/orders/load_date=YYYY-MM-DD/<file name>``.
-
-Spark has no writer for whole files with given names, and its listings skip empty files, so
-writing and listing are done by executors through Arrow's file systems.
-"""
+"""The raw zone: exports kept byte for byte as ``raw/orders/load_date=YYYY-MM-DD/<file name>``."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.operators.exports import EXPORTS_FOLDER, export_path
+from orderhouse.sources import raw_files
 from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
 
+# The module travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(raw_files)
+
+# A larger file is read in pieces of about this size.
+PIECE_BYTES = 16 * 1024 * 1024
+_PIECES_PER_TASK = 8
 _BYTES_PER_MB = 1024 * 1024
 
 
 def write_exports(lake: Lake, uploads: DataFrame) -> DataFrame:
     """Store each upload under its name, and give its path and the size that storage reports.
 
-    The files are written when the result is computed. Each appears whole and a second attempt
-    writes the same bytes, so lost or speculative tasks do no harm.
+    The files are written when the result is computed. Uploads that name their ``source`` file
+    are copied from there as a stream, so they can be of any size.
     """
     Folder(lake.spark, _zone(lake)).create()
-    zone = _arrow_uri(lake)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(zone)
-        for batch in batches:
-            sizes = []
-            for day, name, text in zip(batch["load_date"], batch["stored_name"], batch["csv_text"]):
-                folder = f"{root}/load_date={day.as_py().isoformat()}"
-                draft, target = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{name.as_py()}"
-                if isinstance(storage, LocalFileSystem):
-                    storage.create_dir(folder)
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                storage.move(draft, target)
-                sizes.append(storage.get_file_info(target).size)
-            stored = batch.select(["upload_id", "load_date", "file_name"])
-            yield stored.append_column("size_bytes", pa.array(sizes, pa.int64()))
-
-    stored_name = _encode_name(F.col("file_name")).alias("stored_name")
-    stored = uploads.select("upload_id", "load_date", "file_name", stored_name, "csv_text")
-    columns = "upload_id bigint, load_date date, file_name string, size_bytes bigint"
-    return stored.mapInArrow(write, columns).select("upload_id", *_manifest_columns())
+    stored_path = F.concat(F.expr("'load_date=' || load_date || '/'"), _encode_name("file_name"))
+    content = "source" if "source" in uploads.columns else "csv_text"
+    return (
+        uploads.withColumn("stored_path", stored_path)
+        .select("upload_id", "load_date", "file_name", "stored_path", content)
+        .mapInArrow(
+            partial(raw_files.store_files, _zone(lake)),
+            "upload_id bigint, load_date date, file_name string, size_bytes bigint",
+        )
+        .select("upload_id", *_manifest_columns())
+    )
 
 
 def landed_dates(lake: Lake) -> list[date]:
     """The load dates that have at least one file, be it an empty one."""
-    zone = _zone(lake)
-    if not Folder(lake.spark, zone).exists():
+    zone = Folder(lake.spark, _zone(lake))
+    if not zone.exists():
         raise FileNotFoundError(f"There is no raw zone in {lake.root}")
-    return sorted(
-        date.fromisoformat(name.removeprefix("load_date="))
-        for name in Folder(lake.spark, zone).names()
-        if name.startswith("load_date=") and any(Folder(lake.spark, f"{zone}/{name}").names())
-    )
+    names = (name for name in zone.names() if name.startswith("load_date="))
+    dates = (date.fromisoformat(name.removeprefix("load_date=")) for name in names)
+    return sorted(day for day in dates if is_landed(lake, day))
 
 
-def read_exports(lake: Lake, load_dates: Iterable[date]) -> DataFrame:
-    """The non-empty files of the given dates, as ``load_date``, ``file_name`` and ``csv_text``."""
-    folders = [f"{_zone(lake)}/load_date={day.isoformat()}" for day in load_dates]
-    return lake.spark.read.load(folders, "binaryFile").select(
-        F.regexp_extract("path", r"=([^/]+)/[^/]*$", 1).cast("date").alias("load_date"),
-        _decode_name(F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+def is_landed(lake: Lake, load_date: date) -> bool:
+    """Whether the date has a file."""
+    return any(Folder(lake.spark, _folder(lake, load_date)).names())
 
 
 def raw_file_manifest(lake: Lake) -> DataFrame:
     """Path and size of every landed file. Date folders are listed in parallel, none is opened."""
-    zone = _arrow_uri(lake)
-    dates = landed_dates(lake)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(zone)
-        for batch in batches:
-            for day in (dates[index] for index in batch["id"].to_pylist()):
-                entries = storage.get_file_info(FileSelector(f"{root}/load_date={day.isoformat()}"))
-                files = [
-                    {"load_date": day, "stored_name": entry.base_name, "size_bytes": entry.size}
-                    for entry in entries
-                    if entry.is_file and not entry.base_name.startswith((".", "_"))
-                ]
-                if files:
-                    yield pa.RecordBatch.from_pylist(files)
+    folders = [_folder(lake, day) for day in landed_dates(lake)]
+    folder = F.get(F.lit(folders).cast("array<string>"), F.col("id").cast("int")).alias("folder")
+    listed = lake.spark.range(len(folders)).select(folder)
+    files = listed.mapInArrow(raw_files.list_files, "path string, size_bytes bigint")
+    return files.select(*_identity_columns(), "size_bytes").select(*_manifest_columns())
+
+
+def read_exports(
+    lake: Lake, load_dates: Iterable[date], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The non-empty files of the given dates, as ``load_date``, ``file_name`` and ``csv_text``.
+
+    A file over ``piece_bytes`` gives several rows, each with the header and some of the records.
+    """
+    files = lake.spark.read.load([_folder(lake, day) for day in load_dates], "binaryFile")
+    texts = files.where(F.col("length") <= piece_bytes).select("path", "content")
+    blocks = files.where(F.col("length") > piece_bytes).selectExpr(
+        "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes})) AS start"
+    )
+    if block_count := blocks.count():
+        tasks = max(lake.spark.sparkContext.defaultParallelism, block_count // _PIECES_PER_TASK)
+        blocks = blocks.selectExpr("path", "start", f"least(start + {piece_bytes}, length) AS stop")
+        texts = texts.unionByName(_pieces(blocks, tasks))
+    return texts.select(*_identity_columns(), F.col("content").cast("string").alias("csv_text"))
+
 
+def _pieces(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Cut files at record boundaries in two parallel passes, shuffling offsets but no text.
+
+    An offset lies inside a quoted cell exactly if an odd number of quotes precedes it.
+    """
+    up_to_stop = F.sum("quotes").over(Window.partitionBy("path").orderBy("start"))
     return (
-        lake.spark.range(len(dates))
-        .mapInArrow(list_folders, "load_date date, stored_name string, size_bytes bigint")
-        .withColumn("file_name", _decode_name(F.col("stored_name")))
-        .select(*_manifest_columns())
+        blocks.repartition(tasks)
+        .mapInArrow(raw_files.count_quotes, "path string, start bigint, stop bigint, quotes bigint")
+        .withColumn("starts_quoted", (up_to_stop - F.col("quotes")) % 2 == 1)
+        .withColumn("stops_quoted", up_to_stop % 2 == 1)
+        .repartition(tasks)
+        .mapInArrow(raw_files.read_pieces, "path string, content binary")
     )
 
 
+def _identity_columns() -> list[Column]:
+    return [
+        F.regexp_extract("path", r"=([^/]+)/[^/]*$", 1).cast("date").alias("load_date"),
+        _decode_name(F.substring_index("path", "/", -1)).alias("file_name"),
+    ]
+
+
 def _manifest_columns() -> list[Column]:
     # A byte count divided by a power of two is exact as a double, so ties are real ties.
     megabytes = F.bround(F.col("size_bytes") / _BYTES_PER_MB, 2).cast("decimal(10,2)")
@@ -113,7 +121,7 @@ def _manifest_columns() -> list[Column]:
     ]
 
 
-def _encode_name(name: Column) -> Column:
+def _encode_name(name: str) -> Column:
     """Percent-encode whatever would let a name leave its folder or hide from Spark."""
     encoded = F.translate(F.url_encode(name), "+", " ")
     for pattern, escape in ((r"^\.", "%2E"), (r"^_|_$", "%5F"), (r"\*", "%2A"), (r"^$", "%")):
@@ -131,5 +139,5 @@ def _zone(lake: Lake) -> str:
     return f"{lake.root}/{EXPORTS_FOLDER}"
 
 
-def _arrow_uri(lake: Lake) -> str:
-    return re.sub(r"^s3[an]:", "s3:", Folder(lake.spark, _zone(lake)).uri)
+def _folder(lake: Lake, load_date: date) -> str:
+    return f"{_zone(lake)}/load_date={load_date.isoformat()}"

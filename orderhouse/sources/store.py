@@ -61,22 +61,28 @@ class TableFiles:
         return set(self.folders_per_date())
 
     def folders_per_date(self) -> Counter[date | None]:
+        """How many writes each partition value is spread over."""
         return Counter(map(_date_of, self.folders))
 
     def only(self, dates: Iterable[date | None]) -> TableFiles:
+        """The folders of the given partition values."""
         wanted = set(dates)
         return replace(self, folders=tuple(f for f in self.folders if _date_of(f) in wanted))
 
     def without(self, dates: Iterable[date | None]) -> TableFiles:
+        """The folders of all other partition values."""
         return self.only(self.dates - set(dates))
 
     def changed_dates(self, earlier: TableFiles) -> set[date | None]:
         """The dates that were added, replaced or cleared since ``earlier``."""
-        return {_date_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+        return (self - earlier).dates | (earlier - self).dates
 
     def __add__(self, other: TableFiles) -> TableFiles:
         return replace(self, folders=self.folders + other.folders)
 
+    def __sub__(self, other: TableFiles) -> TableFiles:
+        return replace(self, folders=tuple(sorted(set(self.folders) - set(other.folders))))
+
     def read(self, columns: StructType | None = None) -> DataFrame:
         """The rows in these folders. ``columns`` can ask for extra ones that were written."""
         spark, table = self.store.spark, self.table

@@ -40,6 +40,7 @@ def read_uploads(spark: SparkSession, path: str, load_date: date | None = None)
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
         F.col("content").cast("string").alias("csv_text"),
+        F.col("path").alias("source"),
     )
 
 
@@ -54,13 +55,14 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream.
 
-    A backlog is worked off in micro-batches of at most ``max_batch_bytes``.
+    A backlog is worked off in micro-batches of at most ``max_batch_bytes``. No file is skipped
+    for bearing an old date.
     """
     _require(spark, path)
     # A file stream takes a plain path only if it is a folder; a pattern may match either.
     parent, _, name = Folder(spark, path).location.rpartition("/")
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+    return reader.schema(columns).parquet(f"{parent}/{{{name}}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

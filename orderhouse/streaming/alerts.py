@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, TimestampNTZType
 
-from orderhouse.functions.clock import time_slot
+from orderhouse.functions.clock import midnight, time_slot
 from orderhouse.functions.measures import HIGH_WAIT_MINUTES
 from orderhouse.functions.text import filled
 from orderhouse.operators.demand import timed
@@ -54,6 +54,7 @@ EPISODES = Table(
     partition_by="week",
 )
 
+_MAX_GAP = f"INTERVAL {MAX_GAP_MINUTES} MINUTE"
 _SPAN = ("restaurant_id", "first_order_at", "last_order_at")
 _SLOT = ["restaurant_id", "slot"]
 
@@ -81,8 +82,11 @@ def wait_episodes(lake: Lake) -> DataFrame:
 
 def _apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
     arrived = snapshot.store.write(SLOW_ORDERS, batch.distinct())
+    if not arrived.folders:
+        return []
     slow_orders, episodes = snapshot[SLOW_ORDERS] + arrived, snapshot[EPISODES]
-    changed = materialize(_changed_spans(episodes.read(), arrived.read()))
+    within_reach = F.col("last_order_at") >= midnight(min(arrived.dates)) - F.expr(_MAX_GAP)
+    changed = materialize(_changed_spans(episodes.read().where(within_reach), arrived.read()))
 
     one_week = F.expr("INTERVAL 7 DAY")
     each_week = F.sequence(_week("first_order_at"), _week("last_order_at"), one_week)
@@ -119,7 +123,7 @@ def _changed_spans(episodes: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     in_time = Window.partitionBy("restaurant_id").orderBy("first_order_at", "last_order_at")
     reached = F.max("last_order_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("first_order_at") > reached + F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTE")
+    after_gap = F.col("first_order_at") > reached + F.expr(_MAX_GAP)
     return (
         spans.withColumn("after_gap", after_gap)
         .withColumn("episode", F.count_if("after_gap").over(in_time))

@@ -102,7 +102,7 @@ def stream_latest_orders(
 
     def apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
         stored = snapshot[table]
-        resent = attach(stored.read(), batch.select("order_id").distinct(), ["order_id"], "semi")
+        resent = stored.read().join(batch.select("order_id").distinct(), "order_id", "left_semi")
         weeks = distinct_dates(resent.unionByName(batch), "week")
         merged = newest_versions(stored.only(weeks).read().unionByName(batch)).select("*", week)
         return [stored.without(weeks) + store.write(table, merged)]

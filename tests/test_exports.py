@@ -1,6 +1,7 @@
 """Reading and landing CSV exports. The odd texts and names are made up for the test."""
 
 import csv
+import math
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -98,6 +99,20 @@ def test_odd_file_names_stay_in_their_folder_and_in_the_lineage(spark, tmp_path)
     assert values_of(raw_zone.raw_file_manifest(lake), "file_path") == paths
 
 
+@pytest.mark.parametrize("piece_bytes", [37, 1000])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_cut_between_records(spark, tmp_path, line_end, piece_bytes):
+    rng = random.Random(0)
+    lines = [random_cells(rng, '"",\n\n aé😋') for _ in range(60)] * 2
+    text = BYTE_ORDER_MARK + csv_lines([[], HEADERS, [], *lines], line_end).removesuffix(line_end)
+    lake = Lake(spark, str(tmp_path / "a 100% lake"))
+    landing.land_order_files(lake, uploads(spark, upload(1, text, file_name="big é%41.csv")))
+
+    pieces = raw_zone.read_exports(lake, [DAY_1], piece_bytes)
+    assert pieces.count() == math.ceil(len(text.encode()) / piece_bytes)
+    assert rows_of(exports.read_order_files(pieces), *SOURCE_NAMES) == sorted(map(tuple, lines))
+
+
 def test_sizes_in_megabytes_tie_to_even(spark, lake):
     eighth = 1024 * 1024 // 8
     files = (upload(n, "x" * eighth * n, file_name=f"{n}.csv") for n in (0, 1, 3))

@@ -102,6 +102,14 @@ def test_merging_twice_gives_the_same_orders_and_leaves_other_dates_alone(spark,
     assert jobs.audit(built.restaurants(), built.customers(), built.facts()).isEmpty()
 
 
+def test_the_key_of_a_removed_fact_is_never_used_again(spark, built):
+    used = values_of(built.facts(), "order_key")
+    for _ in range(2):
+        jobs.merge_fact_orders(built, staged(spark), cleared=[DAY_1])
+        used += values_of(jobs.merge_fact_orders(built, staged(spark, {})), "order_key")
+    assert len(set(used)) == 3
+
+
 def test_a_merge_removes_a_date_only_if_told_that_it_was_cleared(spark, built):
     assert jobs.merge_fact_orders(built, staged(spark)).count() == 1
     assert jobs.merge_fact_orders(built, staged(spark), cleared=[DAY_1]).count() == 0
