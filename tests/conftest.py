@@ -18,9 +18,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs: keep the JVM and Spark from preparing for large ones.
+        # The rest makes thousands of tiny jobs cheaper.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

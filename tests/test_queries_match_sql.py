@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its SQL states, on usual and unusual tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderhouse.queries import all_queries, sql
@@ -20,19 +22,33 @@ GENERATED_KEYS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The selected cases' queries, started a few at a time since small jobs mostly wait."""
+    selected = request.session.items
+    cases = (item.callspec.params for item in selected if "started" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(name, data):
+            return pool.submit(QUERIES[name], spark, request.getfixturevalue(data))
+
+        yield {(case["name"], case["data"]): start(case["name"], case["data"]) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", sorted(sql.stated_queries() & set(QUERIES)))
-def test_result_is_as_stated(spark, request, name, data):
+def test_result_is_as_stated(started, request, name, data):
     data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
+    result = started[name, data].result()
     assert assert_matches_sql(result, name, data_dir) == result.columns
 
 
 @pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize(("name", "key"), GENERATED_KEYS.items())
-def test_values_are_as_stated_and_new_keys_are_unique(spark, request, name, key, data):
+def test_values_are_as_stated_and_new_keys_are_unique(started, request, name, key, data):
     data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
+    result = started[name, data].result()
     assert_matches_sql(result, f"{name}_values", data_dir)
 
     pairs = rows_of(result.selectExpr(key, "old_key" if "old_key" in result.columns else "NULL"))
