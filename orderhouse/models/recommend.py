@@ -122,7 +122,7 @@ def _hit_rates(discoveries: DataFrame, suggestions: DataFrame, favourites: DataF
             F.expr("count(suggestion_rank) > 0 AS hit"),
             F.expr("count(favourite_rank) > 0 AS baseline_hit"),
         )
-        .join(suggestions.where("suggestion_rank = 1"), "customer_id", "left_semi")
+        .join(suggestions.where("suggestion_rank = 1"), "customer_id")
         .selectExpr(
             "count(*) AS customers",
             "avg(int(hit)) AS hit_rate",

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.skew import lookup
+from orderhouse.operators.skew import lookup, unknown_keys
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def foreign_key_violations(
 
     Facts are counted per key first, so the join sees each key once.
     """
-    unknown = facts.groupBy(key).count().join(dimension, key, "left_anti")
+    unknown = unknown_keys(facts.groupBy(key).count(), dimension, key)
     return unknown.selectExpr(
         f"'{name}' AS table_name",
         f"'{key}' AS column_name",

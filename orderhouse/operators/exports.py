@@ -59,7 +59,7 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
     columns of a file are copied to its records. The result is clustered by load date.
     """
     bound = (
-        f"{csv_text.unescape_sql(f'get(cells, get(slots, {index}))')} AS {name}"
+        csv_text.unescape_sql(f"get(cells, get(slots, {index}))") + f" AS {name}"
         for index, name in enumerate(SOURCE_NAMES)
     )
     first_chunk = f"pmod(hash(source_file_name, octet_length(csv_text)), {CHUNKS_PER_DATE})"
@@ -88,6 +88,17 @@ def incomplete_files(files: DataFrame) -> DataFrame:
     return incomplete.select(*LINEAGE, F.col("missing").alias("missing_headers")).distinct()
 
 
+def column_bindings(files: DataFrame, *carried: str) -> DataFrame:
+    """For each file and source column, which cell feeds it, counting from 1; null if none."""
+    slots = _with_layout(with_header(files)).select(*carried, F.posexplode_outer("slots"))
+    return slots.select(
+        *carried,
+        F.get(F.lit(list(HEADERS)), "pos").alias("header"),
+        F.get(F.lit(list(SOURCE_NAMES)), "pos").alias("column_name"),
+        (F.col("col") + 1).alias("cell_position"),
+    )
+
+
 def file_shapes(files: DataFrame, *carried: str) -> DataFrame:
     """Header width, record count and ragged records of every file, without judging any value."""
     widths = F.transform(

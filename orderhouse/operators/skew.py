@@ -58,6 +58,16 @@ def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
     return joined.drop(*renamed.values())
 
 
+def unknown_keys(per_key: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose ``key`` the dimension lacks.
+
+    Catalyst may push an anti join below the aggregate, where it would meet every row of a hot
+    key. It leaves an outer join where it is.
+    """
+    known = dimension.select(key).distinct().withColumn("is_known", F.lit(True))
+    return per_key.join(known, key, "left").where("is_known IS NULL").drop("is_known")
+
+
 def cluster_by_date(scanned: DataFrame, date: str = "load_date") -> DataFrame:
     """Arrange rows read from files for a write by ``date``, shuffling them only if that pays.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.operators.keys import assign_row_keys, assign_surrogate_keys
-from orderhouse.operators.skew import lookup
+from orderhouse.operators.skew import lookup, unknown_keys
 from orderhouse.schema import FACT_NAMES, FACT_SCHEMA, RESTAURANT_LABELS
 
 _DETAIL_COLUMNS = (
@@ -77,7 +77,7 @@ def dim_customer(staging: DataFrame) -> DataFrame:
 def new_members(seen: DataFrame, dimension: DataFrame, key: str, above: int) -> DataFrame:
     """The ``seen`` members that a dimension lacks, under keys greater than ``above``."""
     natural_key = _NATURAL_KEYS[key]
-    unknown = seen.join(dimension.select(natural_key).distinct(), natural_key, "left_anti")
+    unknown = unknown_keys(seen, dimension, natural_key)
     return assign_surrogate_keys(unknown, key, natural_key, above)
 
 

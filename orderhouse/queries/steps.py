@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.operators import exports, keys, loads, marts, quality, staging, warehouse
-from orderhouse.plans import layers, loading
+from orderhouse.plans import landing, layers, loading
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
 
+def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the untyped records as CSV, and count what the folder of each load date then holds."""
+    lake = Lake.scratch(spark)
+    landing.land_raw(lake, read_table(spark, data_dir, "raw_orders"))
+    return quality.load_summary(landing.landed_records(lake))
+
+
+def map_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which cell of each upload's records feeds which staging column."""
+    return exports.column_bindings(read_table(spark, data_dir, "order_files"), "upload_id")
+
+
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the source file name that the rows of each upload would be staged under."""
     return exports.add_lineage(read_table(spark, data_dir, "order_files")).select(

@@ -8,6 +8,8 @@ a few spans per restaurant, and be matched with their orders by an equi-join.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,13 +88,10 @@ def _apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
         return []
     slow_orders, episodes = snapshot[SLOW_ORDERS] + arrived, snapshot[EPISODES]
     within_reach = F.col("last_order_at") >= midnight(min(arrived.dates)) - F.expr(_MAX_GAP)
-    changed = materialize(_changed_spans(episodes.read().where(within_reach), arrived.read()))
-
-    one_week = F.expr("INTERVAL 7 DAY")
-    each_week = F.sequence(_week("first_order_at"), _week("last_order_at"), one_week)
-    weeks = distinct_dates(changed.select(F.explode(each_week).alias("week")), "week")
+    changed = _changed_spans(episodes.read().where(within_reach), arrived.read())
     each_slot = F.sequence(_slot("first_order_at"), _slot("last_order_at"))
-    covered = changed.withColumn("slot", F.explode(each_slot))
+    covered = materialize(changed.withColumn("slot", F.explode(each_slot)))
+    weeks = _weeks_of(covered.where(F.col("slot") == _slot("first_order_at")))
 
     recounted = (
         slow_orders.only(weeks)
@@ -138,6 +137,12 @@ def _changed_spans(episodes: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def _weeks_of(spans: DataFrame) -> set[date]:
+    one_week = F.expr("INTERVAL 7 DAY")
+    each_week = F.sequence(_week("first_order_at"), _week("last_order_at"), one_week)
+    return distinct_dates(spans.select(F.explode(each_week).alias("week")), "week")
+
+
 def _slot(time: str) -> Column:
     return time_slot(time, MAX_GAP_MINUTES)
 

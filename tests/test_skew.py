@@ -94,6 +94,13 @@ def test_adaptive_execution_can_split_a_join_to_an_aggregate(settings, orders):
     assert "skew=true" in plan_of(counted)
 
 
+def test_unknown_keys_are_sought_after_aggregating(spark):
+    counted = spark.range(100).groupBy(F.expr("nullif(id % 4, 3) AS k")).count()
+    unknown = skew.unknown_keys(counted, spark.range(4).selectExpr("id % 2 AS k"), "k")
+    assert plan_of(unknown).index("Join") < plan_of(unknown).index("Aggregate")
+    assert rows_of(unknown) == [(None, 25), (2, 25)]
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = spark.range(300).selectExpr("'c' || id AS node", "'c' || (id + 1) AS other")
     star = spark.range(1, 2000).selectExpr("'s' || id AS node", "'s0' AS other")

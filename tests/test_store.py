@@ -1,5 +1,7 @@
 """Publishing is all or nothing, in the files and in the catalog."""
 
+import tempfile
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -124,10 +126,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in stored
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+def test_only_a_local_session_may_leave_the_shared_folder_out(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.conf, "get", lambda key, default: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert scratch_folder(spark).startswith(tempfile.gettempdir())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(spark)
 
