@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +58,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size for Spark to choose join strategies by,
     and its readers scan only the columns that they need.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Intermediate tables in a new folder, which is removed again when the ``with`` block ends.
+
+    Whatever is needed after the block has to leave it through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for the rest of the block."""
+        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def one_row(spark: SparkSession, **values: Any) -> DataFrame:
@@ -74,3 +94,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
