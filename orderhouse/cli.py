@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schema
-from orderhouse.operators import exports, loads
+from orderhouse.operators import loads
 from orderhouse.plans import (
     daily,
     database,
@@ -68,8 +68,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the shape of uploads without landing them."""
-    uploads = read_uploads(spark, args.source, args.date)
-    shapes = exports.file_shapes(uploads, "load_date", "file_name")
+    shapes = landing.validate_uploads(read_uploads(spark, args.source, args.date))
     _show(shapes.orderBy("missing_headers", ascending=False))
 
 

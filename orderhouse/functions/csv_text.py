@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote opens a protected stretch only at the start of a cell; elsewhere it is ordinary.
-_CELL = r'(?:"[^"]*+"?+)*+[^,\r\n]*+'
+CELL = r'(?:"[^"]*+"?+)*+[^,\r\n]*+'
 # No record starts at a leading byte order mark or at a line end.
-_RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){CELL}(?:,{CELL})*+"
 # What a well-formed quoted cell encloses, or else the cell as it is written.
-_CONTENT = rf',"?((?<=,")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,){_CELL})'
+_CONTENT = rf',"?((?<=,")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,){CELL})'
 
 
 def records(text: Column) -> Column:

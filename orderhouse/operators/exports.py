@@ -51,12 +51,13 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def export_records(files: DataFrame, *carried: str) -> DataFrame:
+def export_records(files: DataFrame, *carried: str, only_complete: bool = False) -> DataFrame:
     """One row of text cells per data record, each file bound by its own header.
 
     An empty cell is ``''`` and a cell that the record or its file lacks is null. ``file_faults``
     says why the record's file is unfit to load, and is null for a sound file. The ``carried``
     columns of a file are copied to its records. The result is clustered by load date.
+    ``only_complete`` leaves out the files that lack a required header.
     """
     bound = (
         csv_text.unescape_sql(f"get(cells, get(slots, {index}))") + f" AS {name}"
@@ -64,10 +65,14 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
     )
     first_chunk = f"pmod(hash(source_file_name, octet_length(csv_text)), {CHUNKS_PER_DATE})"
     kept = (*LINEAGE, "file_faults", *carried)
+    records = csv_text.records(F.col("csv_text"))
+    if only_complete:
+        # A filter would be pushed below the header's columns and derive them a second time.
+        records = F.when(F.size("missing") == 0, records)
     return (
         _with_layout(add_lineage(with_header(files)))
         .withColumn("chunk", F.expr(first_chunk))
-        .select(*kept, "slots", "chunk", F.posexplode(csv_text.records(F.col("csv_text"))))
+        .select(*kept, "slots", "chunk", F.posexplode(records))
         .where("pos > 0")
         .withColumn("chunk", F.expr(f"chunk + pos div {RECORDS_PER_CHUNK}"))
         .hint("rebalance", "load_date", "chunk")
@@ -78,8 +83,7 @@ def export_records(files: DataFrame, *carried: str) -> DataFrame:
 
 def read_order_files(files: DataFrame) -> DataFrame:
     """The records of all files that have every required header, as text cells with lineage."""
-    complete = with_header(files).where("size(missing) = 0").select(files.columns)
-    return export_records(complete).drop("file_faults")
+    return export_records(files, only_complete=True).drop("file_faults")
 
 
 def incomplete_files(files: DataFrame) -> DataFrame:
@@ -123,6 +127,25 @@ def file_shapes(files: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def whole_file_shapes(shapes: DataFrame, *file: str) -> DataFrame:
+    """Add up the ``file_shapes`` of the pieces in which each ``file`` was read."""
+    return shapes.groupBy(*file).agg(
+        *(F.max(name).alias(name) for name in ("readable", "column_count", "missing_headers")),
+        F.sum("record_count").alias("record_count"),
+        _sample_row_count(F.col("record_count")),
+        *(F.sum(name).alias(name) for name in ("short_records", "long_records")),
+    )
+
+
+def file_previews(pieces: DataFrame, *file: str) -> DataFrame:
+    """Header width and number of preview records of each ``file``. No record is split up."""
+    text = F.col("csv_text")
+    return pieces.groupBy(*file).agg(
+        F.max(F.size(csv_text.escaped_header(text))).alias("column_count"),
+        _sample_row_count(F.greatest(F.size(csv_text.records(text)) - 1, F.lit(0))),
+    )
+
+
 def header_drift(uploads: DataFrame) -> DataFrame:
     """One row per upload and header that is ``missing``, ``unexpected`` or ``repeated``."""
     drifts = {
@@ -139,6 +162,10 @@ def header_drift(uploads: DataFrame) -> DataFrame:
     return drifted.select("upload_id", "header", "load_date", "file_name", "drift")
 
 
+def _sample_row_count(records: Column) -> Column:
+    return F.least(F.sum(records), F.lit(SAMPLE_RECORDS)).cast("int").alias("sample_row_count")
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add ``slots``, the cell index of each source column (the last if repeated), and faults."""
     from_end = "nullif(array_position(backwards, name), 0)"

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
@@ -14,52 +14,63 @@ from orderhouse.operators import exports
 from orderhouse.operators.skew import cluster_by_date
 from orderhouse.operators.staging import map_source_columns
 from orderhouse.schema import HEADERS, SOURCE_COLUMNS, struct_of
+from orderhouse.session import materialize
 from orderhouse.sources import raw_zone
+from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
-from orderhouse.sources.store import Table
+from orderhouse.sources.raw_zone import Exports
 
 log = logging.getLogger(__name__)
 
-LANDED_RECORDS = Table(
-    "order_records",
-    struct_of(**dict.fromkeys(HEADERS, StringType()), load_date=DateType()),
-    partition_by="load_date",
-    file_format="csv",
-    options={
-        "header": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "quoteAll": "true",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
-
-
-def land_order_files(lake: Lake, uploads: DataFrame) -> DataFrame:
+RECORDS_FOLDER = "raw/order_records"
+_RECORDS_SCHEMA = struct_of(**dict.fromkeys(HEADERS, StringType()), load_date=DateType())
+_CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "quoteAll": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def validate_uploads(uploads: DataFrame | Exports) -> DataFrame:
+    """The shape of every upload before it lands. Files of any size are read in parallel pieces."""
+    file = ("load_date", "file_name")
+    if isinstance(uploads, Exports):
+        return exports.whole_file_shapes(exports.file_shapes(uploads.read(), *file), *file)
+    return exports.file_shapes(uploads, *file)
+
+
+def land_order_files(lake: Lake, uploads: DataFrame | Exports) -> DataFrame:
     """Store the newest upload of each file byte for byte, and list what was stored."""
-    current = exports.current_uploads(uploads)
-    return lake.raw.save("last_landing", raw_zone.write_exports(lake, current))
+    root = raw_zone.reachable(lake.spark, Folder(lake.spark, lake.root).resolved)
+    Folder(lake.spark, f"{lake.root}/{exports.EXPORTS_FOLDER}").create()
+    stored = raw_zone.write_exports(root, _current(uploads))
+    return lake.raw.save("last_landing", stored.select("upload_id", *raw_zone.manifest_columns()))
+
+
+def land_object_store(spark: SparkSession, root: str, uploads: DataFrame | Exports) -> DataFrame:
+    """Store the newest upload of each file under the URI ``root``, and prove that it reads back.
+
+    Endpoint and credentials come from the session's storage settings, and no Hadoop connector is
+    needed. A root that they do not cover is refused before anything is written.
+    """
+    root = raw_zone.reachable(spark, root)
+    return materialize(raw_zone.read_back(root, raw_zone.write_exports(root, _current(uploads))))
 
 
 def raw_shape_profile(lake: Lake) -> DataFrame:
     """Header width and number of preview records of every landed file, empty ones included."""
-    files = raw_zone.read_exports(lake, raw_zone.landed_dates(lake))
-    shapes = exports.file_shapes(files.withColumn("file_path", exports.export_path()), "file_path")
-    per_file = shapes.groupBy("file_path").agg(
-        F.max("column_count").alias("column_count"),
-        F.expr(f"int(least(sum(record_count), {exports.SAMPLE_RECORDS})) AS sample_row_count"),
-    )
-    paths = raw_zone.raw_file_manifest(lake).select("file_path")
-    return paths.join(per_file, "file_path", "left").fillna(0)
+    pieces = raw_zone.landed_exports(lake).read()
+    return exports.file_previews(pieces.withColumn("file_path", exports.export_path()), "file_path")
 
 
 def read_raw_orders(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFrame:
     """The records of the landed files of the given dates, by default all, as text cells."""
-    dates = raw_zone.landed_dates(lake) if load_dates is None else load_dates
-    return read_complete_files(lake, raw_zone.read_exports(lake, dates))
+    return read_complete_files(lake, raw_zone.landed_exports(lake, load_dates).read())
 
 
 def read_complete_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -71,18 +82,25 @@ def read_complete_files(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def land_raw(lake: Lake, records: DataFrame) -> None:
-    """Store records of text cells as CSV under the source headers, replacing their load dates."""
-    snapshot = lake.raw.snapshot()
+    """Store records of text cells as plain CSV under the source headers, one folder per load date.
+
+    When the write has succeeded, Spark swaps each of its dates' folders for the new one.
+    """
     cells = (f"{column.name} AS `{column.header}`" for column in SOURCE_COLUMNS)
-    rows = cluster_by_date(records).selectExpr(*cells, "load_date")
-    written = lake.raw.write(LANDED_RECORDS, rows, clustered=True)
-    snapshot.publish(snapshot[LANDED_RECORDS].without(written.dates) + written)
+    writer = cluster_by_date(records).selectExpr(*cells, "load_date").write.partitionBy("load_date")
+    writer = writer.options(partitionOverwriteMode="dynamic", **_CSV_OPTIONS)
+    writer.csv(f"{lake.root}/{RECORDS_FOLDER}", mode="overwrite")
 
 
 def landed_records(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFrame:
     """The records that ``land_raw`` stored, ready to be loaded. CSV has no null, only ``''``."""
-    landed = lake.raw.snapshot()[LANDED_RECORDS]
+    reader = lake.spark.read.schema(_RECORDS_SCHEMA).options(**_CSV_OPTIONS)
+    landed = reader.csv(f"{lake.root}/{RECORDS_FOLDER}")
     if load_dates is not None:
-        landed = landed.only(load_dates)
-    folder = F.concat(F.lit(f"raw/{LANDED_RECORDS.name}/load_date="), F.col("load_date"))
-    return map_source_columns(landed.read()).fillna("").withColumn("source_file_name", folder)
+        landed = landed.where(F.col("load_date").isin(list(load_dates)))
+    folder = F.concat(F.lit(f"{RECORDS_FOLDER}/load_date="), F.col("load_date"))
+    return map_source_columns(landed).fillna("").withColumn("source_file_name", folder)
+
+
+def _current(uploads: DataFrame | Exports) -> DataFrame | Exports:
+    return uploads if isinstance(uploads, Exports) else exports.current_uploads(uploads)

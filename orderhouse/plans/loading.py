@@ -57,7 +57,7 @@ def load_files(lake: Lake, load_dates: Iterable[date] | None = None) -> DataFram
     expected = one_row(lake.spark, dates=dates).selectExpr(
         "explode(cast(dates AS array<date>)) AS load_date"
     )
-    return _load(lake, loads.judged_exports(raw_zone.read_exports(lake, dates)), expected)
+    return _load(lake, loads.judged_exports(raw_zone.landed_exports(lake, dates).read()), expected)
 
 
 def load_records(lake: Lake, records: DataFrame) -> DataFrame:

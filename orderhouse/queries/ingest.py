@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.operators import exports, loads
 from orderhouse.plans import landing
+from orderhouse.session import scratch_folder
 from orderhouse.sources import raw_zone
+from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
@@ -39,6 +41,13 @@ def land_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_order_files(Lake.scratch(spark), uploads)
 
 
+def land_object_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upload the current exports to object storage, and checksum what reads back from there."""
+    uploads = read_table(spark, data_dir, "order_files")
+    root = root or Folder(spark, scratch_folder(spark)).resolved
+    return landing.land_object_store(spark, root, uploads)
+
+
 def land_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the untyped records as CSV by load date and read them back."""
     lake = Lake.scratch(spark)

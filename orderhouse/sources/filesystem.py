@@ -8,25 +8,45 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The storage settings under ``prefix`` that the session's own readers use, without it."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
+
+
 class Folder:
     """A folder behind Hadoop's ``FileSystem`` API, for metadata only. Data goes through Spark."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def location(self) -> str:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def resolved(self) -> str:
+        """Where the path really lies, which differs from ``location`` behind a mount table."""
+        known = self._fs.makeQualified(self._path)
+        while not self._fs.exists(known):
+            known = known.getParent()
+        return self._fs.resolvePath(known).toString() + self.location[len(known.toString()) :]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or has no entry of any name."""
+        return not (self.exists() and self._fs.listStatus(self._path))
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
-        if self._fs.isFile(self._path) or not self._fs.mkdirs(self._path):
+        if self.is_file() or not self._fs.mkdirs(self._path):
             raise NotADirectoryError(f"Cannot use {self.location} as a folder")
 
     def names(self) -> Iterator[str]:

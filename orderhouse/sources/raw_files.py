@@ -1,127 +1,183 @@
 """The few things that executors do with raw files directly, through Arrow's file systems.
 
-Spark cannot write a file under a given name, does not list empty files, and cannot split a CSV
-file whose cells may hold line breaks. Each public function here is the body of a ``mapInArrow``.
+Spark cannot write a file under a given name, overlooks files that are empty or start with ``_`` or
+``.``, and cannot split a CSV file whose cells may hold line breaks. Each function that takes
+``batches`` is the body of a ``mapInArrow``.
 """
 
 from __future__ import annotations
 
 import codecs
-import io
+import hashlib
 import re
 import shutil
 import uuid
 from collections.abc import Iterator
-from typing import BinaryIO
-from urllib.parse import quote
+from itertools import batched, pairwise
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, LocalFileSystem
+
+from orderhouse.functions.csv_text import CELL
+from orderhouse.sources.storage import Storage
 
 Batches = Iterator[pa.RecordBatch]
 
 _BUFFER_BYTES = 1 << 20
+_FILES_PER_BATCH = 10_000
+
+# What Hadoop's writers leave beside the files of a folder.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc", re.DOTALL)
+# A name is stored as it is, but for what a path cannot hold and what would read as such an escape.
+_ESCAPE = r"%([01][0-9A-F]|2[5EF]|3A|5F)"
+_UNSAFE = re.compile(rf"(?s)[\x00-\x1f/:]|(?={_ESCAPE}|\A(\.\.?|%|{_BOOKKEEPING.pattern})\Z).")
+
+# Before any byte, a reader is at the start of a cell (as it is after a closing quote), in its plain
+# part, or in quotes. Putting one of these before a block lets the usual grammar go on from there.
+_STATES = (b"", b"x", b'"')
+_LINE = re.compile(rf"{CELL}(?:,{CELL})*+[\r\n]".encode())
+_WHOLE_CELLS = re.compile(rf"(?:{CELL}[,\r\n])*+".encode())
+_CLOSED_QUOTES = re.compile(rb'(?:"[^"]*+")*+')
+_HEADER = re.compile(rb"(?:%s)?+[\r\n]*+%s" % (codecs.BOM_UTF8, _LINE.pattern))
+
+
+def stored_name(name: str) -> str:
+    """The name under which a file lies in its folder."""
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name) or "%"
+
 
+def original_name(stored: str) -> str:
+    """The inverse of ``stored_name``."""
+    return "" if stored == "%" else re.sub(_ESCAPE, lambda code: chr(int(code[1], 16)), stored)
 
-def store_files(zone: str, batches: Batches) -> Batches:
-    """Write each row's ``csv_text``, or copy its ``source``, to ``stored_path``; add its size.
+
+def store_files(storage: Storage, zone: str, origin: Storage | None, batches: Batches) -> Batches:
+    """Write each row's ``content``, or copy the file that it names in ``origin``, into the zone.
 
     A file appears whole, and a second attempt writes the same bytes, so lost or speculative tasks
-    do no harm.
+    do no harm. The content is replaced by the stored ``path`` and its ``size_bytes``.
     """
-    storage, root = _locate(zone)
+    files, sources = storage.connect(), origin and origin.connect()
     for batch in batches:
-        content = "source" if "source" in batch.column_names else "csv_text"
-        sizes = []
-        for path, value in zip(batch["stored_path"].to_pylist(), batch[content]):
-            folder = f"{root}/{path.rpartition('/')[0]}"
-            if isinstance(storage, LocalFileSystem):
-                storage.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft, compression=None) as stream:
-                if content == "source":
-                    with _open(value.as_py()) as source:
+        paths, sizes = [], []
+        for day, name, content in zip(batch["load_date"], batch["file_name"], batch["content"]):
+            paths.append(f"{zone}/load_date={day}/{stored_name(name.as_py())}")
+            draft, target = map(storage.path, (f"{zone}/_drafts/{uuid.uuid4().hex}", paths[-1]))
+            if isinstance(files, LocalFileSystem):
+                for path in (draft, target):
+                    files.create_dir(path.rpartition("/")[0])
+            with files.open_output_stream(draft, compression=None) as stream:
+                if origin:
+                    with sources.open_input_file(origin.path(content.as_py())) as source:
                         shutil.copyfileobj(source, stream, _BUFFER_BYTES)
                 else:
-                    stream.write(value.as_buffer())
-            storage.move(draft, f"{root}/{path}")
-            sizes.append(storage.get_file_info(f"{root}/{path}").size)
-        described = batch.drop_columns(["stored_path", content])
-        yield described.append_column("size_bytes", pa.array(sizes, pa.int64()))
-
-
-def list_files(batches: Batches) -> Batches:
-    """The ``path`` and ``size_bytes`` of the visible files in each ``folder``."""
+                    stream.write(content.as_buffer())
+            files.move(draft, target)
+            sizes.append(files.get_file_info(target).size)
+        stored = batch.drop_columns("content").append_column("path", pa.array(paths, pa.string()))
+        yield stored.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+
+def list_files(storage: Storage, are_stored: bool, batches: Batches) -> Batches:
+    """The file at each ``location`` or the entries in it, each with whether it ``is_data``."""
+    files = storage.connect()
+    for row in _rows(batches):
+        found = files.get_file_info(storage.path(row["location"]))
+        folder = row["location"].rpartition("/")[0] if found.is_file else row["location"]
+        entries = [found] if found.is_file else files.get_file_info(FileSelector(found.path))
+        listed = (
+            {
+                "load_date": row["load_date"],
+                "file_name": original_name(entry.base_name) if are_stored else entry.base_name,
+                "path": f"{folder}/{entry.base_name}",
+                "size_bytes": entry.size or 0,
+                "is_data": entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name),
+            }
+            for entry in entries
+        )
+        yield from map(pa.RecordBatch.from_pylist, map(list, batched(listed, _FILES_PER_BATCH)))
+
+
+def digest_files(storage: Storage, batches: Batches) -> Batches:
+    """Read each ``path`` as a stream, and add its ``size_bytes`` and ``content_sha256``."""
+    files = storage.connect()
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            storage, path = _locate(folder)
-            files = [
-                {"path": f"{folder}/{entry.base_name}", "size_bytes": entry.size}
-                for entry in storage.get_file_info(FileSelector(path))
-                if entry.is_file and not entry.base_name.startswith((".", "_"))
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-
-def count_quotes(batches: Batches) -> Batches:
-    """Add the number of ``quotes`` in each block of a ``path``, from ``start`` up to ``stop``."""
-    for batch in batches:
-        counts = []
-        for block in batch.to_pylist():
-            with _open(block["path"]) as file:
-                counts.append(_read(file, block["start"], block["stop"]).count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
-
-
-def read_pieces(batches: Batches) -> Batches:
-    """Turn each block into a CSV file of its own: the header, then whole records.
-
-    Both edges of a block move forward to the next end of a record, so the pieces of a file hold
-    each of its records exactly once.
+        sizes, digests = [], []
+        for path in batch["path"].to_pylist():
+            size, digest = 0, hashlib.sha256()
+            with files.open_input_file(storage.path(path)) as file:
+                while block := file.read(_BUFFER_BYTES):
+                    digest.update(block)
+                    size += len(block)
+            sizes.append(size)
+            digests.append(digest.hexdigest())
+        measured = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+        yield measured.append_column("content_sha256", pa.array(digests, pa.string()))
+
+
+def survey_blocks(storage: Storage, batches: Batches) -> Batches:
+    """For each state in which a reader may enter a block: how it leaves, and the first record end.
+
+    A block runs from ``start`` up to ``stop`` in a ``path``. An end of 0 means that it has none.
     """
+    files = storage.connect()
     for batch in batches:
+        outcomes = []
         for block in batch.to_pylist():
-            with _open(block["path"]) as file:
-                header = _header(file)
-                start = max(_record_end(file, block["start"], block["starts_quoted"]), len(header))
-                stop = max(_record_end(file, block["stop"], block["stops_quoted"]), start)
-                content = header + _read(file, start, stop)
-            yield pa.RecordBatch.from_pylist([{"path": block["path"], "content": content}])
-
-
-def _header(file: BinaryIO) -> bytes:
+            with files.open_input_file(storage.path(block["path"])) as file:
+                data = file.read_at(block["stop"] - block["start"], block["start"])
+            data = data if block["start"] else data.removeprefix(codecs.BOM_UTF8)
+            outcomes.append([_outcome(state + data, block["stop"]) for state in _STATES])
+        yield batch.append_column("outcomes", pa.array(outcomes))
+
+
+def cut_files(batches: Batches) -> Batches:
+    """Chain the surveyed ``blocks`` of each file, and cut it at each one's first record end."""
+    for row in _rows(batches):
+        state, cuts = 0, [0]
+        for block in row.pop("blocks"):
+            state, record_end = block["outcomes"][state]
+            if record_end:
+                cuts.append(record_end)
+        cuts.append(row.pop("size_bytes"))
+        yield pa.RecordBatch.from_pylist([row | {"start": a, "stop": b} for a, b in pairwise(cuts)])
+
+
+def read_pieces(storage: Storage, batches: Batches) -> Batches:
+    """Turn each run of whole records into a CSV file of its own, which starts with the header."""
+    files, pieces, size = storage.connect(), [], 0
+    for piece in _rows(batches):
+        path, start, stop = (piece.pop(name) for name in ("path", "start", "stop"))
+        with files.open_input_file(storage.path(path)) as file:
+            header = b"" if stop - start == file.size() else _header(file)
+            start = max(start, len(header))
+            content = header + (file.read_at(stop - start, start) if stop > start else b"")
+        pieces.append(piece | {"content": content})
+        if (size := size + len(content) + len(path)) >= _BUFFER_BYTES:
+            yield pa.RecordBatch.from_pylist(pieces)
+            pieces, size = [], 0
+    if pieces:
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _outcome(text: bytes, stop: int) -> tuple[int, int]:
+    """The state after a text that ends at the offset ``stop``, and where its first record ends."""
+    line = _LINE.match(text)
+    rest = _CLOSED_QUOTES.match(text, _WHOLE_CELLS.match(text).end()).end()
+    next_byte = text[rest : rest + 1]
+    state = _STATES.index(next_byte if next_byte in _STATES else b"x")
+    return state, stop - len(text) + line.end() if line else 0
+
+
+def _header(file: pa.NativeFile) -> bytes:
     """The start of a file up to the end of its first record."""
-    header = b""
-    while not header.removeprefix(codecs.BOM_UTF8).strip(b"\r\n"):
-        more = _read(file, len(header), _record_end(file, len(header), quoted=False))
-        if not more:
-            break
-        header += more
-    return header
-
-
-def _record_end(file: BinaryIO, position: int, quoted: bool) -> int:
-    """The offset after the first line feed, from ``position`` on, that no quote protects."""
-    file.seek(position)
-    for line in file:
-        position += len(line)
-        quoted ^= line.count(b'"') % 2 == 1
-        if not quoted:
-            break
-    return position
-
-
-def _read(file: BinaryIO, start: int, stop: int) -> bytes:
-    file.seek(start)
-    return file.read(stop - start)
-
-
-def _open(location: str) -> BinaryIO:
-    storage, path = _locate(location)
-    return io.BufferedReader(storage.open_input_file(path), _BUFFER_BYTES)
+    size = 4096
+    while True:
+        start = file.read_at(size, 0)
+        if (header := _HEADER.match(start)) or len(start) < size:
+            return header[0] if header else start
+        size *= 8
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

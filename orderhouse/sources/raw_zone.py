@@ -2,51 +2,147 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.operators.exports import EXPORTS_FOLDER, export_path
-from orderhouse.sources import raw_files
-from orderhouse.sources.filesystem import Folder
+from orderhouse.session import materialize
+from orderhouse.sources import raw_files, storage
+from orderhouse.sources.filesystem import Folder, hadoop_settings
 from orderhouse.sources.lake import Lake
+from orderhouse.sources.storage import Storage
 
-# The module travels with its tasks, so executors do not need the package installed.
+log = logging.getLogger(__name__)
+
+# These modules travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(raw_files)
+cloudpickle.register_pickle_by_value(storage)
 
 # A larger file is read in pieces of about this size.
 PIECE_BYTES = 16 * 1024 * 1024
 _PIECES_PER_TASK = 8
+# What opening a file costs, as a number of bytes read.
+_OPENING_BYTES = 256 * 1024
 _BYTES_PER_MB = 1024 * 1024
+_FILE = "load_date date, file_name string, path string"
 
 
-def write_exports(lake: Lake, uploads: DataFrame) -> DataFrame:
-    """Store each upload under its name, and give its path and the size that storage reports.
+@dataclass(frozen=True)
+class Exports:
+    """CSV files in one storage, as ``load_date``, ``file_name``, ``path``, ``size_bytes``."""
 
-    The files are written when the result is computed. Uploads that name their ``source`` file
-    are copied from there as a stream, so they can be of any size.
-    """
-    Folder(lake.spark, _zone(lake)).create()
-    stored_path = F.concat(F.expr("'load_date=' || load_date || '/'"), _encode_name("file_name"))
-    content = "source" if "source" in uploads.columns else "csv_text"
-    return (
-        uploads.withColumn("stored_path", stored_path)
-        .select("upload_id", "load_date", "file_name", "stored_path", content)
-        .mapInArrow(
-            partial(raw_files.store_files, _zone(lake)),
-            "upload_id bigint, load_date date, file_name string, size_bytes bigint",
+    storage: Storage
+    files: DataFrame
+
+    def read(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Every file as ``load_date``, ``file_name`` and ``csv_text``.
+
+        A file over ``piece_bytes`` gives several rows, each with the header and some of the
+        records. Together they hold the very records that the whole file holds.
+        """
+        work = f"sum(size_bytes + {_OPENING_BYTES}) DIV {_PIECES_PER_TASK * PIECE_BYTES}"
+        tasks, largest = self.files.selectExpr(work, "max(size_bytes)").first()
+        tasks = max(tasks or 0, self.files.sparkSession.sparkContext.defaultParallelism)
+        pieces = self.files.where(F.col("size_bytes") <= piece_bytes).selectExpr(
+            "load_date", "file_name", "path", "0L AS start", "size_bytes AS stop"
+        )
+        if (largest or 0) > piece_bytes:
+            pieces = pieces.union(self._pieces_of_large_files(piece_bytes, tasks))
+        read = partial(raw_files.read_pieces, self.storage)
+        return (
+            pieces.repartition(tasks)
+            .mapInArrow(read, "load_date date, file_name string, content binary")
+            .selectExpr("load_date", "file_name", "string(content) AS csv_text")
         )
-        .select("upload_id", *_manifest_columns())
+
+    def _pieces_of_large_files(self, piece_bytes: int, tasks: int) -> DataFrame:
+        """Find record boundaries in parallel, shuffling offsets but no text.
+
+        Whether a block starts inside quotes depends on all before it. So each block is read for
+        every state that it could start in, and only those few outcomes are chained per file.
+        """
+        blocks = F.sort_array(F.collect_list(F.struct("start", "outcomes"))).alias("blocks")
+        return (
+            self.files.where(F.col("size_bytes") > piece_bytes)
+            .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes})) AS start")
+            .selectExpr("*", f"least(start + {piece_bytes}, size_bytes) AS stop")
+            .repartition(tasks)
+            .mapInArrow(
+                partial(raw_files.survey_blocks, self.storage),
+                f"{_FILE}, size_bytes long, start long, stop long, outcomes array<array<long>>",
+            )
+            .groupBy(self.files.columns)
+            .agg(blocks)
+            .mapInArrow(raw_files.cut_files, f"{_FILE}, start long, stop long")
+        )
+
+
+def incoming_exports(spark: SparkSession, path: str, load_date: date) -> Exports:
+    """The file at ``path`` or all files in it, empty or not and whatever their names.
+
+    Subfolders, and the checksums and markers of Hadoop's writers, are skipped with a warning.
+    """
+    origin, entries = _list(spark, Folder(spark, path).resolved, {load_date: ""}, are_stored=False)
+    entries = materialize(entries)
+    skipped, example = entries.where("NOT is_data").selectExpr("count(*)", "min(file_name)").first()
+    if skipped:
+        log.warning("%d entries of %s are no data files, such as %s", skipped, path, example)
+    return Exports(origin, entries.where("is_data").drop("is_data"))
+
+
+def landed_exports(lake: Lake, load_dates: Iterable[date] | None = None) -> Exports:
+    """The files of the given dates, by default all. Folders are listed in parallel."""
+    dates = landed_dates(lake) if load_dates is None else load_dates
+    folders = {day: f"/{EXPORTS_FOLDER}/load_date={day}" for day in dates}
+    store, entries = _list(lake.spark, Folder(lake.spark, lake.root).resolved, folders, True)
+    return Exports(store, entries.where("is_data").drop("is_data"))
+
+
+def reachable(spark: SparkSession, root: str) -> str:
+    """The URI without a closing slash. Raises if the session's settings do not cover it."""
+    _storage(spark, root)
+    return root.rstrip("/")
+
+
+def write_exports(root: str, uploads: DataFrame | Exports) -> DataFrame:
+    """Store each upload by its name under the URI ``root``, when the result is computed.
+
+    Gives the ``path`` and the ``size_bytes`` that storage reports. Files that already lie in some
+    storage are copied as streams, so they can be of any size.
+    """
+    origin, content = None, "csv_text"
+    if isinstance(uploads, Exports):
+        origin, content, files = uploads.storage, "path", uploads.files
+        tasks = files.sparkSession.sparkContext.defaultParallelism
+        uploads = files.withColumn("upload_id", F.xxhash64("path")).repartition(tasks)
+    target = _storage(uploads.sparkSession, root)
+    uploads = uploads.selectExpr("upload_id", "load_date", "file_name", f"{content} AS content")
+    return uploads.mapInArrow(
+        partial(raw_files.store_files, target, f"{root}/{EXPORTS_FOLDER}", origin),
+        f"upload_id long, {_FILE}, size_bytes long",
+    )
+
+
+def read_back(root: str, stored: DataFrame) -> DataFrame:
+    """Name, length and SHA-256 of what ``write_exports`` stored, from reading each file again."""
+    digested = stored.select("upload_id", "load_date", "path").mapInArrow(
+        partial(raw_files.digest_files, _storage(stored.sparkSession, root)),
+        "upload_id long, load_date date, path string, size_bytes long, content_sha256 string",
     )
+    name = f"substr(path, {len(root) + 2}) AS object_name"
+    return digested.selectExpr("upload_id", "load_date", name, "size_bytes", "content_sha256")
 
 
 def landed_dates(lake: Lake) -> list[date]:
     """The load dates that have at least one file, be it an empty one."""
-    zone = Folder(lake.spark, _zone(lake))
+    zone = Folder(lake.spark, f"{lake.root}/{EXPORTS_FOLDER}")
     if not zone.exists():
         raise FileNotFoundError(f"There is no raw zone in {lake.root}")
     names = (name for name in zone.names() if name.startswith("load_date="))
@@ -56,61 +152,16 @@ def landed_dates(lake: Lake) -> list[date]:
 
 def is_landed(lake: Lake, load_date: date) -> bool:
     """Whether the date has a file."""
-    return any(Folder(lake.spark, _folder(lake, load_date)).names())
+    return not Folder(lake.spark, f"{lake.root}/{EXPORTS_FOLDER}/load_date={load_date}").is_empty()
 
 
 def raw_file_manifest(lake: Lake) -> DataFrame:
-    """Path and size of every landed file. Date folders are listed in parallel, none is opened."""
-    folders = [_folder(lake, day) for day in landed_dates(lake)]
-    folder = F.get(F.lit(folders).cast("array<string>"), F.col("id").cast("int")).alias("folder")
-    listed = lake.spark.range(len(folders)).select(folder)
-    files = listed.mapInArrow(raw_files.list_files, "path string, size_bytes bigint")
-    return files.select(*_identity_columns(), "size_bytes").select(*_manifest_columns())
-
-
-def read_exports(
-    lake: Lake, load_dates: Iterable[date], piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The non-empty files of the given dates, as ``load_date``, ``file_name`` and ``csv_text``.
-
-    A file over ``piece_bytes`` gives several rows, each with the header and some of the records.
-    """
-    files = lake.spark.read.load([_folder(lake, day) for day in load_dates], "binaryFile")
-    texts = files.where(F.col("length") <= piece_bytes).select("path", "content")
-    blocks = files.where(F.col("length") > piece_bytes).selectExpr(
-        "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes})) AS start"
-    )
-    if block_count := blocks.count():
-        tasks = max(lake.spark.sparkContext.defaultParallelism, block_count // _PIECES_PER_TASK)
-        blocks = blocks.selectExpr("path", "start", f"least(start + {piece_bytes}, length) AS stop")
-        texts = texts.unionByName(_pieces(blocks, tasks))
-    return texts.select(*_identity_columns(), F.col("content").cast("string").alias("csv_text"))
-
-
-def _pieces(blocks: DataFrame, tasks: int) -> DataFrame:
-    """Cut files at record boundaries in two parallel passes, shuffling offsets but no text.
-
-    An offset lies inside a quoted cell exactly if an odd number of quotes precedes it.
-    """
-    up_to_stop = F.sum("quotes").over(Window.partitionBy("path").orderBy("start"))
-    return (
-        blocks.repartition(tasks)
-        .mapInArrow(raw_files.count_quotes, "path string, start bigint, stop bigint, quotes bigint")
-        .withColumn("starts_quoted", (up_to_stop - F.col("quotes")) % 2 == 1)
-        .withColumn("stops_quoted", up_to_stop % 2 == 1)
-        .repartition(tasks)
-        .mapInArrow(raw_files.read_pieces, "path string, content binary")
-    )
+    """Path and size of every landed file. None is opened."""
+    return landed_exports(lake).files.select(*manifest_columns())
 
 
-def _identity_columns() -> list[Column]:
-    return [
-        F.regexp_extract("path", r"=([^/]+)/[^/]*$", 1).cast("date").alias("load_date"),
-        _decode_name(F.substring_index("path", "/", -1)).alias("file_name"),
-    ]
-
-
-def _manifest_columns() -> list[Column]:
+def manifest_columns() -> list[Column]:
+    """A file's date, its path in the lake, and its size in bytes and in megabytes."""
     # A byte count divided by a power of two is exact as a double, so ties are real ties.
     megabytes = F.bround(F.col("size_bytes") / _BYTES_PER_MB, 2).cast("decimal(10,2)")
     return [
@@ -121,23 +172,20 @@ def _manifest_columns() -> list[Column]:
     ]
 
 
-def _encode_name(name: str) -> Column:
-    """Percent-encode whatever would let a name leave its folder or hide from Spark."""
-    encoded = F.translate(F.url_encode(name), "+", " ")
-    for pattern, escape in ((r"^\.", "%2E"), (r"^_|_$", "%5F"), (r"\*", "%2A"), (r"^$", "%")):
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
-
-
-def _decode_name(stored: Column) -> Column:
-    """Undo ``_encode_name``. A hand-placed file whose name is no such encoding keeps it."""
-    decoded = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return F.when(stored == "%", "").otherwise(F.coalesce(decoded, stored))
-
-
-def _zone(lake: Lake) -> str:
-    return f"{lake.root}/{EXPORTS_FOLDER}"
+def _list(
+    spark: SparkSession, root: str, places: Mapping[date, str], are_stored: bool
+) -> tuple[Storage, DataFrame]:
+    """The entries at each date's place, which continues the URI ``root``."""
+    store, number = _storage(spark, root), F.col("id").cast("int")
+    wanted = spark.range(len(places)).select(
+        F.get(F.lit(list(places)).cast("array<date>"), number).alias("load_date"),
+        F.concat(F.lit(root), F.get(F.lit(list(places.values())).cast("array<string>"), number)),
+    )
+    return store, wanted.toDF("load_date", "location").mapInArrow(
+        partial(raw_files.list_files, store, are_stored),
+        f"{_FILE}, size_bytes long, is_data boolean",
+    )
 
 
-def _folder(lake: Lake, load_date: date) -> str:
-    return f"{_zone(lake)}/load_date={load_date.isoformat()}"
+def _storage(spark: SparkSession, location: str) -> Storage:
+    return Storage.of(location, partial(hadoop_settings, spark))

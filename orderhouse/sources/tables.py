@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from orderhouse import schema
 from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
+from orderhouse.sources.raw_zone import Exports, incoming_exports
 
 INPUT_SCHEMAS = {
     "order_files": schema.UPLOAD_SCHEMA,
@@ -29,19 +30,14 @@ _IN_A_LAKE = {
 }
 
 
-def read_uploads(spark: SparkSession, path: str, load_date: date | None = None) -> DataFrame:
-    """A Parquet table of uploads or, given their ``load_date``, the non-empty files at ``path``."""
+def read_uploads(
+    spark: SparkSession, path: str, load_date: date | None = None
+) -> DataFrame | Exports:
+    """A Parquet table of uploads or, given their ``load_date``, the CSV files at ``path``."""
     if load_date is None:
         return read_parquet(spark, path, schema.UPLOAD_SCHEMA)
     _require(spark, path)
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("upload_id"),
-        F.lit(load_date).alias("load_date"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("csv_text"),
-        F.col("path").alias("source"),
-    )
+    return incoming_exports(spark, path, load_date)
 
 
 def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:

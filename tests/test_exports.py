@@ -1,7 +1,6 @@
 """Reading and landing CSV exports. The odd texts and names are made up for the test."""
 
 import csv
-import math
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +11,8 @@ from orderhouse import Lake
 from orderhouse.operators import exports
 from orderhouse.plans import landing
 from orderhouse.schema import HEADERS, SOURCE_NAMES
-from orderhouse.sources import raw_zone
+from orderhouse.sources import raw_files, raw_zone
+from orderhouse.sources.tables import read_uploads
 from tests.awkward import BYTE_ORDER_MARK, FILE_NAMES
 from tests.support import (
     DAY_1,
@@ -108,11 +108,61 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, line_end, piece_by
     lake = Lake(spark, str(tmp_path / "a 100% lake"))
     landing.land_order_files(lake, uploads(spark, upload(1, text, file_name="big é%41.csv")))
 
-    pieces = raw_zone.read_exports(lake, [DAY_1], piece_bytes)
-    assert pieces.count() == math.ceil(len(text.encode()) / piece_bytes)
+    pieces = raw_zone.landed_exports(lake).read(piece_bytes)
+    header, *written = (len(csv_lines([line], line_end).encode()) for line in [HEADERS, *lines])
+    longest = max(len(piece.encode()) for piece in values_of(pieces, "csv_text"))
+    assert longest <= len(BYTE_ORDER_MARK.encode()) + 2 + header + piece_bytes + max(written)
     assert rows_of(exports.read_order_files(pieces), *SOURCE_NAMES) == sorted(map(tuple, lines))
 
 
+def test_a_file_has_the_same_records_in_pieces_of_any_size(spark, lake):
+    rng = random.Random(1)
+    parts = ['12" Pies', '"two\nlines"', '"a""b"', '"a"b"', '"', ",", ",", "\n", "\r\n", "\r", "é"]
+    texts = [
+        rng.choice(["", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "\r\n" * 30])
+        + csv_lines([["a\nb", *HEADERS]], rng.choice(["\n", "\r\n"]))
+        + "".join(rng.choices([*parts, BYTE_ORDER_MARK], k=rng.randrange(1500)))
+        for _ in range(12)
+    ]
+    files = uploads(spark, *(upload(n, text, file_name=str(n)) for n, text in enumerate(texts)))
+    landing.land_order_files(lake, files)
+    expected = rows_of(exports.read_order_files(files))
+    assert len(expected) > 500
+    for piece_bytes in (37, 1000, raw_zone.PIECE_BYTES):
+        pieces = raw_zone.landed_exports(lake).read(piece_bytes)
+        assert rows_of(exports.read_order_files(pieces)) == expected
+    small = exports.file_shapes(raw_zone.landed_exports(lake).read(500), "file_name")
+    whole = exports.file_shapes(files, "file_name")
+    assert rows_of(exports.whole_file_shapes(small, "file_name")) == rows_of(whole)
+
+
+def test_every_file_of_a_folder_is_validated_and_lands_under_its_name(spark, tmp_path, caplog):
+    lake, inbox = Lake(spark, str(tmp_path / "lake")), tmp_path / "inbox"
+    (inbox / "a subfolder").mkdir(parents=True)
+    landing.land_order_files(lake, uploads(spark, upload(1, export({}), file_name="emptied.csv")))
+    names = [".b.csv", "100%41 + 1.csv", "_c.csv", "注" * 30 + ".csv"]
+    texts = {name: export({"order_id": name}) for name in names} | {"emptied.csv": ""}
+    for name, text in texts.items():
+        (inbox / name).write_text(text)
+
+    files = read_uploads(spark, str(inbox), DAY_1)
+    assert "a subfolder" in caplog.text
+    readable = dict(rows_of(landing.validate_uploads(files), "file_name", "readable"))
+    assert readable == {name: bool(text) for name, text in texts.items()}
+    paths = values_of(landing.land_order_files(lake, files), "file_path")
+    assert {Path(path).name: (tmp_path / "lake" / path).read_text() for path in paths} == texts
+    assert values_of(landing.read_raw_orders(lake), "order_id") == names
+
+
+def test_stored_names_are_safe_and_can_be_undone():
+    rng = random.Random(0)
+    parts = ["%", "%2F", "25", "2E", "/", ".", ":", "\0", "\n", "a", "é", "_SUCCESS", ".crc"]
+    for name in ("".join(rng.choices(parts, k=rng.randrange(5))) for _ in range(5000)):
+        stored = raw_files.stored_name(name)
+        assert raw_files.original_name(stored) == name
+        assert stored not in ("", ".", "..", "_SUCCESS") and not set(stored) & set("/:\0\n")
+
+
 def test_sizes_in_megabytes_tie_to_even(spark, lake):
     eighth = 1024 * 1024 // 8
     files = (upload(n, "x" * eighth * n, file_name=f"{n}.csv") for n in (0, 1, 3))
@@ -137,3 +187,7 @@ def test_landing_records_again_replaces_only_their_dates(spark, lake):
     landing.land_raw(lake, records(spark, {"order_id": "new"}))
     assert values_of(landing.landed_records(lake), "order_id") == ["kept", "new"]
     assert values_of(landing.landed_records(lake, [DAY_2]), "order_id") == ["kept"]
+
+    folders = values_of(landing.landed_records(lake), "source_file_name")
+    root = Path(lake.root.removeprefix("file:"))
+    assert sorted(path.parent for path in root.rglob("*.csv")) == [root / name for name in folders]
