@@ -29,7 +29,7 @@ from orderhouse.queries import all_queries
 from orderhouse.session import build_session
 from orderhouse.sources.jdbc import SqlTable
 from orderhouse.sources.lake import STAGED_ORDERS, Lake
-from orderhouse.sources.tables import read_parquet, read_uploads, stream_parquet
+from orderhouse.sources.tables import read_parquet, read_uploads, stream_parquet, stream_published
 from orderhouse.streaming import alerts, ingest
 from orderhouse.streaming import reports as streamed
 
@@ -148,6 +148,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the many small folders that appends and streams leave behind."""
+    streamed.compact_current_orders(_lake(spark, args))
     for store in _lake(spark, args).stores():
         upkeep.compact(store)
 
@@ -160,9 +161,13 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow the Parquet files that arrive in a folder."""
+    """Follow the Parquet files that arrive in a folder, or the published staging of a lake."""
     start, columns = _STREAMS[args.stream]
-    rows = stream_parquet(spark, args.source, columns)
+    published = Lake(spark, args.source).staging.snapshot()
+    if published.tables and columns == schema.STAGING_SCHEMA:
+        rows = stream_published(published[STAGED_ORDERS])
+    else:
+        rows = stream_parquet(spark, args.source, columns)
     start(_lake(spark, args), rows, args.interval).awaitTermination()
 
 
@@ -212,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--table", default=STAGED_ORDERS.name, help="table in the database")
     own = add(stream, lake)
     own.add_argument("stream", choices=_STREAMS)
-    own.add_argument("source", help="folder in which the files arrive")
+    own.add_argument("source", help="folder in which the files arrive, or a lake")
     own.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     own = add(query)
     own.add_argument("query", choices=all_queries(), metavar="query", help="see the list command")

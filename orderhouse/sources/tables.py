@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderhouse import schema
 from orderhouse.sources.filesystem import Folder
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.raw_zone import Exports, incoming_exports
+from orderhouse.sources.store import WRITE_ID, TableFiles
 
 INPUT_SCHEMAS = {
     "order_files": schema.UPLOAD_SCHEMA,
@@ -22,6 +23,7 @@ INPUT_SCHEMAS = {
     "wh_customers": schema.CUSTOMER_SCHEMA,
     "wh_orders": schema.FACT_SCHEMA,
 }
+_BATCH_BYTES = 256 * 1024**3
 _IN_A_LAKE = {
     "stg_orders": Lake.staged_orders,
     "wh_restaurants": Lake.restaurants,
@@ -47,18 +49,32 @@ def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFra
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, columns: StructType, max_batch_bytes: int = 256 * 1024**3
+    spark: SparkSession, path: str, columns: StructType, max_batch_bytes: int = _BATCH_BYTES
 ) -> DataFrame:
-    """Read a Parquet file, or the files that arrive in a folder, as a stream.
+    """Read a Parquet file, or the files that arrive in a folder or its date folders, as a stream.
 
     A backlog is worked off in micro-batches of at most ``max_batch_bytes``. No file is skipped
     for bearing an old date.
     """
     _require(spark, path)
-    # A file stream takes a plain path only if it is a folder; a pattern may match either.
-    parent, _, name = Folder(spark, path).location.rpartition("/")
-    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-    return reader.schema(columns).parquet(f"{parent}/{{{name}}}")
+    source = Folder(spark, path)
+    # A file stream takes a plain path only if it is a folder; a pattern may match a file.
+    parent, _, name = source.location.rpartition("/")
+    pattern = f"{parent}/{{{name}}}" if source.is_file() else source.location
+    return _stream(spark, pattern, columns, maxBytesPerTrigger=max_batch_bytes)
+
+
+def stream_published(files: TableFiles) -> DataFrame:
+    """Read the published folders of a lake's table as a stream, without rejected or replaced loads.
+
+    The folders are fixed when the stream starts, so start it after each load; it then takes the
+    new ones only. A stream cannot take rows back: once a date that it has read is reloaded or
+    compacted, a report that adds up rows has to be built anew.
+    """
+    pattern = f"{files.location}/{{{','.join(files.folders) or 'none'}}}"
+    columns = StructType([*files.table.schema, StructField(WRITE_ID, StringType())])
+    options = {"basePath": files.location, "maxBytesPerTrigger": _BATCH_BYTES}
+    return _stream(files.store.spark, pattern, columns, **options).drop(WRITE_ID)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,8 +89,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, as a stream."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    """The table ``<name>.parquet`` of a data folder as a stream, or the staging of a lake."""
+    try:
+        return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    except FileNotFoundError:
+        if files := Lake(spark, data_dir).staging.snapshot().tables.get(name):
+            return stream_published(files)
+        raise
+
+
+def _stream(spark: SparkSession, pattern: str, columns: StructType, **options: object) -> DataFrame:
+    # Columns that folder names supply come last, whether or not there are such folders yet.
+    places = {WRITE_ID: 1, "load_date": 2}
+    declared = StructType(sorted(columns, key=lambda column: places.get(column.name, 0)))
+    reader = spark.readStream.schema(declared).options(maxFileAge="36500d", **options)
+    return reader.parquet(pattern).select(columns.names)
 
 
 def _require(spark: SparkSession, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,7 @@ UPLOAD_LOG = Table(
         bad_rows=LongType(),
         reasons=StringType(),
     ),
+    partition_by="load_date",
 )
 _INTAKE_COUNTS = ("staged_rows", "quarantined_rows", "missing_id_rows")
 INTAKE_LOG = Table(
@@ -60,14 +62,13 @@ def stream_files_to_staging(
         logged = lake.staging.write(UPLOAD_LOG, verdicts)
         upload_log = snapshot[UPLOAD_LOG] + logged
 
-        dates = loads.distinct_dates(logged.read(), "load_date")
-        history = upload_log.read().where(F.col("load_date").isin(list(dates)))
+        history = upload_log.only(logged.dates).read()
         newest = _uploads_per_file(history).selectExpr("staged_upload_id AS upload_id", *LINEAGE)
         winners = materialize(newest.join(logged.read(), "upload_id", "left_semi"))
         rows = lookup(judged, winners, "upload_id", "left_semi").drop("upload_id", "reasons")
-        return [upload_log, _replace_files(snapshot[STAGED_ORDERS], dates, winners, rows)]
+        return [upload_log, _replace_files(snapshot[STAGED_ORDERS], logged.dates, winners, rows)]
 
-    migrate_staging(lake)
+    _partition_upload_log(migrate_staging(lake))
     return start_stream("uploads", uploads, lake.staging, apply, interval)
 
 
@@ -104,12 +105,21 @@ def intake_counts(lake: Lake) -> DataFrame:
 def _replace_files(
     staged: TableFiles, dates: set[date], files: DataFrame, rows: DataFrame
 ) -> TableFiles:
-    """Make ``rows`` the rows of ``files``. Only dates that held one of them are rewritten."""
-    superseded = lookup(staged.only(dates).read(), files, "source_file_name", "left_semi")
-    corrected = loads.distinct_dates(superseded, "load_date")
-    kept = lookup(staged.only(corrected).read(), files, "source_file_name", "left_anti")
+    """Make ``rows`` the rows of ``files``. Only the folders that held one of them are rewritten."""
+    folder = F.regexp_extract(F.input_file_name(), "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+    held = staged.only(dates).read().select(folder, "source_file_name")
+    superseded = lookup(held, files, "source_file_name", "left_semi").select("folder").distinct()
+    corrected = replace(staged, folders=tuple(row.folder for row in superseded.collect()))
+    kept = lookup(corrected.read(), files, "source_file_name", "left_anti")
     written = staged.store.write(staged.table, add_audit_time(rows, "loaded_at").unionByName(kept))
-    return staged.without(corrected) + written
+    return staged - corrected + written
+
+
+def _partition_upload_log(snapshot: Snapshot) -> None:
+    """Bring a log that was written without date folders into them."""
+    log = snapshot[UPLOAD_LOG]
+    if not log.table.partition_by:
+        snapshot.publish(snapshot.store.write(UPLOAD_LOG, log.read()))
 
 
 def _count_intake(staged: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderhouse.functions.text import filled
 from orderhouse.operators.demand import timed
-from orderhouse.operators.loads import distinct_dates
 from orderhouse.operators.marts import mart_delivery_sla
 from orderhouse.operators.skew import attach
 from orderhouse.operators.versions import CURRENT_ORDER_COLUMNS, VERSION_ORDER, newest_versions
@@ -92,28 +91,45 @@ def stream_latest_orders(
 ) -> StreamingQuery:
     """Keep the newest version of every order, in whatever sequence the versions arrive.
 
-    The table is partitioned by the week of each version's load. A batch rewrites only the weeks
-    that it brings or that hold one of its orders, which is a few recent ones.
+    The stream's state knows the newest version of each order, so a batch reads nothing stored and
+    appends only the orders that it changes. Readers take the newest row of each order, and
+    ``compact_current_orders`` sheds the others.
     """
-    week = F.trunc("load_date", "week").alias("week")
-    versions = staged.where(filled("order_id")).select("order_id", *VERSION_ORDER, week)
-    table = Table(CURRENT_ORDERS, versions.schema, partition_by="week")
+    # Among equal versions the earliest sighting wins, so a repeat is no change.
+    now = F.unix_micros(F.current_timestamp())
+    changed = (
+        staged.where(filled("order_id"))
+        .select("order_id", F.struct(*VERSION_ORDER, (-now).alias("earliness")).alias("version"))
+        .groupBy("order_id")
+        .agg(F.max("version").alias("newest"), F.min("version.earliness").alias("of_this_batch"))
+        .where("newest.earliness = of_this_batch")
+        .select("order_id", *(f"newest.{name}" for name in VERSION_ORDER))
+    )
+    table = Table(CURRENT_ORDERS, _by_week(changed).schema, partition_by="week")
     store = lake.report(CURRENT_ORDERS)
 
     def apply(snapshot: Snapshot, batch: DataFrame) -> list[TableFiles]:
-        stored = snapshot[table]
-        resent = stored.read().join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        weeks = distinct_dates(resent.unionByName(batch), "week")
-        merged = newest_versions(stored.only(weeks).read().unionByName(batch)).select("*", week)
-        return [stored.without(weeks) + store.write(table, merged)]
+        return [snapshot[table] + store.write(table, _by_week(batch))]
 
     store.create(table)
-    return start_stream(CURRENT_ORDERS, versions, store, apply, interval)
+    return start_stream("changed_orders", changed, store, apply, interval, large_state=True)
 
 
 def current_orders(lake: Lake) -> DataFrame:
     """The table that ``stream_latest_orders`` keeps."""
-    return lake.report(CURRENT_ORDERS).read(CURRENT_ORDERS).select(*CURRENT_ORDER_COLUMNS)
+    stored = lake.report(CURRENT_ORDERS).read(CURRENT_ORDERS)
+    return newest_versions(stored).select(*CURRENT_ORDER_COLUMNS)
+
+
+def compact_current_orders(lake: Lake) -> None:
+    """Rewrite that table, if there is one, without the versions that newer ones have replaced."""
+    snapshot = lake.report(CURRENT_ORDERS).snapshot()
+    if stored := snapshot.tables.get(CURRENT_ORDERS):
+        snapshot.publish(stored.store.write(stored.table, _by_week(newest_versions(stored.read()))))
+
+
+def _by_week(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("week", F.trunc("load_date", "week"))
 
 
 def _window_counts(orders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams reach the stated result however rows are batched, and wherever a run is stopped."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -9,11 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderhouse import Lake
+from orderhouse.plans import loading
+from orderhouse.queries import streams
 from orderhouse.schema import STAGING_SCHEMA
-from orderhouse.sources.store import Store
+from orderhouse.sources.store import Store, TableFiles
 from orderhouse.sources.tables import INPUT_SCHEMAS, stream_parquet
 from orderhouse.streaming import alerts, ingest, reports
-from tests.support import assert_matches_sql, rows_of, staged
+from tests.support import (
+    DAY_2,
+    assert_matches_sql,
+    export,
+    records,
+    rows_of,
+    staged,
+    upload,
+    uploads,
+)
 
 STREAMS = [
     (ingest.stream_files_to_staging, "order_files", ingest.staged_files),
@@ -84,3 +96,72 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, lake, empty_di
     source = stream_parquet(spark, f"{empty_dir}/stg_orders.parquet", STAGING_SCHEMA)
     reports.stream_demand_windows(lake, source).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def results_of(spark, names, data_dir):
+    with ThreadPoolExecutor(len(names)) as pool:
+        return list(pool.map(lambda name: getattr(streams, name)(spark.newSession(), data_dir), names))
+
+
+def test_every_stream_reads_a_table_in_date_folders(spark, awkward_dir, tmp_path):
+    for table in {table for _, table, _ in STREAMS}:
+        rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
+        rows.write.partitionBy("load_date").parquet(f"{tmp_path}/{table}.parquet")
+    names = [start.__name__ for start, _, _ in STREAMS]
+    for name, result in zip(names, results_of(spark, names, str(tmp_path))):
+        assert_matches_sql(result, name, awkward_dir)
+
+
+def test_report_streams_count_only_the_published_rows_of_a_lake(spark, lake):
+    slow = {"rider_wait_time_minutes": "11"}
+    loading.load_records(lake, records(spark, slow | {"order_id": "replaced"}))
+    rejected = slow | {"order_id": "rejected", "load_date": DAY_2, "total": "?"}
+    loading.load_records(lake, records(spark, slow, rejected))
+    names = [start.__name__ for start, table, _ in STREAMS if table == "stg_orders"]
+    service, windows, latest, episodes = results_of(spark, names, lake.root)
+    assert rows_of(service, "total_orders") == rows_of(episodes, "slow_orders") == [(1,)]
+    assert rows_of(windows, "total_orders") == [(1,)] * 4
+    assert rows_of(latest, "order_id") == [("O1",)]
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The stored folders that are read while a test runs."""
+    seen, read = set(), TableFiles.read
+    monkeypatch.setattr(TableFiles, "read", lambda f, *a: seen.update(f.folders) or read(f, *a))
+    return seen
+
+
+def test_a_batch_of_versions_writes_only_the_changed_orders(spark, lake, tmp_path, folders_read):
+    def arrive(*versions):
+        staged(spark, *versions).write.mode("append").parquet(str(tmp_path))
+        source = stream_parquet(spark, str(tmp_path), STAGING_SCHEMA)
+        reports.stream_latest_orders(lake, source).awaitTermination()
+        return lake.report(reports.CURRENT_ORDERS).snapshot().tables[reports.CURRENT_ORDERS]
+
+    before = arrive(*({"order_id": name} for name in ("repeated", "older", "newer", "untouched")))
+    totals = {"repeated": 10, "older": 9, "newer": 11}
+    after = arrive(*({"order_id": name, "total": Decimal(total)} for name, total in totals.items()))
+    assert not folders_read and not (before - after).folders
+    assert rows_of((after - before).read(), "order_id") == [("newer",)]
+
+    current = rows_of(reports.current_orders(lake))
+    reports.compact_current_orders(lake)
+    assert rows_of(reports.current_orders(lake)) == current
+    assert lake.report(reports.CURRENT_ORDERS).read(reports.CURRENT_ORDERS).count() == 4
+
+
+def test_a_corrected_file_rewrites_only_the_folder_that_held_it(spark, lake, tmp_path, folders_read):
+    def arrive(*files):
+        uploads(spark, *files).write.mode("append").parquet(str(tmp_path))
+        source = stream_parquet(spark, str(tmp_path), INPUT_SCHEMAS["order_files"])
+        folders_read.clear()
+        ingest.stream_files_to_staging(lake, source).awaitTermination()
+        return set(lake.staging.snapshot().tables["stg_orders"].folders)
+
+    others = arrive(upload(1, export({}), file_name="other.csv"), upload(2, export({}), DAY_2))
+    superseded = arrive(upload(3, export({"order_id": "old"}))) - others
+    current = arrive(upload(4, export({"order_id": "new"})))
+    assert others < current and not superseded & current
+    assert not any(folder.endswith(str(DAY_2)) for folder in folders_read)
+    assert rows_of(lake.staged_orders(), "order_id") == [("O1",), ("O1",), ("new",)]
