@@ -1,7 +1,9 @@
-"""Find the phrases that recur in reviews, and what each does to a restaurant's rating.
+"""Find the remarks that recur in reviews, and what each does to a restaurant's rating.
 
-Reviews are cut into clauses. A theme is a run of up to three content words that many reviews
-use, and each clause belongs to the longest such run in it. No list of topics is given beforehand.
+Reviews are cut into clauses, and a clause is reduced to its content words and whether it denies
+them. Such a gist is a theme if many clauses say just that, in whatever order and with whatever
+filler words. Any other clause joins the fullest theme that it contains and that denies as it does.
+A theme is labelled with its most frequent whole clause. No list of topics is given beforehand.
 """
 
 from __future__ import annotations
@@ -14,20 +16,26 @@ from orderhouse.functions.measures import valid_rating
 from orderhouse.functions.text import filled
 from orderhouse.operators.keys import assign_row_keys
 from orderhouse.operators.skew import attach
-from orderhouse.session import materialize
+from orderhouse.session import Scratch, materialize
 
-_CLAUSE = r"[\p{L}\p{N}][^.,;:!?\r\n]*+"
-_WORD = r"\p{L}[\p{L}\p{M}']*+"
-_LONGEST_THEME = 3
-# Common words that turn the meaning of a phrase, and so stay.
-_MEANINGFUL = {"no", "not", "too", "again", "out"}
+_CLAUSE_BREAK = r"[.,;:!?\r\n]|\s[-–—]\s|\b(?:but|though|although|however)\b"
+_NEGATION = (
+    r"\b(?:no|not|never|nor|hardly|barely|cannot|cant|wont|nt|"
+    r"(?:is|are|was|were|do|does|did|has|have|had|could|would|should)nt)\b"
+)
+# Words that stress, hedge or frame a remark without changing what it says.
+_FILLERS = """absolutely actually also bit clearly completely found frankly honestly must pretty
+    quite rather really say seemed seems simply tbh today tonight totally usual yesterday""".split()
+# Stop words that do change it.
+_MEANINGFUL = {"too", "again", "out", "off", "well", "ill"}
 
 
-def review_themes(facts: DataFrame, one_in: int = 200, min_mentions: int = 3) -> DataFrame:
-    """One row per restaurant and theme, for the themes used once in ``one_in`` reviews or more.
+def review_themes(facts: DataFrame, one_in: int = 1000, min_mentions: int = 3) -> DataFrame:
+    """One row per restaurant and theme, for the themes stated once in ``one_in`` reviews or more.
 
-    ``rating_impact`` is the restaurant's mean rating minus what it would be without the orders
-    that mention the theme. ``impact_rank`` is 1 for the theme that costs it most.
+    ``facts`` has ``restaurant_id``, ``review`` and ``rating``. ``rating_impact`` is the
+    restaurant's mean rating minus what it would be without the rows that mention the theme.
+    ``impact_rank`` is 1 for the theme that costs it most.
     """
     reviews = facts.groupBy("restaurant_id", "review").agg(
         F.count("*").alias("orders"),
@@ -38,8 +46,9 @@ def review_themes(facts: DataFrame, one_in: int = 200, min_mentions: int = 3) ->
     written = reviews.where(filled("review"))
     review_count = written.agg(F.sum("orders")).first()[0] or 0
 
-    each_clause = F.array_distinct(F.regexp_extract_all(F.lower("review"), F.lit(_CLAUSE), 0))
-    clauses = written.withColumn("clause", F.explode(each_clause)).drop("review")
+    parts = F.split(F.translate(F.lower("review"), "’", "'"), _CLAUSE_BREAK)
+    tidied = F.transform(parts, lambda part: F.trim(F.regexp_replace(part, r"(?U)[^\w']+", " ")))
+    clauses = written.withColumn("clause", F.explode(F.array_distinct(tidied))).drop("review")
     themes = _clause_themes(clauses, max(min_mentions, review_count / one_in))
     mentions = (
         attach(clauses, themes, ["clause"])
@@ -70,21 +79,36 @@ def review_themes(facts: DataFrame, one_in: int = 200, min_mentions: int = 3) ->
 
 def _clause_themes(clauses: DataFrame, min_uses: float) -> DataFrame:
     """The ``theme`` of each distinct ``clause`` that has one."""
-    fillers = sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - _MEANINGFUL)
-    counted = clauses.groupBy("clause").agg(F.sum("orders").alias("uses"))
-    counted = counted.withColumn("tokens", F.regexp_extract_all("clause", F.lit(_WORD), 0))
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=fillers)
-    phrases = materialize(
-        remover.setCaseSensitive(True)
-        .transform(counted)
-        .selectExpr("clause", "uses", "words", "posexplode(words) AS (start, word)")
-        .selectExpr("*", f"explode(sequence(1, least({_LONGEST_THEME}, size(words) - start))) AS n")
-        .selectExpr("clause", "uses", "n", "array_join(slice(words, start + 1, n), ' ') AS theme")
-        .distinct()
-    )
-    recurring = phrases.groupBy("theme").agg(F.sum("uses").alias("support"))
-    return (
-        attach(phrases, recurring.where(F.col("support") >= min_uses), ["theme"])
-        .groupBy("clause")
-        .agg(F.expr("max(struct(n, support, theme)).theme AS theme"))
-    )
+    with Scratch(clauses.sparkSession) as scratch:
+        gists = scratch.keep(_gists(clauses.groupBy("clause").agg(F.sum("orders").alias("uses"))))
+        label = F.expr("min(struct(-uses, length(clause), clause)).clause AS theme")
+        themes = (
+            gists.groupBy("denies", F.col("words").alias("core"))
+            .agg(F.sum("uses").alias("support"), label)
+            .where(F.col("support") >= min_uses)
+            .withColumn("word", F.col("core")[0])
+        )
+        # A clause meets only the themes whose first word it has.
+        return materialize(
+            gists.withColumn("word", F.explode("words"))
+            .join(themes, ["denies", "word"])
+            .where("size(array_except(core, words)) = 0")
+            .groupBy("clause")
+            .agg(F.expr("max(struct(size(core), support, theme)).theme AS theme"))
+        )
+
+
+def _gists(clauses: DataFrame) -> DataFrame:
+    """Add whether a clause ``denies``, and its sorted content ``words`` in the singular."""
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = {word.replace("'", "") for word in english}
+    fillers = F.split(F.lit(" ".join(sorted(stop_words.union(_FILLERS) - _MEANINGFUL))), " ")
+    plain = F.replace("clause", F.lit("'"))
+    tokens = F.regexp_extract_all(F.regexp_replace(plain, _NEGATION, ""), F.lit(r"\S+"), 0)
+    words = F.array_except(tokens, fillers)
+    singular = F.transform(words, lambda word: F.regexp_replace(word, r"(?<=\w\w[^sui])s$", ""))
+    return clauses.select(
+        "*",
+        plain.rlike(_NEGATION).alias("denies"),
+        F.sort_array(F.array_distinct(singular)).alias("words"),
+    ).where("size(words) > 0")

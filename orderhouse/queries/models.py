@@ -53,3 +53,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the recurring themes of reviews, and what each does to a restaurant's rating."""
     return themes.review_themes(order_facts(read_table(spark, data_dir, "stg_orders")))
+
+
+def app_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the themes of the freely worded reviews left in the ordering app, and their impact."""
+    return themes.review_themes(read_table(spark, data_dir, "order_reviews"))

@@ -184,3 +184,10 @@ FACT_SCHEMA = struct_of(
     load_date=DateType(),
     loaded_at=TimestampType(),
 )
+REVIEW_SCHEMA = struct_of(
+    review_id=LongType(),
+    **{
+        name: COLUMNS_BY_NAME[name].data_type
+        for name in ("restaurant_id", "rating", "review", "customer_complaint_tag")
+    },
+)

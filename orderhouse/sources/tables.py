@@ -22,6 +22,7 @@ INPUT_SCHEMAS = {
     "wh_restaurants": schema.RESTAURANT_SCHEMA,
     "wh_customers": schema.CUSTOMER_SCHEMA,
     "wh_orders": schema.FACT_SCHEMA,
+    "order_reviews": schema.REVIEW_SCHEMA,
 }
 _BATCH_BYTES = 256 * 1024**3
 _IN_A_LAKE = {

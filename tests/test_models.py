@@ -178,9 +178,30 @@ def test_themes_and_their_impact_on_made_up_reviews(spark):
     ]
     rows = ({"review": review, "rating": Decimal(rating)} for review, rating in reviews)
     found = themes.review_themes(order_facts(staged(spark, *rows)), min_mentions=2)
-    assert rows_of(found.where("theme <> 'soup'").drop("restaurant_id")) == [
-        ("friendly rider", 3, 4, 3.6, pytest.approx(3.6 - 10 / 3), 3),
-        ("soup cold", 2, 2, 3.6, pytest.approx(3.6 - 14 / 3), 1),
+    assert rows_of(found.drop("restaurant_id")) == [
+        ("friendly rider", 3, 4, 3.6, pytest.approx(3.6 - 10 / 3), 2),
+        ("soup is cold", 2, 2, 3.6, pytest.approx(3.6 - 14 / 3), 1),
+    ]
+
+
+def test_planted_themes_come_back_whole_from_varied_wording(spark):
+    planted = {
+        ("The food was fresh", 5): ["Really fresh food!", "food is FRESH 😋", "Fresh food for two"],
+        ("The food wasn't fresh", 1): ["food wasn’t fresh", "Tbh food wasnt fresh", "Not fresh food"],
+        ("Waited far too long at the door", 2): ["We waited at our door far too long"],
+        ("Small portions", 3): ["I found the portion small but never mind", "Hm - portions so small"],
+    }
+    rows = (
+        {"review": review, "rating": Decimal(rating)}
+        for (usual, rating), variants in planted.items()
+        for review in [usual, usual, *variants]
+    )
+    found = themes.review_themes(order_facts(staged(spark, *rows)))
+    assert rows_of(found.selectExpr("theme", "mentions", "rating_impact > 0")) == [
+        ("small portions", 4, True),
+        ("the food was fresh", 5, True),
+        ("the food wasn't fresh", 5, False),
+        ("waited far too long at the door", 3, False),
     ]
 
 
@@ -194,6 +215,7 @@ def test_themes_and_their_impact_on_made_up_reviews(spark):
         queries.recommend_restaurants,
         queries.customer_segments,
         queries.review_themes,
+        queries.app_review_themes,
     ],
 )
 def test_no_orders_give_no_rows(spark, empty_dir, query):
