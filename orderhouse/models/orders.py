@@ -19,7 +19,7 @@ from orderhouse.functions.measures import HIGH_WAIT_MINUTES
 from orderhouse.functions.text import item_quantities
 from orderhouse.models.evaluation import probability_quality, report_quality
 from orderhouse.models.linear import LinearModel
-from orderhouse.operators.skew import lookup
+from orderhouse.operators.skew import HotKeys, lookup
 from orderhouse.session import materialize, run_together
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.store import TableFiles
@@ -149,5 +149,5 @@ def _with_inputs(staged: DataFrame) -> DataFrame:
 def _with_effects(orders: DataFrame, effects: list[TableFiles]) -> DataFrame:
     featured = orders
     for category, table in zip(_CATEGORIES, effects):
-        featured = lookup(featured, table.read(), category, "left", like=orders)
+        featured = lookup(featured, table.read(), category, "left", HotKeys(orders, category))
     return featured.fillna(0.0, [f"{category}_effect" for category in _CATEGORIES])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,25 +20,38 @@ _TIE_SHARDS = 1024
 _FILES_PER_TASK = 2
 
 
+class HotKeys:
+    """The values that would overfill a task, for several columns of a table.
+
+    They are found in one narrow pass, and only if a join asks for them.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, list(keys)
+
+    @cached_property
+    def by_key(self) -> dict[str, list]:
+        hot_share = max(1 / (4 * _shards(self._rows)), 1 / _MAX_HOT_KEYS)
+        return dict(zip(self._keys, self._rows.freqItems(self._keys, hot_share).first()))
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "inner",
-    like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join orders to a stored dimension with one row per ``key``, whatever its size.
 
     A dimension under the session's broadcast threshold is left for Spark to broadcast. Otherwise
-    one pass over the key column finds the keys that would overfill a task. Their rows are salted
-    and their dimension rows repeated. ``like`` is a cheaper table to find those keys in.
+    the rows of the ``hot`` keys, by default those of ``rows``, are salted and their dimension rows
+    repeated.
     """
     if _fits_broadcast(dimension):
         return rows.join(dimension, key, how)
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(1 / (4 * shards), 1 / _MAX_HOT_KEYS)
-    hot_keys = (rows if like is None else like).freqItems([key], hot_share).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    shards = _shards(rows)
+    is_hot = F.col(key).isNull() | F.col(key).isin((hot or HotKeys(rows, key)).by_key[key])
     # Unlike a random number, a row's partition is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % shards).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
@@ -143,6 +157,10 @@ def with_previous(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
     )
 
 
+def _shards(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

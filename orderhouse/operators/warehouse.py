@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.operators.keys import assign_row_keys, assign_surrogate_keys
-from orderhouse.operators.skew import lookup, unknown_keys
+from orderhouse.operators.skew import HotKeys, lookup, unknown_keys
 from orderhouse.schema import FACT_NAMES, FACT_SCHEMA, RESTAURANT_LABELS
 
 _DETAIL_COLUMNS = (
@@ -54,8 +54,13 @@ def order_facts(staging: DataFrame) -> DataFrame:
 
 
 def restaurant_labels(staging: DataFrame, *also_per: str) -> DataFrame:
-    """Each restaurant's greatest name, subzone and city. They may come from different rows."""
-    restaurants = rows_with_key(staging, "restaurant_id").groupBy("restaurant_id", *also_per)
+    """Each restaurant's greatest name, subzone and city. They may come from different rows.
+
+    Spark sorts its input for a maximum of texts, so a hash aggregate first removes the repeats.
+    """
+    keys = ("restaurant_id", *also_per)
+    listings = rows_with_key(staging, "restaurant_id").select(*keys, *RESTAURANT_LABELS).distinct()
+    restaurants = listings.repartition(*keys).groupBy(*keys)
     return restaurants.agg(*(F.max(label).alias(label) for label in RESTAURANT_LABELS))
 
 
@@ -109,16 +114,19 @@ def restaurant_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def lookup_restaurant_key(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
+def lookup_restaurant_key(
+    rows: DataFrame, restaurants: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``restaurant_key``. Rows whose id is null or unknown are left out."""
-    return lookup(rows, restaurants.select("restaurant_id", "restaurant_key"), "restaurant_id")
+    keys = restaurants.select("restaurant_id", "restaurant_key")
+    return lookup(rows, keys, "restaurant_id", hot=hot)
 
 
 def lookup_customer_key(
-    rows: DataFrame, customers: DataFrame, like: DataFrame | None = None
+    rows: DataFrame, customers: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add ``customer_key``. Rows whose id is null or unknown are left out."""
-    return lookup(rows, customers.select("customer_id", "customer_key"), "customer_id", like=like)
+    return lookup(rows, customers.select("customer_id", "customer_key"), "customer_id", hot=hot)
 
 
 def project_fact(rows: DataFrame) -> DataFrame:
@@ -130,8 +138,9 @@ def project_fact(rows: DataFrame) -> DataFrame:
 
 def keyed_facts(staging: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """The facts of staging with both dimension keys, but no key of their own yet."""
-    with_restaurant = lookup_restaurant_key(order_facts(staging), restaurants)
-    return project_fact(lookup_customer_key(with_restaurant, customers, like=staging))
+    hot = HotKeys(staging, *_NATURAL_KEYS.values())
+    with_restaurant = lookup_restaurant_key(order_facts(staging), restaurants, hot)
+    return project_fact(lookup_customer_key(with_restaurant, customers, hot))
 
 
 def fact_orders(staging: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
@@ -139,24 +148,27 @@ def fact_orders(staging: DataFrame, restaurants: DataFrame, customers: DataFrame
     return assign_row_keys(keyed_facts(staging, restaurants, customers), "order_key")
 
 
-def attach_restaurant(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
+def attach_restaurant(
+    facts: DataFrame, restaurants: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the id and labels of each fact's restaurant. Facts without one are left out."""
     attributes = restaurants.select("restaurant_key", "restaurant_id", *RESTAURANT_LABELS)
-    return lookup(facts, attributes, "restaurant_key")
+    return lookup(facts, attributes, "restaurant_key", hot=hot)
 
 
 def attach_ids(facts: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ids that a fact's keys stand for, null where a key is unknown."""
-    named = facts
+    named, hot = facts, HotKeys(facts, *_NATURAL_KEYS)
     for key, dimension in (("restaurant_key", restaurants), ("customer_key", customers)):
-        named = lookup(named, dimension.select(key, _NATURAL_KEYS[key]), key, "left", like=facts)
+        named = lookup(named, dimension.select(key, _NATURAL_KEYS[key]), key, "left", hot)
     return named
 
 
 def order_details(facts: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """Facts with their restaurant and customer attributes, for drill-down."""
     ids = customers.select("customer_key", "customer_id")
-    details = lookup(attach_restaurant(facts, restaurants), ids, "customer_key", like=facts)
+    hot = HotKeys(facts, *_NATURAL_KEYS)
+    details = lookup(attach_restaurant(facts, restaurants, hot), ids, "customer_key", hot=hot)
     return details.select(*_DETAIL_COLUMNS)
 
 

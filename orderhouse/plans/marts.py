@@ -37,7 +37,7 @@ def read_mart(lake: Lake, name: str) -> DataFrame:
 
 
 def mart_totals(lake: Lake) -> DataFrame:
-    """Rows, orders and revenue of each published view. All four must agree on the orders."""
+    """Rows, orders and revenue of each view. They agree unless facts lack their restaurant."""
     totals = []
     for name in MART_SQL:
         view = read_mart(lake, name)

@@ -23,24 +23,24 @@ log = logging.getLogger(__name__)
 _KEYS = ("restaurant_key", "customer_key", "order_key")
 
 
-def rebuild_warehouse(lake: Lake, staging: DataFrame, require_order_id: bool = True) -> list[Row]:
+def rebuild_warehouse(lake: Lake, staging: DataFrame) -> list[Row]:
     """Replace both dimensions and the facts together, unless the new ones break a constraint.
 
-    Returns the broken constraints. If there are any, the old warehouse stays current.
+    Returns the broken constraints. If there are any, the old warehouse stays current. A missing
+    order id, the one fault that staging can bring, is found before anything is joined or written.
     """
     lake.warehouse.create(RESTAURANTS, CUSTOMERS, FACTS)
     snapshot = lake.warehouse.snapshot()
+    needs_id = {FACTS.name: (warehouse.order_facts(staging), constraints.Rules(["order_id"], []))}
+    if broken := _refusals("rebuild", constraints.key_violations(needs_id)):
+        return broken
     restaurants, customers = run_together(
         lake.spark,
         lambda: _write_members(lake, RESTAURANTS, warehouse.dim_restaurant(staging)),
         lambda: _write_members(lake, CUSTOMERS, warehouse.dim_customer(staging)),
     )
     facts = _write_facts(lake, warehouse.keyed_facts(staging, restaurants.read(), customers.read()))
-    broken = audit(restaurants.read(), customers.read(), facts.read()).collect()
-    if not require_order_id:
-        broken = [violation for violation in broken if violation.column_name != "order_id"]
-    for violation in broken:
-        log.error("The rebuild was refused: %s.%s breaks %s on %d rows", *violation)
+    broken = _refusals("rebuild", audit(restaurants.read(), customers.read(), facts.read()))
     if not broken:
         snapshot.publish(restaurants, customers, facts)
     return broken
@@ -124,6 +124,13 @@ def merge_fact_orders(lake: Lake, staging: DataFrame, cleared: Iterable[date] =
     return facts.read().withColumn("old_key", old_key)
 
 
+def _refusals(job: str, violations: DataFrame) -> list[Row]:
+    broken = violations.where("row_count > 0").collect()
+    for violation in broken:
+        log.error("The %s was refused: %s.%s breaks %s on %d rows", job, *violation)
+    return broken
+
+
 def _highest_keys(snapshot: Snapshot) -> dict[str, int]:
     """The highest key of each kind so far, to be published as the job's progress.
 

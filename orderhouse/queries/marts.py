@@ -62,12 +62,11 @@ def kpi_branch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse, publish the four views over it, and reconcile their totals.
-
-    No mart uses the order id, so facts without one do not hold this build up.
-    """
+    """Publish the four views over a rebuilt warehouse, or the old one, and reconcile them."""
     lake = Lake.scratch(spark, in_catalog=True)
-    rebuild_warehouse(lake, read_table(spark, data_dir, "stg_orders"), require_order_id=False)
+    old_tables = ("wh_restaurants", "wh_customers", "wh_orders")
+    layers.import_warehouse(lake, *(read_table(spark, data_dir, name) for name in old_tables))
+    rebuild_warehouse(lake, read_table(spark, data_dir, "stg_orders"))
     jobs.publish_marts(lake)
     return jobs.mart_totals(lake)
 

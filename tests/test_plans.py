@@ -1,11 +1,16 @@
 """The physical plans of the core reports stay the ones that scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from orderhouse.operators import exports, warehouse
+from orderhouse.plans.warehouse import rebuild_warehouse
 from orderhouse.queries import all_queries
-from tests.support import plan_of
+from orderhouse.sources.store import Store
+from orderhouse.sources.tables import read_table
+from tests.support import plan_of, staged
 
 # The shuffles that each query needs.
 SHUFFLES = {
@@ -20,12 +25,12 @@ SHUFFLES = {
     "mart_daily_orders": 1,
     "mart_hourly_demand": 1,
     "mart_delivery_sla": 1,
-    "mart_restaurant_performance": 2,
-    "dim_restaurant": 2,
+    "mart_restaurant_performance": 3,
+    "dim_restaurant": 3,
     "dim_customer": 2,
     "dq_column_profile": 2,
     "order_corrections": 2,
-    "restaurant_history": 2,
+    "restaurant_history": 3,
     "demand_rolling_trend": 2,
     "sla_breach_streaks": 2,
     "menu_item_demand": 2,
@@ -52,3 +57,35 @@ def test_filtering_bad_records_does_not_parse_them_again(spark, settings, awkwar
     settings({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(all_queries()["schema_violations"](spark, awkward_dir))
     assert plan.count("make_timestamp") == 1
+
+
+def test_labels_are_thinned_by_a_hash_aggregate_before_anything_is_sorted(spark, awkward_dir):
+    plan = plan_of(warehouse.restaurant_labels(read_table(spark, awkward_dir, "stg_orders")))
+    at_the_scan = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in at_the_scan and "Sort" not in at_the_scan
+
+
+def test_reading_files_derives_a_header_once_and_previews_split_no_record(
+    spark, settings, awkward_dir
+):
+    settings({"spark.sql.debug.maxToStringFields": "1000"})
+    files = read_table(spark, awkward_dir, "order_files")
+    assert plan_of(exports.read_order_files(files)).count("regexp_extract(") == 1
+    assert plan_of(exports.file_previews(files, "upload_id")).rpartition("Exchange")[2].count(
+        "regexp_extract_all(concat"
+    ) == 1
+
+
+def test_a_refused_rebuild_writes_nothing(spark, lake):
+    with mock.patch.object(Store, "write", side_effect=AssertionError):
+        broken = rebuild_warehouse(lake, staged(spark, {}, {"order_id": None}))
+    assert [tuple(violation) for violation in broken] == [("fact_orders", "order_id", "not_null", 1)]
+
+
+def test_one_pass_finds_the_hot_keys_of_both_dimensions(spark, settings, awkward_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    staging = read_table(spark, awkward_dir, "stg_orders")
+    with mock.patch.object(staging, "freqItems", wraps=staging.freqItems) as counted:
+        dimensions = (warehouse.dim_restaurant(staging), warehouse.dim_customer(staging))
+        assert plan_of(warehouse.keyed_facts(staging, *dimensions)).count("Generate explode") == 2
+    assert counted.call_count == 1
