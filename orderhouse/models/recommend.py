@@ -26,6 +26,7 @@ SUGGESTIONS = "restaurant_suggestions"
 _PAIR = ["customer_id", "restaurant_id"]
 # An audience is a subzone, a city or everyone. The first two go by a hash of their names.
 _EVERYONE = "0L"
+_POSITIONS_PER_BLOCK = 256
 
 
 def recommend_restaurants(
@@ -96,13 +97,29 @@ def _needed_audiences(customers: DataFrame, rankings: DataFrame, count: int) ->
     return customers.selectExpr("customer_id", "tried", audiences).where("audience IS NOT NULL")
 
 
+def _leading_restaurants(audiences: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """For each customer and audience, the first ``tried + count`` restaurants of its ranking.
+
+    A long history is expanded in blocks, by several tasks. Everyone asks for the first few
+    positions of the widest audiences, so the join is salted.
+    """
+    step, last = _POSITIONS_PER_BLOCK, f"tried + {count}"
+    slot = "concat_ws(':', audience, position) AS slot"
+    wanted = (
+        audiences.selectExpr("*", f"explode(sequence(1L, {last}, {step})) AS first")
+        .repartition("customer_id", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS position")
+        .selectExpr("customer_id", "reach", "position", slot)
+    )
+    return lookup(wanted, rankings.selectExpr(slot, "restaurant_id"), "slot")
+
+
 def _first_untried(
     audiences: DataFrame, rankings: DataFrame, tried: DataFrame, count: int
 ) -> DataFrame:
     best_first = Window.partitionBy("customer_id").orderBy("place")
     return (
-        audiences.selectExpr("*", f"explode(sequence(1L, tried + {count})) AS position")
-        .join(rankings, ["audience", "position"])
+        _leading_restaurants(audiences, rankings, count)
         .join(tried, _PAIR, "left_anti")
         .groupBy(*_PAIR)
         .agg(F.expr("min(struct(reach, position)) AS place"))

@@ -9,7 +9,7 @@ from orderhouse.functions.text import filled, fold_ascii
 from orderhouse.operators.customers import customer_orders
 from orderhouse.operators.skew import attach, with_previous
 from orderhouse.schema import RESTAURANT_LABELS
-from orderhouse.session import materialize
+from orderhouse.session import Scratch, materialize
 
 
 def restaurant_identity_groups(staging: DataFrame) -> DataFrame:
@@ -110,21 +110,22 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     1. So each iteration is one join and one sum, and its total is observed as it is written.
     """
     node_count = max(nodes.count(), 1)
-    links = materialize(links)
     floor = 1 / node_count
-    received = links.selectExpr("node", "share AS received").limit(0)
     over_links = F.coalesce("received", F.lit(0.0))
-    for _ in range(0 if links.isEmpty() else iterations):
-        handed_on = Observation()
-        received = materialize(
-            links.join(received, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("share") * (floor + over_links))).alias("received"))
-            .observe(handed_on, F.sum("received").alias("total"))
-        )
-        floor = (1 - handed_on.get["total"]) / node_count
-    scored = nodes.join(received, "node", "left")
-    return scored.select(*nodes.columns, (floor + over_links).alias("score"))
+    with Scratch(nodes.sparkSession) as scratch:
+        links = scratch.keep(links)
+        received = links.selectExpr("node", "share AS received").limit(0)
+        for _ in range(0 if links.isEmpty() else iterations):
+            handed_on = Observation()
+            received = scratch.keep(
+                links.join(received, "node", "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg((damping * F.sum(F.col("share") * (floor + over_links))).alias("received"))
+                .observe(handed_on, F.sum("received").alias("total"))
+            )
+            floor = (1 - handed_on.get["total"]) / node_count
+        scored = nodes.join(received, "node", "left")
+        return materialize(scored.select(*nodes.columns, (floor + over_links).alias("score")))
 
 
 def _simple_links(links: DataFrame) -> DataFrame:

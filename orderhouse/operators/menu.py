@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.measures import mean, money_sum, total_discount
 from orderhouse.functions.text import filled, item_names, item_quantities
 from orderhouse.operators.skew import lookup
-from orderhouse.session import materialize, run_together
+from orderhouse.session import Scratch, materialize, run_together
 
 
 def discount_performance(facts: DataFrame) -> DataFrame:
@@ -54,40 +55,64 @@ def menu_item_demand(facts: DataFrame) -> DataFrame:
 def frequent_item_sets(staging: DataFrame, one_in: int = 500, min_baskets: int = 5) -> DataFrame:
     """The sets of dishes found in at least one in ``one_in`` baskets, with their lift.
 
-    FP-growth finds sets of any size without listing the subsets of a basket, so a catering order
-    of a hundred dishes is cheap. Rare dishes are left out before baskets are gathered, which
-    bounds a basket even if one order id is on a large part of all rows.
+    Sets grow by one dish per level for as long as any stays frequent, so they can be of any size.
+    Rare dishes are left out before baskets are gathered, which bounds a basket even if one order id
+    is on a large part of all rows. Equal baskets are counted once, with their number as a weight.
     """
     dishes = F.explode(F.array_distinct(item_names("items_in_order"))).alias("dish")
-    listed = materialize(staging.where(filled("order_id")).select("order_id", dishes))
-    all_baskets, mentions = run_together(
-        staging.sparkSession,
-        listed.select("order_id").distinct().count,
-        lambda: materialize(listed.groupBy("dish").count()),
-    )
-    needed = max(min_baskets, math.ceil(all_baskets / one_in))
-    baskets = materialize(
-        lookup(listed, mentions.where(F.col("count") >= needed), "dish", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_set("dish").alias("items"))
-        .select("items")
-    )
-    # FP-growth wants a share and takes the ceiling; half a basket less keeps that step exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    found = materialize(found.where(F.col("freq") >= needed))
+    with Scratch(staging.sparkSession) as scratch:
+        listed = scratch.keep(staging.where(filled("order_id")).select("order_id", dishes))
+        all_baskets, mentions = run_together(
+            staging.sparkSession,
+            listed.select("order_id").distinct().count,
+            lambda: scratch.keep(listed.groupBy("dish").count()),
+        )
+        needed = max(min_baskets, math.ceil(all_baskets / one_in))
+        baskets = (
+            lookup(listed, mentions.where(F.col("count") >= needed), "dish", "left_semi")
+            .groupBy("order_id")
+            .agg(F.sort_array(F.collect_set("dish")).alias("rest"))
+            .selectExpr("'' AS prefix", "rest", "1L AS baskets")
+        )
+        found = reduce(DataFrame.union, _frequent_levels(baskets, needed, scratch))
 
-    shares = found.where("size(items) = 1").select(
-        F.col("items")[0].alias("dish"), (F.col("freq") / all_baskets).alias("share")
-    )
-    members = found.where("size(items) > 1").select(
-        F.array_join(F.sort_array("items"), ", ").alias("item_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.explode("items").alias("dish"),
-    )
-    return (
-        members.join(shares, "dish")
-        .groupBy("item_set", "set_size", "baskets")
-        .agg((F.col("baskets") / all_baskets / F.product("share")).alias("lift"))
-    )
+        shares = found.where("prefix = ''").selectExpr("dish", f"baskets / {all_baskets} AS share")
+        members = found.where("prefix <> ''").selectExpr(
+            "prefix || dish AS item_set",
+            "baskets",
+            "explode(split(prefix || dish, ', ')) AS member",
+        )
+        return materialize(
+            members.join(shares, F.expr("member = dish"))
+            .groupBy("item_set", "baskets")
+            .agg(F.count("*").cast("int").alias("set_size"), F.product("share").alias("by_chance"))
+            .withColumn("lift", F.col("baskets") / all_baskets / F.col("by_chance"))
+            .select("item_set", "set_size", "baskets", "lift")
+        )
+
+
+def _frequent_levels(baskets: DataFrame, needed: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """For each size in turn, the frequent sets as a ``prefix`` and a last ``dish``.
+
+    A row stands for the ``baskets`` that hold a frequent prefix and the same ``rest`` of later
+    dishes. Only dishes that extend the prefix frequently go on, so a catering order of a hundred
+    dishes never lists its subsets. Rows are spread by their whole content, and not by dish.
+    """
+    total = F.sum("baskets").alias("baskets")
+    while True:
+        baskets = scratch.keep(baskets.groupBy("prefix", "rest").agg(total))
+        counted = baskets.withColumn("dish", F.explode("rest")).groupBy("prefix", "dish").agg(total)
+        yield (frequent := scratch.keep(counted.where(F.col("baskets") >= needed)))
+
+        extensions = frequent.groupBy("prefix").agg(F.collect_list("dish").alias("dishes"))
+        extensions = scratch.keep(extensions.where("size(dishes) > 1"))
+        if extensions.isEmpty():
+            return
+        baskets = (
+            lookup(baskets, extensions, "prefix")
+            .selectExpr("prefix", "baskets", "array_intersect(rest, dishes) AS rest")
+            .selectExpr("*", "posexplode_outer(rest)")
+            .where("pos + 1 < size(rest)")
+            .withColumn("prefix", F.expr("prefix || col || ', '"))
+            .withColumn("rest", F.expr("slice(rest, pos + 2, size(rest))"))
+        )

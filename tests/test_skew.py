@@ -10,7 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderhouse.operators import graphs, skew
+from orderhouse.models import recommend
+from orderhouse.operators import graphs, menu, skew
+from orderhouse.session import Scratch
 from tests.support import NOON, frame, plan_of, rows_of, values_of
 
 
@@ -72,7 +74,7 @@ def orders(spark, settings):
     return spark.range(0, 30_000, numPartitions=20).selectExpr(f"{key} AS k", "xxhash64(id) AS o")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
 def test_a_lookup_spreads_hot_keys_without_adaptive_execution(spark, settings, orders, how):
     settings({"spark.sql.adaptive.enabled": "false"})
     dimension = spark.range(20_000).selectExpr("id AS k", "-id AS member")
@@ -107,3 +109,36 @@ def test_components_span_long_chains_and_large_stars(spark):
     ring = spark.range(3).selectExpr("'r' || id AS node", "'r' || (id + 1) % 3 AS other")
     found = graphs.connected_components(chain.union(star).union(ring))
     assert values_of(found.groupBy("component").count(), "count") == [3, 301, 2000]
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_one_audience_and_one_long_history_fill_no_task(spark, settings, orders):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    audiences = spark.range(10_000).selectExpr(
+        "id AS customer_id", "if(id = 0, 19995, 1) AS tried", "0 AS reach", "0L AS audience"
+    )
+    rankings = spark.range(1, 20_001).selectExpr("0L audience", "id position", "id restaurant_id")
+    leading = recommend._leading_restaurants(audiences, rankings, 5)
+    assert leading.count() == 79_994
+    assert largest_task(leading) < 79_994 / 15
+
+
+def test_a_dish_in_every_basket_fills_no_task(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"})
+    sides = ", ".join(f"'1 x Side ' || pmod(hash(id, {seed}), 30)" for seed in range(3))
+    staging = spark.range(6000).selectExpr(
+        "string(id) AS order_id", f"concat_ws(', ', '1 x Bread', {sides}) AS items_in_order"
+    )
+    largest, keep = [], Scratch.keep
+
+    def measuring_keep(scratch, rows):
+        if "rest" in rows.columns:
+            largest.append(largest_task(rows) / rows.count())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", measuring_keep)
+    assert values_of(menu.frequent_item_sets(staging, one_in=20), "set_size") == [2] * 30
+    assert max(largest) < 1 / 8
