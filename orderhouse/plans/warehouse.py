@@ -9,8 +9,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderhouse.operators import constraints, warehouse
+from orderhouse.operators import constraints, repair, warehouse
 from orderhouse.operators.keys import assign_row_keys
 from orderhouse.operators.loads import distinct_dates
 from orderhouse.operators.staging import add_audit_time
@@ -20,6 +21,9 @@ from orderhouse.sources.store import Snapshot, Table, TableFiles
 
 log = logging.getLogger(__name__)
 
+QUARANTINED_FACTS = Table(
+    "quarantined_facts", StructType([*FACTS.schema, StructField("reasons", StringType())])
+)
 _KEYS = ("restaurant_key", "customer_key", "order_key")
 
 
@@ -46,6 +50,42 @@ def rebuild_warehouse(lake: Lake, staging: DataFrame) -> list[Row]:
     return broken
 
 
+def repair_warehouse(lake: Lake) -> DataFrame:
+    """Merge members that share an id, drop copies of facts, and quarantine those beyond repair.
+
+    Quarantined facts keep their old keys. All tables are published together, and only if the audit
+    passes; otherwise this raises. Returns every fact with its ``copies``, ``status``, ``reasons``.
+    """
+    snapshot, store = lake.warehouse.snapshot(), lake.warehouse
+
+    def merged(table: Table, member: str) -> tuple[DataFrame, TableFiles]:
+        members = materialize(repair.surviving_keys(snapshot[table].read(), member))
+        survivors = members.where(f"{member}_key = new_{member}_key").select(table.schema.names)
+        return members, store.write(table, survivors)
+
+    (restaurant_keys, restaurants), (customer_keys, customers), highest = run_together(
+        lake.spark,
+        lambda: merged(RESTAURANTS, "restaurant"),
+        lambda: merged(CUSTOMERS, "customer"),
+        lambda: _highest_keys(snapshot),
+    )
+    judged = repair.judge_facts(snapshot[FACTS].read(), restaurant_keys, customer_keys)
+    judged = materialize(judged.hint("rebalance", FACTS.partition_by))
+    renewed = repair.with_surviving_keys(judged)
+    kept = renewed.where("reasons IS NULL").select(FACTS.schema.names)
+    set_aside = judged.where("reasons IS NOT NULL").select(QUARANTINED_FACTS.schema.names)
+    facts, quarantined = run_together(
+        lake.spark,
+        lambda: store.write(FACTS, kept, clustered=True),
+        lambda: store.write(QUARANTINED_FACTS, set_aside),
+    )
+    if broken := _refusals("repair", audit(restaurants.read(), customers.read(), facts.read())):
+        raise ValueError(f"The warehouse cannot be repaired: {broken}")
+    quarantined += snapshot[QUARANTINED_FACTS]
+    snapshot.publish(restaurants, customers, facts, quarantined, progress=highest)
+    return renewed.withColumn("status", F.expr("if(reasons IS NULL, 'kept', 'quarantined')"))
+
+
 def audit(restaurants: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame:
     """The primary keys, required columns and foreign keys that do not hold; one row for each."""
     tables = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.operators import exports, keys, loads, marts, quality, staging, warehouse
@@ -9,6 +11,8 @@ from orderhouse.plans import landing, layers, loading
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
+PINNED_INSERT_TIME = datetime(2026, 5, 1, 6, tzinfo=UTC)
+
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the untyped records as CSV, and count what the folder of each load date then holds."""
@@ -29,6 +33,17 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def add_audit_time(
+    spark: SparkSession, data_dir: str, at: datetime | None = PINNED_INSERT_TIME
+) -> DataFrame:
+    """Stamp staged rows with their insert into the next layer; ``at=None`` takes the present."""
+    order = ("order_id", "restaurant_id", "customer_id", "order_placed_at")
+    rows = read_table(spark, data_dir, "stg_orders").selectExpr(
+        *order, "source_file_name", "load_date", "loaded_at AS staged_at"
+    )
+    return staging.add_audit_time(rows, "loaded_at", at)
+
+
 def normalize_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records with their empty notes turned into nulls."""
     return staging.normalize_empty_text(read_table(spark, data_dir, "raw_orders"))

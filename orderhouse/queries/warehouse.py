@@ -48,6 +48,14 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("rebuilt", F.lit(not broken))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the old warehouse under its rules, and say of each fact whether it could be kept."""
+    lake = Lake.scratch(spark)
+    layers.import_warehouse(lake, *_old_warehouse(spark, data_dir))
+    fact = ("order_key", "order_id", "restaurant_key", "customer_key", "total_amount", "load_date")
+    return jobs.repair_warehouse(lake).select(*fact, "copies", "status", "reasons")
+
+
 def upsert_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the old restaurant dimension up to date without changing a key."""
     lake = Lake.scratch(spark)
