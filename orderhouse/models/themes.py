@@ -3,7 +3,8 @@
 Reviews are cut into clauses, and a clause is reduced to its content words and whether it denies
 them. Such a gist is a theme if many clauses say just that, in whatever order and with whatever
 filler words. Any other clause joins the fullest theme that it contains and that denies as it does.
-A theme is labelled with its most frequent whole clause. No list of topics is given beforehand.
+A theme is labelled with its most frequent whole clause, the shortest on a tie. No list of topics is
+given beforehand.
 """
 
 from __future__ import annotations

@@ -179,8 +179,8 @@ def test_themes_and_their_impact_on_made_up_reviews(spark):
     rows = ({"review": review, "rating": Decimal(rating)} for review, rating in reviews)
     found = themes.review_themes(order_facts(staged(spark, *rows)), min_mentions=2)
     assert rows_of(found.drop("restaurant_id")) == [
+        ("cold soup", 2, 2, 3.6, pytest.approx(3.6 - 14 / 3), 1),
         ("friendly rider", 3, 4, 3.6, pytest.approx(3.6 - 10 / 3), 2),
-        ("soup is cold", 2, 2, 3.6, pytest.approx(3.6 - 14 / 3), 1),
     ]
 
 
