@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm.batches import add_columns, as_binary, bytes_of, map_batches, text_of
-from orderhouse.llm.joins import Steps, sparse_join
+from orderhouse.llm.joins import Steps
 from orderhouse.llm.lexicon import LONGEST_TERM, MOST_EDITS, TermTrie
 from orderhouse.llm.logistic import fit_logistic, sigmoid
 from orderhouse.llm.words import Words
@@ -125,10 +125,15 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` of each document with its ``toxic`` label, joined on ``doc_id``."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return sparse_join(texts, labels.select(F.col("doc_id").cast("long"), "toxic"), ["doc_id"])
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_labels: int = 1_000_000) -> DataFrame:
+    """The ``text`` of each labelled document with its ``toxic`` label, joined on ``doc_id``.
+
+    Of more than ``most_labels`` labels, those with the lowest hash of their id are taken. So they
+    can be broadcast whatever the corpus, and no text is shuffled to meet its label.
+    """
+    known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(most_labels)
+    return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
 
 
 def fit_toxicity_model(
