@@ -38,9 +38,11 @@ _LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _EDIT_LENGTHS = (4, 7)
 _BATCH_BYTES = 3 << 20
 
-# The share of an abusive term's texts that are toxic, and the log odds that a word is one.
+# Before any label is seen: the share of an abusive term's texts that are toxic, how many of all
+# words are such terms, and the log odds that a seed is one.
 _TOXIC_WITH_TERM = 0.95
-_ORDINARY_ODDS, _SEED_ODDS = -5.5, 4.0
+_EXPECTED_TERMS, _LEAST_VOCABULARY = 300, 75_000
+_SEED_ODDS = 4.0
 _LEAST_ODDS = -2.0
 _CREDITED_PER_TEXT = 4
 
@@ -265,11 +267,16 @@ def _learn_lexicon(
 
 
 def _log_odds(counts: DataFrame, seeds: list[str]) -> Column:
-    """The log odds that a word is an abusive term, given the labels of the texts that it is in."""
-    toxic, clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    """The log odds that a word is an abusive term, given the labels of the texts that it is in.
+
+    The more words there are, the more are in toxic texts only by chance, and the more it takes.
+    """
+    totals = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    toxic, clean, words = (total or 0 for total in totals)
+    ordinary_odds = math.log(_EXPECTED_TERMS / max(words, _LEAST_VOCABULARY))
     usual = min((toxic + 1) / (toxic + clean + 2), _TOXIC_WITH_TERM)
     return (
-        F.when(F.col("word").isin(seeds), _SEED_ODDS).otherwise(_ORDINARY_ODDS)
+        F.when(F.col("word").isin(seeds), _SEED_ODDS).otherwise(ordinary_odds)
         + F.col("toxic") * math.log(_TOXIC_WITH_TERM / usual)
         + F.col("clean") * math.log((1 - _TOXIC_WITH_TERM) / (1 - usual))
     )
