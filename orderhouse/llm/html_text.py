@@ -246,8 +246,14 @@ def _candidates(blocks: list[_Block], rules: BlockRules) -> tuple[list[_Block],
 
     worded = [block for block in worded if is_unframed(block.place)]
     claim = max(filter(is_credible, _Claim), default=_Claim.NONE)
-    blocks = [each for each in blocks if claim in each.place.claim and is_unframed(each.place)]
+    blocks = [block for block in blocks if is_unframed(block.place)]
     if claim:
+        # The title may stand just before the element that holds the rest.
+        blocks = [
+            block
+            for block, after in zip(blocks, [*blocks[1:], blocks[-1]])
+            if claim in block.place.claim or (block.place.is_title and claim in after.place.claim)
+        ]
         return blocks, [True] * len(blocks)
     good = {each.place.container for each in blocks if _judge(each, rules, False) is _Label.GOOD}
     return blocks, [bool(each.place.claim) or each.place.container in good for each in blocks]

@@ -27,6 +27,8 @@ LAYOUTS = {
     "form around the page": f"<form><div class=menu>{OTHER}</div><article>{ARTICLE}</article></form>",
     "header and links inside": f"""<article><header><h1>Title</h1><p>By someone, today</p></header>
         {ARTICLE.removeprefix("<h1>Title</h1>")}<h3>See also</h3><ul>{MENU}</ul></article>""",
+    "title before the article": f"""<div>{OTHER}</div><h1>Title</h1>
+        <div id="content">{ARTICLE.removeprefix("<h1>Title</h1>")}</div>""",
     "text beside the article": f"<main><div>{OTHER}</div><article>{ARTICLE}</article></main>",
     "teasers as articles": f"""<main><div>{ARTICLE}</div></main>
         <div><article><a href="/x">Next story</a><p>A teaser of it.</p></article></div>""",
