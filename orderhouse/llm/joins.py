@@ -20,12 +20,14 @@ class Steps(Scratch):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
+        # A session that has chosen is left alone, as is one in which another step is running.
+        if settings.get(_FREE_SHUFFLES, None) is not None:
+            return super().keep(rows)
         settings.set(_FREE_SHUFFLES, "true")
         try:
             return super().keep(rows)
         finally:
-            settings.set(_FREE_SHUFFLES, before)
+            settings.unset(_FREE_SHUFFLES)
 
 
 def sparse_join(
