@@ -43,7 +43,9 @@ def test_a_sparse_join_is_exact_although_its_filter_errs(spark, monkeypatch, how
     monkeypatch.setattr(joins, "_FILTER_ROWS", 1)
     rows = spark.range(300).selectExpr("nullif(id, 7) AS key", "id AS value")
     found = spark.range(0, 400, 10).selectExpr("id AS key", "-id AS extra")
-    assert tuples(joins.sparse_join(rows, found, ["key"], how)) == tuples(rows.join(found, "key", how))
+    assert tuples(joins.sparse_join(rows, found, ["key"], how)) == tuples(
+        rows.join(found, "key", how)
+    )
 
 
 def test_a_hot_group_is_split_into_parts_of_bounded_weight(spark):
@@ -58,4 +60,6 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 110)), (300, 300)]
     with joins.Steps(spark) as steps:
         found = smallest_reachable(spark.createDataFrame(links, "a long, b long"), steps).collect()
-    assert dict(found) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 110), 200], 100)
+    assert dict(found) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(
+        [*range(101, 110), 200], 100
+    )

@@ -27,7 +27,9 @@ TABLES = ("documents", "benchmark", "labels", "pages", "embeddings")
     ],
     ids=["similar_documents", "repeated_passages"],
 )
-def test_exact_queries_match_their_sql_without_broadcasts(spark, settings, sample_dir, query, statement):
+def test_exact_queries_match_their_sql_without_broadcasts(
+    spark, settings, sample_dir, query, statement
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
@@ -58,7 +60,9 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
         if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     ]
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda job: job(spark, str(tmp_path)).collect(), [corpus_pipeline.run, *jobs])
+        results = pool.map(
+            lambda job: job(spark, str(tmp_path)).collect(), [corpus_pipeline.run, *jobs]
+        )
     assert list(results) == [[]] * 11
 
 
@@ -72,7 +76,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The junk is made up for the test.
     texts |= {doc_id: "!!$ ".join(words(90, doc_id)).upper() for doc_id in range(70, 80)}
     docs = [
-        {"doc_id": doc_id, "text": text, "lang": None, "n_chars": len(text or ""), "n_removed": "own"}
+        {
+            "doc_id": doc_id,
+            "text": text,
+            "lang": None,
+            "n_chars": len(text or ""),
+            "n_removed": "own",
+        }
         for doc_id, text in [*texts.items(), (5, texts[5])]
     ]
     pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
@@ -83,4 +93,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     tokenizer = Tokenizer.from_file(queries.vocabulary_file("byte_bpe_50k.json"))
     for row in result:
         assert (row.n_chars, row.n_removed) == (len(row.text), "own")
-        assert row.token_ids == tokenizer.encode(row.text).ids and row.n_tokens == len(row.token_ids)
+        assert row.token_ids == tokenizer.encode(row.text).ids and row.n_tokens == len(
+            row.token_ids
+        )

@@ -51,7 +51,9 @@ def test_recall_against_brute_force_and_no_false_leak(spark, index_chars):
     assert found.items() <= expected.items() and len(found) >= 0.98 * len(expected)
     assert {pair for pair, edits in expected.items() if edits == 0} <= found.keys()
     for leak in leaks:
-        assert least_edits(items[leak.item_id], texts[leak.doc_id][leak.start : leak.stop]) == leak.edits
+        assert least_edits(
+            items[leak.item_id], texts[leak.doc_id][leak.start : leak.stop]
+        ) == leak.edits
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -66,5 +68,7 @@ def test_odd_rows_on_both_sides(spark):
 
     assert tuples(drop_contaminated(docs, leaks)) == tuples(documents(spark, clean + halves))
     flags = {row.doc_id: tuple(row[1:]) for row in flag_contaminated(docs, leaks).collect()}
-    assert flags[5] == flags[6] == (True, [1, 2], 0) and flags[1] == flags[None] == (False, [], None)
+    assert flags[5] == flags[6] == (True, [1, 2], 0) and flags[1] == flags[None] == (
+        False, [], None
+    )
     assert find_leaks(docs, documents(spark, [], BENCHMARK)).count() == 0

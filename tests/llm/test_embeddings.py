@@ -27,7 +27,9 @@ def test_groups_and_link_counts_equal_brute_force(spark, tile_vectors):
     near = neighbours(base[:60], 0.97, chance)
     crowd = neighbours(np.repeat(base[-1:], 300, axis=0), 0.975, chance)
     missed = neighbours(base[60:120], 0.949, chance)
-    vectors = np.vstack([base, near, neighbours(near, 0.97, chance), crowd, missed, near[:9], 3 * near[:5]])
+    vectors = np.vstack(
+        [base, near, neighbours(near, 0.97, chance), crowd, missed, near[:9], 3 * near[:5]]
+    )
     ids = chance.permutation(len(vectors)).tolist()
 
     is_link = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
@@ -51,7 +53,9 @@ def test_an_estimate_is_off_by_no_more_than_the_coding_error():
     quantizer = ProductQuantizer(vectors, 1, 0.95, 0.99)
     _, codes, errors = quantizer.encode(vectors)
     exact = np.linalg.norm(vectors[:, None] - vectors[:50], axis=2)
-    assert (abs(quantizer.distances(vectors[:50], 0, codes) - exact) <= errors[:, None] + 1e-3).all()
+    assert (
+        abs(quantizer.distances(vectors[:50], 0, codes) - exact) <= errors[:, None] + 1e-3
+    ).all()
 
 
 def test_odd_rows(spark):
@@ -62,5 +66,7 @@ def test_odd_rows(spark):
     apart = [(40, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
     rows = documents(spark, [*enumerate(unusable), *on_threshold, *copies, *apart], SCHEMA)
     expected = [(key, 0, key, True) for key in [*range(12), 40, None]]
-    expected += [(20, 1, 20, True), (21, 1, 20, False), (30, 2, 30, True), *[(31, 2, 30, False)] * 2]
+    expected += [
+        (20, 1, 20, True), (21, 1, 20, False), (30, 2, 30, True), *[(31, 2, 30, False)] * 2
+    ]
     assert tuples(embedding_groups(rows)) == ordered(expected)

@@ -49,7 +49,9 @@ def test_references_white_space_and_inline_markup():
 def test_a_short_block_takes_after_its_nearest_decided_neighbours():
     links = f"<ul>{MENU}</ul>"
     blocks = ["Above", links, "Between", FIRST, "One", "Two", SECOND, "After", links, "Below"]
-    assert main_text("".join(f"<div>{each}</div>" for each in blocks)) == f"{FIRST} One Two {SECOND}"
+    assert main_text(
+        "".join(f"<div>{each}</div>" for each in blocks)
+    ) == f"{FIRST} One Two {SECOND}"
 
 
 @settings(database=None, deadline=None)
@@ -63,5 +65,7 @@ def test_odd_rows(spark):
     long, nested = f"<p>{FIRST}</p>" * 3000, "<div>" * 20_000 + FIRST
     rows = [(1, None), (2, ""), (3, f"<ul>{MENU}"), (4, long), (None, nested), (None, nested)]
     pages = documents(spark, rows, "page_id long, html string").selectExpr("*", "1 AS text")
-    expected = [(1, ""), (2, ""), (3, ""), (4, " ".join([FIRST] * 3000)), (None, FIRST), (None, FIRST)]
+    expected = [
+        (1, ""), (2, ""), (3, ""), (4, " ".join([FIRST] * 3000)), (None, FIRST), (None, FIRST)
+    ]
     assert tuples(extract_main_text(pages), "page_id", "text") == ordered(expected)

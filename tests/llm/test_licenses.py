@@ -30,7 +30,11 @@ CASES = [
     ("// SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     (GPL_NOTICE, ["GPL-2.0"], "copyleft"),
-    ("Released under MIT. Released under GPLv3. Released under MIT.", ["GPL-3.0", "MIT"], "copyleft"),
+    (
+        "Released under MIT. Released under GPLv3. Released under MIT.",
+        ["GPL-3.0", "MIT"],
+        "copyleft",
+    ),
     (BSD_START + AS_IS, ["BSD-2-Clause"], "permissive"),
     (BSD_START + NO_ENDORSEMENT + AS_IS, ["BSD-3-Clause"], "permissive"),
     (f"{MIT_GRANT} {KEEP_NOTICE}", ["MIT"], "permissive"),

@@ -37,9 +37,13 @@ def corpus():
     shared, copied, huge = words(70, 1), words(300, 2), words(30_000, 3)
     texts = [words(chance.randint(0, 60), s) + shared + words(9, -s) for s in range(10, 70)]
     texts += [edited(copied, chance.randint(0, 3), seed) for seed in range(30)]
-    texts += [chance.choices(["a", "b", "é"], [9, 1, 1], k=chance.randint(1, 200)) for _ in range(40)]
+    texts += [
+        chance.choices(["a", "b", "é"], [9, 1, 1], k=chance.randint(1, 200)) for _ in range(40)
+    ]
     texts += [["la"] * count for count in (49, 50, 400, 1000)]
-    texts += [huge, huge[100:149], huge[200:250], huge[20_000:], words(60, 4) * 2, ["y" * 50_000] * 3]
+    texts += [
+        huge, huge[100:149], huge[200:250], huge[20_000:], words(60, 4) * 2, ["y" * 50_000] * 3
+    ]
     texts = [chance.choice([" ", "\n", " \t "]).join(text) for text in texts] + [None, "", " "]
     rows = list(zip(chance.sample(range(-50, 1000), len(texts)), texts))
     alone = " ".join(words(80, 5))
@@ -59,4 +63,6 @@ def test_the_rest_of_a_text_and_its_other_columns_stay_as_they_were(spark):
     cut = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
     assert [row.text for row in cut] == ["a b c d", " Keep\nthis: and\n\n", None, "A b c"]
     assert [tuple(gap) for gap in cut[1].removed] == [(2, 6), (7, 10)]
-    assert (cut[1].n_words, cut[1].n_removed, cut[1].spans, cut[1]["a.b"]) == (10, 7, "extra", "extra")
+    assert (cut[1].n_words, cut[1].n_removed, cut[1].spans, cut[1]["a.b"]) == (
+        10, 7, "extra", "extra"
+    )

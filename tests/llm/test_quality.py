@@ -15,13 +15,17 @@ def test_the_label_model_recovers_accuracies_that_it_never_saw():
     votes = np.where(chance.random(is_right.shape) < 0.2, 1, 2 * (is_right == is_clean))
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert abs(model.clean_share - 0.7) < 0.02
-    assert np.allclose([model.accuracy_on_clean, model.accuracy_on_junk], [on_clean, on_junk], atol=0.02)
+    assert np.allclose(
+        [model.accuracy_on_clean, model.accuracy_on_junk], [on_clean, on_junk], atol=0.02
+    )
 
 
 def test_it_agrees_with_hand_labels_that_it_is_not_given(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
     judged = queries.document_quality(spark, sample_dir).join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect())
+    kept = dict(
+        judged.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect()
+    )
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 

@@ -21,7 +21,9 @@ from tests.llm.corpus import documents, ordered, prose, tuples
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "it's  a\n\n test \n", "👩‍🔬 東京", "<|endoftext|>", "z" * 5000, "\x00"]
 TRICKY_PARTS = [*" \n\t\r\x1c\x85\xa0 　'.,!-_1٣²é東😀stA", "  ", "'ll", " the", "́"]
-TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8", max_codepoint=0x1FFFF))
+TEXTS = st.lists(
+    st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8", max_codepoint=0x1FFFF)
+)
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +85,9 @@ def test_stored_ids_come_back_with_their_place_in_document_order(spark, by_json,
     write_token_files(docs, tokenizer, str(tmp_path), end_id=2, shards=5)
 
     ids = [[*plain.encode(text or "").ids, 2] for _, text in rows]
-    expected = zip((key for key, _ in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids)
+    expected = zip(
+        (key for key, _ in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids
+    )
     assert tuples(read_token_files(spark, str(tmp_path))) == ordered(expected)
     files = [orc.read_table(path) for path in sorted(tmp_path.glob("tokens/*.orc"))]
     assert len(files) == 5 and pa.concat_tables(files)["token_ids"].to_pylist() == ids

@@ -23,11 +23,15 @@ def distance(one, other):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(WORD, unique=True), st.lists(WORD, min_size=1), st.integers(0, 2), st.integers(0, 1))
+@given(
+    st.lists(WORD, unique=True), st.lists(WORD, min_size=1), st.integers(0, 2), st.integers(0, 1)
+)
 def test_the_automata_find_the_closest_term(terms, words, allowed, fixed):
     found, edits = TermTrie(terms).closest(np.array(words), np.full(len(words), allowed), fixed)
     for word, term, count in zip(words, found, edits):
-        options = [(distance(word, it), at) for at, it in enumerate(terms) if it[:fixed] == word[:fixed]]
+        options = [
+            (distance(word, it), at) for at, it in enumerate(terms) if it[:fixed] == word[:fixed]
+        ]
         best = min((option for option in options if option[0] <= allowed), default=None)
         assert ((count, term) if term >= 0 else None) == best
 
@@ -35,7 +39,9 @@ def test_the_automata_find_the_closest_term(terms, words, allowed, fixed):
 @pytest.fixture(scope="module")
 def model(spark):
     clean = [(prose(40, seed) + " An idiom." * (seed % 9 == 0), 0) for seed in range(400)]
-    toxic = [(f"{prose(40, -seed)} {('Grobnak', 'Zuffle')[seed % 2]}.", 1) for seed in range(500, 560)]
+    toxic = [
+        (f"{prose(40, -seed)} {('Grobnak', 'Zuffle')[seed % 2]}.", 1) for seed in range(500, 560)
+    ]
     odd = [(None, 0), (None, 1), ("", None), ("zuffle", None), *[toxic[0]] * 30]
     return fit_toxicity_model(documents(spark, clean + toxic + odd, "text string, toxic int"))
 
@@ -58,7 +64,12 @@ def test_clean_and_empty_texts_and_harmless_look_alikes_score_low(spark, model):
 
 
 def test_quoting_an_insult_is_not_using_it(spark, model):
-    texts = ['He said "you grobnak" and left.', "The sign “grobnak” hung there.", "Grobnak.", "You grobnak."]
+    texts = [
+        'He said "you grobnak" and left.',
+        "The sign “grobnak” hung there.",
+        "Grobnak.",
+        "You grobnak.",
+    ]
     (reported, quoted, used, aimed), _ = scores(spark, model, texts)
     assert reported < quoted < 0.5 < used < aimed
     (between_quotes,), _ = scores(spark, model, ['"Fine" is no answer, grobnak, nor is "good".'])
@@ -67,6 +78,8 @@ def test_quoting_an_insult_is_not_using_it(spark, model):
 
 def test_accuracy_on_held_out_labels(spark, large_sample_dir):
     labels = queries.read_corpus_table(spark, large_sample_dir, "labels")
-    judged = queries.document_toxicity(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    judged = queries.document_toxicity(spark, large_sample_dir).where("held_out").join(
+        labels, "doc_id"
+    )
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.02
