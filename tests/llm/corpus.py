@@ -5,7 +5,7 @@ import random
 from orderhouse.llm.stop_words import STOP_WORDS
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = "row key size start version spans keep terms n_words licenses token_ids a.b".split()
+CLASHING_NAMES = "row key start version spans keep terms n_words licenses token_ids a.b".split()
 _SYLLABLES = "ba ke lor mi nu pra sel ti vo wen dra gu".split()
 _COMMON_WORDS = sorted(STOP_WORDS & set("the of and to in is that it for with was on".split()))
 

@@ -12,6 +12,7 @@ MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News",
 ARTICLE = f"<h1>Title</h1><p>{FIRST}<p>In short.</p><h2>More</h2><p>{SECOND}</p><p>The end.</p>"
 EXPECTED = f"Title {FIRST} In short. More {SECOND} The end."
 KEYWORDS = "cheap flights hotels cars deals offers tickets cruises insurance visas tours trains"
+SHREDS = [*"<>/![]-&#;=\"' ax", "<p>", "</p>", "<a href>", "<nav>", "<![", "<b"]
 
 LAYOUTS = {
     "semantic tags": f"""<header><p>{OTHER}</p></header><nav><ul>{MENU}</ul></nav>
@@ -19,12 +20,13 @@ LAYOUTS = {
         <section id="comments"><article><p>{OTHER}</p></article></section></main>
         <aside><p>{OTHER}</p></aside><form><p>{OTHER}</p></form><footer>{OTHER}</footer>""",
     "class names": f"""<div class="siteHeader">{OTHER}</div><div class="cookie-bar">{OTHER}</div>
-        <div class="wrap has-sidebar"><div class="post-body">{ARTICLE}<div class="ad">Buy</div></div>
+        <div class="wrap has-sidebar"><div class="post-body">{ARTICLE}
+        <div class="ad">Buy</div></div>
         <div id="sidebar"><p>{OTHER}</p></div></div><div class="comment"><p>{OTHER}</p></div>""",
     "no hints": f"""<div><ul>{MENU}</ul></div><div>{KEYWORDS}</div><div>{ARTICLE}</div>
         <div><h3>Read on</h3><ul>{MENU}</ul></div><div>© A publisher</div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>© A publisher</table>",
-    "form around the page": f"<form><div class=menu>{OTHER}</div><article>{ARTICLE}</article></form>",
+    "form around the page": f"<form><p class=menu>{OTHER}</p><article>{ARTICLE}</article></form>",
     "header and links inside": f"""<article><header><h1>Title</h1><p>By someone, today</p></header>
         {ARTICLE.removeprefix("<h1>Title</h1>")}<h3>See also</h3><ul>{MENU}</ul></article>""",
     "title before the article": f"""<div>{OTHER}</div><h1>Title</h1>
@@ -55,7 +57,7 @@ def test_a_short_block_takes_after_its_nearest_decided_neighbours():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/![]-&#;=\"' ax", "<p>", "</p>", "<a href>", "<nav>", "<![", "<b"])))
+@given(st.lists(st.sampled_from(SHREDS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("<article>" + "".join(parts))
     assert text == " ".join(text.split())

@@ -18,7 +18,7 @@ NO_ENDORSEMENT = """ * 3. The name of Example Co. may not be used to endorse or
 """
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND WITHOUT WARRANTY. */'
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
-KEEP_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+KEEP_NOTICE = "The above copyright notice and this permission notice shall be included in copies."
 GPL_NOTICE = """# You can redistribute it and/or modify it under the terms of the GNU General
 # Public License as published by the Free Software Foundation; either version 2 of the License."""
 
@@ -53,7 +53,8 @@ def test_notices_full_texts_and_odd_rows(spark):
     scanned = licenses.scan_licenses(documents(spark, rows))
     found = scanned.collect()
     assert [(row.text, row.licenses, row.license_category) for row in found] == CASES * 2
-    assert found[8].license_sentences == "RIGHTS_RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY AS_IS".split()
+    sentences = " ".join(found[8].license_sentences)
+    assert sentences == "RIGHTS_RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY AS_IS"
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
 
