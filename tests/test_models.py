@@ -187,9 +187,13 @@ def test_themes_and_their_impact_on_made_up_reviews(spark):
 def test_planted_themes_come_back_whole_from_varied_wording(spark):
     planted = {
         ("The food was fresh", 5): ["Really fresh food!", "food is FRESH 😋", "Fresh food for two"],
-        ("The food wasn't fresh", 1): ["food wasn’t fresh", "Tbh food wasnt fresh", "Not fresh food"],
+        ("The food wasn't fresh", 1): [
+            "food wasn’t fresh", "Tbh food wasnt fresh", "Not fresh food"
+        ],
         ("Waited far too long at the door", 2): ["We waited at our door far too long"],
-        ("Small portions", 3): ["I found the portion small but never mind", "Hm - portions so small"],
+        ("Small portions", 3): [
+            "I found the portion small but never mind", "Hm - portions so small"
+        ],
     }
     rows = (
         {"review": review, "rating": Decimal(rating)}

@@ -79,7 +79,9 @@ def test_reading_files_derives_a_header_once_and_previews_split_no_record(
 def test_a_refused_rebuild_writes_nothing(spark, lake):
     with mock.patch.object(Store, "write", side_effect=AssertionError):
         broken = rebuild_warehouse(lake, staged(spark, {}, {"order_id": None}))
-    assert [tuple(violation) for violation in broken] == [("fact_orders", "order_id", "not_null", 1)]
+    assert [tuple(violation) for violation in broken] == [
+        ("fact_orders", "order_id", "not_null", 1)
+    ]
 
 
 def test_one_pass_finds_the_hot_keys_of_both_dimensions(spark, settings, awkward_dir):

@@ -12,12 +12,16 @@ from tests.support import rows_of, values_of
 
 @pytest.fixture
 def old_tables(spark, awkward_dir):
-    return [read_table(spark, awkward_dir, f"wh_{n}") for n in ("restaurants", "customers", "orders")]
+    return [
+        read_table(spark, awkward_dir, f"wh_{n}") for n in ("restaurants", "customers", "orders")
+    ]
 
 
 def test_every_fact_is_kept_or_quarantined_and_a_second_repair_changes_nothing(lake, old_tables):
     def stored():
-        return {name: rows_of(files.read()) for name, files in lake.warehouse.snapshot().tables.items()}
+        return {
+            name: rows_of(files.read()) for name, files in lake.warehouse.snapshot().tables.items()
+        }
 
     layers.import_warehouse(lake, *old_tables)
     warehouse.repair_warehouse(lake)

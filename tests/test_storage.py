@@ -56,7 +56,9 @@ def test_an_unreachable_root_is_refused_before_any_write(spark, monkeypatch, roo
 
 def test_uploading_again_overwrites_the_object(spark, tmp_path):
     for text in ("a longer first text", "é"):
-        stored = landing.land_object_store(spark, f"file:{tmp_path}/", uploads(spark, upload(1, text)))
+        stored = landing.land_object_store(
+            spark, f"file:{tmp_path}/", uploads(spark, upload(1, text))
+        )
     name = "raw/orders/load_date=2026-07-01/orders.csv"
     assert rows_of(stored, "object_name", "size_bytes") == [(name, 2)]
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / name]

@@ -100,7 +100,9 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, lake, empty_di
 
 def results_of(spark, names, data_dir):
     with ThreadPoolExecutor(len(names)) as pool:
-        return list(pool.map(lambda name: getattr(streams, name)(spark.newSession(), data_dir), names))
+        return list(
+            pool.map(lambda name: getattr(streams, name)(spark.newSession(), data_dir), names)
+        )
 
 
 def test_every_stream_reads_a_table_in_date_folders(spark, awkward_dir, tmp_path):
@@ -151,7 +153,9 @@ def test_a_batch_of_versions_writes_only_the_changed_orders(spark, lake, tmp_pat
     assert lake.report(reports.CURRENT_ORDERS).read(reports.CURRENT_ORDERS).count() == 4
 
 
-def test_a_corrected_file_rewrites_only_the_folder_that_held_it(spark, lake, tmp_path, folders_read):
+def test_a_corrected_file_rewrites_only_the_folder_that_held_it(
+    spark, lake, tmp_path, folders_read
+):
     def arrive(*files):
         uploads(spark, *files).write.mode("append").parquet(str(tmp_path))
         source = stream_parquet(spark, str(tmp_path), INPUT_SCHEMAS["order_files"])

@@ -8,9 +8,10 @@ from orderhouse.queries import all_queries, sql
 from tests.support import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
-STATED = """attach_restaurant fact_orders files_to_daily_orders frequent_item_sets lookup_customer_key
-    lookup_restaurant_key merge_fact_orders order_detail_extract orphan_facts publish_marts
-    rebuild_warehouse repair_warehouse stream_files_to_staging upsert_dim_restaurant""".split()
+STATED = """attach_restaurant fact_orders files_to_daily_orders frequent_item_sets
+    lookup_customer_key lookup_restaurant_key merge_fact_orders order_detail_extract orphan_facts
+    publish_marts rebuild_warehouse repair_warehouse stream_files_to_staging
+    upsert_dim_restaurant""".split()
 LEARNED = ["recommend_restaurants", "predict_prep_time", "predict_high_rider_wait"]
 
 
@@ -31,7 +32,8 @@ def test_result_is_as_stated(salted, sample_dir, name):
 
 @pytest.mark.parametrize("name", LEARNED)
 def test_a_model_predicts_the_same(spark, salted, sample_dir, name):
-    expected = rows_of(QUERIES[name](spark, sample_dir))
-    found = rows_of(salted[name].result())
-    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
-    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=1e-3)
+    expected = [
+        tuple(pytest.approx(value, rel=1e-3) if type(value) is float else value for value in row)
+        for row in rows_of(QUERIES[name](spark, sample_dir))
+    ]
+    assert rows_of(salted[name].result()) == expected
