@@ -40,6 +40,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _parts(batch, batch_bytes)):
             yield _as_batch(columns, result)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -59,9 +60,14 @@ def map_groups(
     """Apply ``work`` to each group as one table. The caller has to bound the size of a group."""
     _let_local_workers_import(rows)
     result = _arrow_schema(schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.Table.from_batches([_as_batch(work(group), result)]), schema
-    )
+
+    def run(group: pa.Table) -> pa.Table:
+        batch = _as_batch(work(group), result)
+        if group.nbytes > BATCH_BYTES:
+            _return_free_memory()
+        return pa.Table.from_batches([batch])
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def add_columns(
@@ -130,6 +136,12 @@ def _parts(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the task's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(columns: Sequence[Any], schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -115,7 +115,9 @@ def _shared_stretches(texts: DataFrame, window: int, shard_words: int, steps: St
     )
     if crowded.isEmpty():
         return stretches
-    windows = shared(_with_text(stretches.join(crowded, "anchor", "semi"), texts, steps), window)
+    # Stored in between, since two Python steps in one task would double an executor's workers.
+    quoted = steps.keep(_with_text(stretches.join(crowded, "anchor", "semi"), texts, steps))
+    windows = shared(quoted, window)
     return steps.keep(stretches.join(crowded, "anchor", "anti").unionByName(windows))
 
 
