@@ -9,7 +9,8 @@ each of many would read it many times. So the text goes to the automata instead:
 3. An anchor with very many different stretches is cut up into single windows, which spread evenly.
 4. Each distinct stretch goes once to the shard of its anchor. The shard confirms which passages
    recur, compiles them into an automaton, and streams its stretches through it.
-5. What the automata find is joined back to every place where such a stretch stands.
+5. What the automata find in a stretch becomes one row, which is joined back to every place where
+   that stretch stands. So the join never has more rows than there are such places.
 """
 
 from __future__ import annotations
@@ -71,12 +72,15 @@ def remove_repeated_passages(
     with Steps(docs.sparkSession) as steps:
         stretches = _shared_stretches(texts, window, shard_words, steps)
         located = _locate_passages(stretches, texts, window, shard_words, steps)
-        span = F.expr("struct(start + offset AS start, start + offset + passage_words AS stop)")
+        seen_earlier = F.expr(
+            "transform(filter(found, hit -> hit.source_id < doc_id), "
+            "hit -> struct(start + hit.start AS start, start + hit.stop AS stop))"
+        )
         repeats = materialize(
             stretches.join(located, _STRETCH)
-            .where("source_id < doc_id")
+            .where("first_source_id < doc_id")
             .groupBy(*_DOCUMENT)
-            .agg(F.collect_list(span).alias("spans"))
+            .agg(F.flatten(F.collect_list(seen_earlier)).alias("spans"))
         )
 
     packed = sparse_join(docs.select(*key, F.struct("*").alias("row")), repeats, _DOCUMENT, "left")
@@ -124,7 +128,10 @@ def _shared_stretches(texts: DataFrame, window: int, shard_words: int, steps: St
 def _locate_passages(
     stretches: DataFrame, texts: DataFrame, window: int, shard_words: int, steps: Steps
 ) -> DataFrame:
-    """Each recurring passage in each distinct stretch, and the first document that has it."""
+    """One row for each distinct stretch that holds recurring passages.
+
+    ``found`` lists their spans in the stretch, each with the first document that has it.
+    """
     # Version and start are packed into one number, which keeps the aggregate a hash aggregate.
     place = F.min_by(F.expr("shiftleft(bigint(version), 32) + start"), "doc_id").alias("place")
     distinct = steps.keep(
@@ -140,7 +147,10 @@ def _locate_passages(
     sharded = _with_text(distinct, texts, steps).select(
         F.pmod("anchor", F.lit(shards)).alias("shard"), *_STRETCH, "doc_id", "last_id", "text"
     )
-    schema = "anchor long, digest long, offset long, passage_words long, source_id long"
+    schema = (
+        "anchor long, digest long, first_source_id long, "
+        "found array<struct<start: long, stop: long, source_id: long>>"
+    )
     return steps.keep(map_groups(sharded, ["shard"], partial(_scan_shard, window), schema))
 
 
@@ -207,7 +217,7 @@ def _scan_shard(window: int, shard: pa.Table) -> list:
     first_ids, last_ids = shard["doc_id"].to_numpy(), shard["last_id"].to_numpy()
     starts, lengths = _recurring_passages(words, mix(numbers), window, first_ids, last_ids)
     if not len(starts):
-        return [[]] * 5
+        return [[]] * 4
 
     # Each word becomes two characters from separate ranges. Matches then start and end at word
     # boundaries, and the automaton has fewer states with fewer branches than one over letters.
@@ -224,8 +234,30 @@ def _scan_shard(window: int, shard: pa.Table) -> list:
     owners, passages, offsets = (values[offsets >= 0] for values in (owners, passages, offsets))
     sources = np.full(len(starts), first_ids.max())
     np.minimum.at(sources, passages, first_ids[owners])
-    stretches = [shard[name].to_numpy()[owners] for name in _STRETCH]
-    return [*stretches, offsets, lengths[passages], sources[passages]]
+    holders, *found = _per_stretch(owners, offsets, offsets + lengths[passages], sources[passages])
+    return [*(shard[name].to_numpy()[holders] for name in _STRETCH), *found]
+
+
+def _per_stretch(
+    owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, sources: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The stretches with hits, their lowest source and their spans, from hits in reading order.
+
+    A passage that stands in many surroundings is found in many overlapping pieces. Neighbouring
+    pieces with the same source become one span.
+    """
+    opens = np.ones(len(owners), bool)
+    opens[1:] = (
+        (owners[1:] != owners[:-1]) | (sources[1:] != sources[:-1]) | (starts[1:] > stops[:-1])
+    )
+    heads = np.flatnonzero(opens)
+    spans = pa.StructArray.from_arrays(
+        [np.minimum.reduceat(starts, heads), np.maximum.reduceat(stops, heads), sources[heads]],
+        ["start", "stop", "source_id"],
+    )
+    holders, counts = np.unique(owners[heads], return_counts=True)
+    bounds = bounds_of(counts)
+    return holders, np.minimum.reduceat(sources[heads], bounds[:-1]), as_lists(bounds, spans)
 
 
 def _recurring_passages(

@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from orderhouse.llm.passages import remove_repeated_passages
+from orderhouse.llm.passages import _scan_shard, remove_repeated_passages
 from tests.llm.corpus import documents, edited, ordered, words
 
 
@@ -66,3 +67,13 @@ def test_the_rest_of_a_text_and_its_other_columns_stay_as_they_were(spark):
     assert (cut[1].n_words, cut[1].n_removed, cut[1].spans, cut[1]["a.b"]) == (
         10, 7, "extra", "extra"
     )
+
+
+def test_a_shard_reports_one_row_per_stretch_however_many_pieces_it_finds():
+    texts = ["a b c d e f", "a b c d e f g h", "b c d", "c d e", "a b c d e f g h", "x y z"]
+    ids = list(range(1, len(texts) + 1))
+    shard = pa.table({"anchor": ids, "digest": ids, "doc_id": ids, "last_id": ids, "text": texts})
+    _, digests, first_sources, found = _scan_shard(3, shard)
+    assert digests.tolist() == [1, 2, 3, 4, 5]
+    assert first_sources.tolist() == [1] * 5
+    assert [tuple(span.values()) for span in found[4].as_py()] == [(0, 6, 1), (4, 8, 2)]
