@@ -52,6 +52,12 @@ _FRAME = frozenset(
     toolbar topbar widget""".split()
 )
 _ARTICLE = frozenset("article content entry main post story".split())
+# Headings over reader comments in English, German, French and Spanish, perhaps with their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|readers['’]?|user) )?(comments?|kommentare?|commentaires?|comentarios?)"
+    r"( ?\(\d+\))?:?|\d+ (responses?|reply|replies)|(leave|add|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 _FAIR_SHARE = 0.25
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -85,8 +91,22 @@ def extract_main_text(
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of a page in order, with references decoded and one space between words."""
-    blocks, in_article = _candidates(_Segmenter().blocks_of(html), rules)
+    """The good blocks of a page in order, with references decoded and one space between words.
+
+    A name such as ``ads-enabled`` may stand on an element around the whole article. So if nothing
+    is found outside the furniture, the element with the article's title is judged in its place.
+    """
+    blocks = _Segmenter().blocks_of(html)
+    titles = (block.place for block in blocks if block.place.is_title and block.place.claim)
+    around_title = next(titles, _Place()).aside
+    for aside in sorted({0, around_title}):
+        if text := _good_text([block for block in blocks if block.place.aside == aside], rules):
+            return text
+    return ""
+
+
+def _good_text(blocks: list[_Block], rules: BlockRules) -> str:
+    blocks, in_article = _candidates(list(_without_comments(blocks)), rules)
     labels = [_judge(block, rules, inside) for block, inside in zip(blocks, in_article)]
     return " ".join(block.text for block in compress(blocks, _settle(blocks, labels, in_article)))
 
@@ -111,17 +131,25 @@ class _Claim(IntFlag):
 
 
 class _Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    ``container`` and ``aside`` number the innermost element of that kind, and ``level`` is that of
+    a heading. Each is 0 where there is none.
+    """
 
     tag: str = ""
     container: int = 0
     is_hidden: bool = False
-    is_heading: bool = False
+    level: int = 0
     is_title: bool = False
-    is_aside: bool = False
+    aside: int = 0
     frames: int = 0
     claim: _Claim = _Claim.NONE
 
+    @property
+    def is_heading(self) -> bool:
+        return self.level > 0
+
 
 class _Block(NamedTuple):
     text: str
@@ -169,7 +197,7 @@ class _Segmenter(HTMLParser):
         place = self._open[-1]
         if place.is_hidden or (not self._pieces and data.isspace()):
             return
-        if place.is_aside != self._place.is_aside or place.frames != self._place.frames:
+        if place.aside != self._place.aside or place.frames != self._place.frames:
             self._end_block()
         self._place = place
         self._pieces.append(data)
@@ -197,9 +225,9 @@ class _Segmenter(HTMLParser):
             tag,
             self._containers if tag in _CONTAINERS else outer.container,
             outer.is_hidden or tag in _NOT_SHOWN or bool(attributes and _is_hidden(attributes)),
-            outer.is_heading or tag in _HEADINGS,
+            int(tag[1]) if tag in _HEADINGS else outer.level,
             outer.is_title or tag == "h1",
-            outer.is_aside or not hints.isdisjoint(_ASIDE),
+            outer.aside if hints.isdisjoint(_ASIDE) else self._containers,
             outer.frames + (not hints.isdisjoint(_FRAME)),
             outer.claim | claim if claim else outer.claim,
         )
@@ -223,13 +251,30 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
 
 
+def _without_comments(blocks: list[_Block]) -> Iterator[_Block]:
+    """Leave out reader comments that only their heading gives away, up to the next one as high.
+
+    The heading has to open a container. Amid other text it heads a section of that text.
+    """
+    comments_level, begun = 0, set()
+    for block in blocks:
+        place = block.place
+        if 0 < place.level <= comments_level:
+            comments_level = 0
+        may_announce = place.level > 1 and not comments_level and place.container not in begun
+        if may_announce and begun and _COMMENTS_HEADING.fullmatch(block.text):
+            comments_level = place.level
+        begun.add(place.container)
+        if not comments_level:
+            yield block
+
+
 def _candidates(blocks: list[_Block], rules: BlockRules) -> tuple[list[_Block], list[bool]]:
     """The blocks that the markup does not rule out, and whether each lies in the article.
 
     The strongest claim to be the article wins if it holds the title or a fair share of the text,
     which a teaser does not. Without such a claim, the containers of good blocks stand for it.
     """
-    blocks = [block for block in blocks if not block.place.is_aside]
     worded = [block for block in blocks if block.link_density <= rules.most_links]
     claimed = [block.place for block in worded if block.place.claim and not block.place.is_heading]
     frames = min((place.frames for place in claimed), default=0)

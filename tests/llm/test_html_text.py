@@ -34,6 +34,14 @@ LAYOUTS = {
     "text beside the article": f"<main><div>{OTHER}</div><article>{ARTICLE}</article></main>",
     "teasers as articles": f"""<main><div>{ARTICLE}</div></main>
         <div><article><a href="/x">Next story</a><p>A teaser of it.</p></article></div>""",
+    "furniture's name around the page": f"""<div class="page ads-enabled"><nav>{MENU}</nav>
+        <article>{ARTICLE}<div class="ad">{OTHER}</div></article></div><aside>{OTHER}</aside>""",
+    "furniture's name on the article": f"""<article class="post comments-open">{ARTICLE}</article>
+        <div class="comments"><p>{OTHER}</p></div>""",
+    "comments without a name": f"""<div>{ARTICLE}</div>
+        <div><h2>2 Comments</h2><div><h4>Kim</h4><p>{OTHER}</div><div><p>{OTHER}</div></div>""",
+    "comments within the article": f"""<article>{ARTICLE}
+        <section><h3>Kommentare (1)</h3><p>{OTHER}</p></section></article>""",
 }
 
 
@@ -43,6 +51,15 @@ def test_the_same_article_comes_out_of_every_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head>{head}</head><body>{LAYOUTS[layout]}") == EXPECTED
 
 
+def test_a_section_about_comments_belongs_to_its_article():
+    page = f"<article><h1>Title</h1><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></article>"
+    assert main_text(page) == f"Title {FIRST} Comments {SECOND}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<aside><h1>Offers</h1><p>{OTHER}</p></aside><footer>{OTHER}</footer>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     body = "<p> Caf&eacute; &amp;lt; <b>bo</b>ld<!-- no -->&#33;\n\tx<br>y&nbsp;z <i hidden>no</i>"
     assert main_text(f"<article>{body}<p>1 < 2</article>") == "Café &lt; bold! x y z 1 < 2"
