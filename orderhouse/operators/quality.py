@@ -177,13 +177,15 @@ def dq_load_calendar(staging: DataFrame) -> DataFrame:
             F.max("lag_days").alias("max_lag_days"),
         )
     )
-    calendar = staging.selectExpr("explode(sequence(min(load_date), max(load_date))) AS load_date")
-    return calendar.join(loads, "load_date", "left").selectExpr(
-        "load_date",
-        "row_count IS NULL AS missed",
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "max_lag_days",
-    )
+    # Each load also stands for the missed days after it. The window sees one row per date.
+    eve_of_next = F.expr("coalesce(lead(load_date) OVER (ORDER BY load_date) - 1, load_date)")
+    spans = loads.withColumn("last_day", eve_of_next)
+    return spans.withColumn("day", F.explode(F.sequence("load_date", "last_day"))).selectExpr(
+        "day",
+        "day > load_date AS missed",
+        *(f"if(day = load_date, {name}, 0) AS {name}" for name in counts),
+        "if(day = load_date, max_lag_days, NULL) AS max_lag_days",
+    ).withColumnRenamed("day", "load_date")
 
 
 def reconcile_layers(records: DataFrame, staging: DataFrame, facts: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def test_a_mart_reads_only_its_columns_and_filters_in_the_scan(spark, settings,
     assert "struct<restaurant_id:string,order_placed_at:timestamp_ntz,customer_id:string>" in plan
 
 
+def test_the_load_calendar_scans_staging_once(spark, awkward_dir):
+    plan = plan_of(all_queries()["dq_load_calendar"](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_filtering_bad_records_does_not_parse_them_again(spark, settings, awkward_dir):
     settings({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(all_queries()["schema_violations"](spark, awkward_dir))
