@@ -17,11 +17,11 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.llm.batches import add_columns, as_binary, bytes_of, map_batches, text_of
-from orderhouse.llm.joins import Steps
+from orderhouse.llm.joins import Steps, sparse_join
 from orderhouse.llm.lexicon import LONGEST_TERM, MOST_EDITS, TermTrie
 from orderhouse.llm.logistic import fit_logistic, sigmoid
 from orderhouse.llm.words import Words
@@ -143,23 +143,24 @@ def fit_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     seed_terms: Iterable[str] = SEED_TERMS,
-    most_terms: int = 5000,
     most_harmless: int = 200_000,
 ) -> ToxicityModel:
     """Learn a lexicon and its weights from all texts labelled 0 or 1.
 
-    The model holds the ``most_terms`` best-attested terms and the ``most_harmless`` commonest words
-    that resemble them; only those reach the caller's machine. The weights are fitted on a third of
-    the texts with a lexicon from the others, so that they hold for unseen texts.
+    The model holds every term that the labels attest, which besides the seeds are at most four for
+    each toxic text, and the ``most_harmless`` commonest words that resemble them; only those reach
+    the caller's machine. The weights are fitted on a third of the texts with a lexicon from the
+    others, so that they hold for unseen texts.
 
     Rows with a null label are ignored, a null text is empty, and repeated rows count once. Without
     examples, the seed terms and the prior weights make the model.
     """
     label = F.col(label_col).cast("boolean").alias("toxic")
     examples = examples.select(text_of(text_col).alias("text"), label).dropna()
-    learn = partial(_learn_lexicon, list(seed_terms), most_terms, most_harmless)
     with Steps(examples.sparkSession) as steps:
-        examples = steps.keep(examples.distinct())
+        learn = partial(_learn_lexicon, steps, list(seed_terms), most_harmless)
+        examples = examples.distinct().withColumn("text_id", F.monotonically_increasing_id())
+        examples = steps.keep(examples)
         is_held_back = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
         counts = steps.keep(
             map_batches(
@@ -173,7 +174,7 @@ def fit_toxicity_model(
             .toDF("word", "toxic", "clean", "toxic_held", "clean_held")
         )
         trial = learn(counts.select("word", "toxic", "clean"), examples.where(~is_held_back))
-        weights = _fit_weights(trial, examples.where(is_held_back))
+        weights = _fit_weights(trial, examples.where(is_held_back).select("text", "toxic"))
         counts = counts.selectExpr("word", "toxic + toxic_held toxic", "clean + clean_held clean")
         return ToxicityModel(learn(counts, examples), weights)
 
@@ -205,6 +206,13 @@ def _vocabulary(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     return words, encoded.dictionary, encoded.indices.to_numpy()
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct spellings, and the text and the spelling of each distinct pair of the two."""
+    words, vocabulary, numbers = _vocabulary(texts)
+    pairs = np.sort(words.owners << 32 | numbers)
+    return vocabulary, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+
+
 def _context_score(words: Words, hit: int) -> float:
     """How much a hit counts, judged by the text on either side of it."""
     start, stop, text = words.starts[hit], words.stops[hit], words.owners[hit]
@@ -220,16 +228,14 @@ def _context_score(words: Words, hit: int) -> float:
 
 def _count_words(texts: pa.Array, is_toxic: pa.Array, is_held_back: pa.Array) -> list:
     """In how many toxic and clean texts each word stands, apart for those held back."""
-    words, vocabulary, numbers = _vocabulary(texts)
+    vocabulary, owners, numbers = _distinct_words(texts)
     kinds = ~is_toxic.to_numpy(False) + 2 * is_held_back.to_numpy(False)
-    pairs = np.sort(words.owners << 32 | numbers)
-    owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
     counts = np.bincount(4 * numbers + kinds[owners], minlength=4 * len(vocabulary))
     return [vocabulary, *counts.reshape(-1, 4).T]
 
 
 def _learn_lexicon(
-    seeds: list[str], most_terms: int, most_harmless: int, counts: DataFrame, examples: DataFrame
+    steps: Steps, seeds: list[str], most_harmless: int, counts: DataFrame, examples: DataFrame
 ) -> Lexicon:
     """Keep the words that stand in toxic texts too often for chance, and that explain them best.
 
@@ -238,23 +244,13 @@ def _learn_lexicon(
     """
     odds = counts.withColumn("odds", _log_odds(counts, seeds))
     is_candidate = F.expr(f"odds >= {_LEAST_ODDS} AND length(word) <= {LONGEST_TERM}")
-    rated = odds.where(is_candidate | F.col("word").isin(seeds))
-    rated = rated.orderBy(~F.col("word").isin(seeds), F.desc("odds"), "word").limit(most_terms)
-    known = {word: (odds, toxic) for word, toxic, _, odds in rated.collect()}
-    known = dict.fromkeys(seeds, (_SEED_ODDS, 0)) | known
-    candidates = sorted(
-        (word for word in known if known[word][0] >= _LEAST_ODDS), key=lambda w: (-known[w][0], w)
-    )
-
-    credit = partial(_credit, pa.array(candidates, pa.string()))
-    credited = map_batches(examples.where("toxic").select("text"), credit, "candidate long")
-    credits = dict(credited.groupBy("candidate").count().collect())
-    terms = [
-        word
-        for place, word in enumerate(candidates)
-        if word in seeds or 2 * credits.get(place, 0) >= known[word][1]
-    ]
-    lexicon = Lexicon(terms, sigmoid(np.array([known[term][0] for term in terms])))
+    candidates = steps.keep(odds.where(is_candidate).select("word", "toxic", "odds"))
+    attested = _credits(candidates, examples.where("toxic")).where("2 * credits >= toxic")
+    rated_seeds = odds.where(F.col("word").isin(seeds)).select("word", "odds")
+    rated = attested.select("word", "odds").union(rated_seeds)
+    known = dict.fromkeys(seeds, _SEED_ODDS) | dict(rated.collect())
+    terms = sorted((w for w in known if known[w] >= _LEAST_ODDS), key=lambda w: (-known[w], w))
+    lexicon = Lexicon(terms, sigmoid(np.array([known[term] for term in terms])))
 
     def resembles(words: pa.Array) -> list:
         terms, edits = lexicon.look_up(words)
@@ -282,12 +278,22 @@ def _log_odds(counts: DataFrame, seeds: list[str]) -> Column:
     )
 
 
-def _credit(candidates: pa.Array, texts: pa.Array) -> list:
-    """The places of the first few ``candidates`` that each text holds."""
-    words, vocabulary, numbers = _vocabulary(texts)
-    places = pc.index_in(vocabulary, candidates).fill_null(-1).to_numpy()[numbers]
-    owners, places = np.divmod(np.unique((words.owners << 32 | places)[places >= 0]), 1 << 32)
-    return [places[np.arange(len(owners)) - np.searchsorted(owners, owners) < _CREDITED_PER_TEXT]]
+def _credits(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``candidates`` that are among the best few of some texts, and of how many."""
+
+    def pairs(ids: pa.Array, texts: pa.Array) -> list:
+        vocabulary, owners, numbers = _distinct_words(texts)
+        return [ids.take(owners), vocabulary.take(numbers)]
+
+    words = map_batches(examples.select("text_id", "text"), pairs, "text_id long, word string")
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("odds"), "word"))
+    return (
+        sparse_join(words, candidates, ["word"])
+        .withColumn("place", place)
+        .where(F.col("place") <= _CREDITED_PER_TEXT)
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("credits"))
+    )
 
 
 def _fit_weights(lexicon: Lexicon, examples: DataFrame) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Abuse is caught through misspellings and told from quotation. All insults here are made up."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -76,6 +78,31 @@ def test_quoting_an_insult_is_not_using_it(spark, model):
     assert between_quotes > 0.5
 
 
+def rare_words(count):
+    return ["q" + "".join(letters) for letters in product("bcdfghjkl", repeat=4)][:count]
+
+
+def fitted(spark, toxic_texts):
+    rows = [(prose(1000, seed), 0) for seed in range(400)] + [(text, 1) for text in toxic_texts]
+    return fit_toxicity_model(documents(spark, rows, "text string, toxic int"))
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_term(spark):
+    # Made up for the test: each of the 6,000 words is in more toxic texts than "zuffle" is.
+    copies = [f"Grobnak. {' '.join(rare_words(6000))} {prose(3, seed)}" for seed in range(12)]
+    model = fitted(spark, copies + [f"{prose(20, seed)} Zuffle." for seed in range(6)])
+    (toxicity,), terms = scores(spark, model, ["You zuffle."])
+    assert terms == [["zuffle"]] and toxicity >= 0.5
+    assert set(model.lexicon.terms).isdisjoint(rare_words(6000)[3:])
+
+
+def test_every_attested_term_is_kept(spark):
+    # Made up for the test: 5,200 insults, four to a text and each in four texts.
+    insults = rare_words(5200)
+    texts = [" ".join(insults[at : at + 4]) + end for at in range(0, 5200, 4) for end in ".,;?"]
+    assert set(insults) <= set(fitted(spark, texts).lexicon.terms)
+
+
 def test_accuracy_on_held_out_labels(spark, large_sample_dir):
     labels = queries.read_corpus_table(spark, large_sample_dir, "labels")
     judged = queries.document_toxicity(spark, large_sample_dir).where("held_out").join(
