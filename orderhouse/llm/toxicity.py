@@ -56,6 +56,7 @@ _MOST_NEAR_HITS = 3
 _MISSPELLED_SHARES = {1: 0.1, 2: 0.05}
 
 _CONTEXT_BYTES = 100
+_AIMED_SCORE = 2.0
 _QUOTE = "(?:\"|“|”|„|«|»)".encode()
 _OPENED_QUOTE = re.compile(rb"(?:^|[\s:(])%s(?:(?!%s)[^\n])*\Z" % (_QUOTE, _QUOTE))
 _CLOSED_QUOTE = re.compile(rb"[^\n]*?%s" % _QUOTE)
@@ -101,17 +102,22 @@ class Lexicon:
             key = (words.owners[hit], numbers[hit])
             strongest[key] = max(strongest.get(key, 0.0), _context_score(words, hit))
 
+        length = 1 + words.counts / 1000
         sums = np.zeros((len(texts), MOST_EDITS + 1))
+        is_aimed = np.zeros(len(texts), bool)
         found = [set() for _ in range(len(texts))]
         for (text, word), context in strongest.items():
-            sums[text, edits[word]] += context * self.strengths[terms[word]]
+            # The longer a text, the more of its words resemble a term by chance. One that is aimed
+            # at the reader has more than its resemblance against it, and counts in full.
+            dilution = length[text] if edits[word] and context < _AIMED_SCORE else 1.0
+            sums[text, edits[word]] += context * self.strengths[terms[word]] / dilution
             if self.strengths[terms[word]] >= 0.5:
                 found[text].add(self.terms[terms[word]])
+                is_aimed[text] |= context >= _AIMED_SCORE
         exact = np.clip(sums[:, :1] - (0, 1, 2), 0, (1, 1, 2))
-        # The longer a text, the more of its words resemble a term by chance.
-        length = 1 + words.counts / 1000
-        near = np.minimum(sums[:, 1:] / length[:, None], _MOST_NEAR_HITS)
-        columns = [np.ones(len(texts)), exact, near, np.log(length)]
+        near = np.minimum(sums[:, 1:], _MOST_NEAR_HITS)
+        # No amount of other text excuses a well-attested insult that is aimed at the reader.
+        columns = [np.ones(len(texts)), exact, near, np.where(is_aimed, 0.0, np.log(length))]
         return np.column_stack(columns), [sorted(each) for each in found]
 
     @cached_property
@@ -223,7 +229,7 @@ def _context_score(words: Words, hit: int) -> float:
         return 0.1 if is_reported else 0.25
     if is_reported:
         return 0.5
-    return 2.0 if _READER_BEFORE.search(before) or _READER_AFTER.match(after) else 1.0
+    return _AIMED_SCORE if _READER_BEFORE.search(before) or _READER_AFTER.match(after) else 1.0
 
 
 def _count_words(texts: pa.Array, is_toxic: pa.Array, is_held_back: pa.Array) -> list:

@@ -1,5 +1,6 @@
 """Abuse is caught through misspellings and told from quotation. All insults here are made up."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -60,6 +61,16 @@ def test_terms_are_learned_and_found_in_other_spellings(spark, model):
     assert terms[:6] == [["grobnak"]] * 4 + [["zuffle"], ["idiot"]]
 
 
+@pytest.mark.parametrize("length_weight", [-0.5, -3.0])
+def test_an_aimed_misspelled_insult_counts_in_a_long_text(spark, model, length_weight):
+    model = replace(model, weights=np.append(model.weights[:-1], length_weight))
+    # The misspelling is made up for the test.
+    endings = ["You grobnack.", "A grobnack stood there.", 'He said "you grobnack" and left.']
+    texts = ["The river was calm today. " * 4000 + ending for ending in endings]
+    (aimed, stray, reported), _ = scores(spark, model, texts)
+    assert reported < stray < 0.5 <= aimed
+
+
 def test_clean_and_empty_texts_and_harmless_look_alikes_score_low(spark, model):
     toxicity, terms = scores(spark, model, [None, "", "Your idiom.", prose(300, 999), "x" * 9000])
     assert 0 < min(toxicity) and max(toxicity) < 0.2 and not any(terms)
