@@ -5,6 +5,9 @@ similar length share a CGK index, which every executor gets. Each item-sized win
 is looked up in it, unless it has too few of the items' word pairs and triples to be close to any
 (the q-gram lemma, which loses nothing). Whatever the index proposes is verified by its exact edit
 distance. Documents are never shuffled.
+
+In a script that is written without spaces, each character stands for a word. An item of a few long
+words is looked up verbatim, by the hash of its words.
 """
 
 from __future__ import annotations
@@ -15,9 +18,11 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
+from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from orderhouse.llm.batches import map_batches, text_of
 from orderhouse.llm.cgk import CgkIndex, allowed_edits, closest_passage
 from orderhouse.llm.joins import without_keys
-from orderhouse.llm.words import Words
+from orderhouse.llm.words import Words, positions_in, run_hashes
 from orderhouse.session import materialize
 
 # A longer item is indexed in sections, of which one at least is as close to a copy as the whole.
@@ -34,6 +39,10 @@ _SECTION_WORDS = 64
 _SIZE_STEP = 1.25
 _GRAM_SIZES = (2, 3)
 _GRAM_BITS = 22
+_NON_ASCII_PUNCTUATION = r"[^\P{P}\x00-\x7F]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+# The letters of a usual word, and those that a Chinese, Japanese or Korean character is worth.
+_WORD_LETTERS, _SYLLABLE_LETTERS = 5, 3
 _LEAK_SCHEMA = "doc_id long, text_hash int, item_id long, edits int, start long, stop long"
 
 
@@ -54,10 +63,14 @@ def find_leaks(
     ``target_recall``. The columns are ``doc_id``, ``text_hash``, ``item_id``, the exact ``edits``,
     and the ``start`` and ``stop`` in words of the closest passage found, the first on a tie.
 
-    An item of under ``min_words`` words, or a null one, is too common to be evidence and matches
-    nothing; neither does a null or empty document. Texts of any length are used whole. Null ids
-    are reported as they are, repeated rows on either side are reported repeatedly, other columns
-    are ignored, and an empty table on either side gives no rows.
+    In scripts without spaces, such as Chinese, Japanese and Thai, edits and places are counted in
+    characters. An item that has under ``min_words`` words even so matches only verbatim.
+
+    An item is too common to be evidence, and matches nothing, if it has neither ``min_words`` runs
+    of letters nor five letters for each of them; a Chinese, Japanese or Korean character counts as
+    three. Null and empty items and documents match nothing. Texts of any length are used whole.
+    Null ids are reported as they are, repeated rows on either side are reported repeatedly, other
+    columns are ignored, and an empty table on either side gives no rows.
 
     ``index_chars`` bounds the text of the items that are broadcast together. A larger benchmark
     takes one pass over the documents for each such part.
@@ -128,14 +141,22 @@ class _ItemIndex:
     def __init__(
         self, items: list[Row], edit_rate: float, target_recall: float, min_words: int
     ) -> None:
-        words = Words.normalized(pa.array([item.text for item in items], pa.string()))
+        texts = pa.array([item.text for item in items], pa.string())
+        words = _words(texts)
         self.item_ids = pa.array([item.item_id for item in items], pa.int64())
         self._items = [words.hashes[start:stop] for start, stop in pairwise(words.bounds)]
-        self._edit_rate = edit_rate
+        self._edit_rate, self._min_words = edit_rate, min_words
+        is_evidence = _is_evidence(texts, min_words)
+
+        short = np.flatnonzero(is_evidence & (words.counts < min_words))
+        hashes = run_hashes(words.hashes, words.bounds[short], words.counts[short])
+        order = np.argsort(hashes)
+        self._short_items, self._short_hashes = short[order], hashes[order]
+        self._short_lengths = np.unique(words.counts[short]).tolist()
 
         by_size = defaultdict(list)
         for item, symbols in enumerate(self._items):
-            if len(symbols) >= min_words:
+            if is_evidence[item] and len(symbols) >= min_words:
                 count = math.ceil(len(symbols) / _SECTION_WORDS)
                 cuts = [len(symbols) * cut // count for cut in range(count + 1)]
                 for start, stop in pairwise(cuts):
@@ -157,7 +178,7 @@ class _ItemIndex:
 
     def leaks(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, item, edits, start and stop of each verified leak."""
-        proposed = sorted(set(self._proposals(words)))
+        proposed = sorted({*self._proposals(words), *self._verbatim_proposals(words)})
         for (text, item), proposals in groupby(proposed, lambda proposal: proposal[:2]):
             symbols = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             starts = (start for _, _, start in proposals)
@@ -179,11 +200,24 @@ class _ItemIndex:
                 text = words.owners[start]
                 yield int(text), item, int(start - words.bounds[text]) - offset
 
+    def _verbatim_proposals(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The same for the items of few words."""
+        for length in self._short_lengths:
+            starts = words.windows(length)
+            hashes = run_hashes(words.hashes, starts, length)
+            lows = positions_in(self._short_hashes, hashes)
+            met = np.flatnonzero(lows >= 0)
+            highs = np.searchsorted(self._short_hashes, hashes[met], "right")
+            for start, low, high in zip(starts[met], lows[met], highs):
+                text = words.owners[start]
+                for item in self._short_items[low:high].tolist():
+                    yield int(text), item, int(start - words.bounds[text])
+
     def _verified(
         self, item: np.ndarray, text: np.ndarray, starts: Iterable[int]
     ) -> Iterator[tuple[int, int, int]]:
         """Edits, start and stop of the closest passage around each cluster of ascending starts."""
-        most = allowed_edits(len(item), self._edit_rate)
+        most = allowed_edits(len(item), self._edit_rate) if len(item) >= self._min_words else 0
         margin = len(item) // 2 + most
         regions: list[list[int]] = []
         for start in starts:
@@ -199,6 +233,24 @@ class _ItemIndex:
                 yield edits, low + stop - length, low + stop
 
 
+def _words(texts: pa.Array) -> Words:
+    """The normalised words, with each character of a script without spaces as one of its own."""
+    texts = pc.replace_substring_regex(texts, _NON_ASCII_PUNCTUATION, " ")
+    return Words.normalized(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def _is_evidence(texts: pa.Array, min_words: int) -> np.ndarray:
+    """Whether each text has ``min_words`` runs of letters, or the letters of as many words."""
+    is_evidence = Words.normalized(texts).counts >= min_words
+    words = _words(texts)
+    spellings = words.strings()
+    for text in np.flatnonzero(~is_evidence):
+        letters = "".join(spellings[words.bounds[text] : words.bounds[text + 1]].to_pylist())
+        worth = sum(_SYLLABLE_LETTERS if east_asian_width(each) == "W" else 1 for each in letters)
+        is_evidence[text] = worth >= min_words * _WORD_LETTERS
+    return is_evidence & (words.counts > 0)
+
+
 def _gram_slots(symbols: np.ndarray, size: int) -> np.ndarray:
     count = max(len(symbols) - size + 1, 0)
     mixed = sum(symbols[at : at + count] * np.uint64(2 * at + 1) for at in range(size))
@@ -206,6 +258,6 @@ def _gram_slots(symbols: np.ndarray, size: int) -> np.ndarray:
 
 
 def _scan(index: Broadcast, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
-    found = np.array(list(index.value.leaks(Words.normalized(texts))), np.int64).reshape(-1, 5)
+    found = np.array(list(index.value.leaks(_words(texts))), np.int64).reshape(-1, 5)
     rows, items, *passages = found.T
     return [ids.take(rows), hashes.take(rows), index.value.item_ids.take(items), *passages]

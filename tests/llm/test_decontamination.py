@@ -72,3 +72,45 @@ def test_odd_rows_on_both_sides(spark):
         False, [], None
     )
     assert find_leaks(docs, documents(spark, [], BENCHMARK)).count() == 0
+
+
+def leaks_among(spark, texts, items):
+    benchmark = documents(spark, enumerate(items), BENCHMARK)
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    return tuples(leaks, "doc_id", "item_id", "edits")
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # The questions and their altered copies are made up for the test.
+    items = [
+        "一列火车每小时行驶八十公里，三个小时以后它一共行驶了多少公里？",
+        "りんごを三つ買うと代金は全部でいくらになりますか",
+        "รถไฟวิ่งสามชั่วโมงได้ระยะทางกี่กิโลเมตร",
+        "这是什么意思？",
+    ]
+    texts = [
+        f"请看下面这道题{items[0]}答案见下页",
+        f"問題です{items[1]}と聞かれた",
+        f"คำถามคือ{items[2]}ครับ",
+        items[0].replace("，", ", ").replace("？", "?"),
+        items[0].replace("八", "九").replace("一共", ""),
+        "一列火车停在车站里，这是什么意思？",
+    ]
+    expected = [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 0, 0), (4, 0, 3)]
+    assert leaks_among(spark, texts, items) == expected
+
+
+def test_items_of_few_but_long_words_are_found_verbatim(spark):
+    # The items and their altered copies are made up for the test.
+    task = "Differentiate mitochondrial oxidative phosphorylation mechanisms"
+    compound = "Donaudampfschifffahrtsgesellschaftskapitän"
+    texts = [
+        f"First: {task.upper()}, briefly.",
+        f"Der {compound} schläft.",
+        task.replace("oxidative", "other"),
+        *task.split(" ", 1),
+        "What is it?",
+        None,
+    ]
+    items = [task, compound, task, "What is it?", "？"]
+    assert leaks_among(spark, texts, items) == [(0, 0, 0), (0, 2, 0), (1, 1, 0)]
