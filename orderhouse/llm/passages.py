@@ -6,9 +6,11 @@ each of many would read it many times. So the text goes to the automata instead:
 1. Every window of words gets an anchor, the lowest hash of a shorter phrase in it. Equal windows
    have equal anchors. Neighbouring windows with the same anchor form a stretch.
 2. A stretch whose anchor is in no other document cannot repeat, and is left out.
-3. An anchor with very many different stretches is cut up into single windows, which spread evenly.
-4. Each distinct stretch goes once to the shard of its anchor. The shard confirms which passages
+3. Each distinct stretch goes once to the shard of its anchor. The shard confirms which passages
    recur, compiles them into an automaton, and streams its stretches through it.
+4. An anchor with too many different stretches for one shard is dealt over several. What repeats
+   within such a part is found there, so only a part's earliest copy of each window has to meet
+   the other parts. These single windows spread evenly over a second set of shards.
 5. What the automata find in a stretch becomes one row, which is joined back to every place where
    that stretch stands. So the join never has more rows than there are such places.
 """
@@ -43,6 +45,7 @@ from orderhouse.session import materialize
 _DOCUMENT = ["doc_id", "version"]
 # Together these are a 128-bit identity of a stretch's words.
 _STRETCH = ["anchor", "digest"]
+_PLACE_SCHEMA = "doc_id long, version int, start int, length int, anchor long, digest long"
 _WINDOWS_PER_STRETCH = 64
 
 
@@ -70,7 +73,7 @@ def remove_repeated_passages(
     key = [F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("version")]
     texts = docs.select(*key, text_of(text_col).alias("text")).where("doc_id IS NOT NULL")
     with Steps(docs.sparkSession) as steps:
-        stretches = _shared_stretches(texts, window, shard_words, steps)
+        stretches = _shared(map_batches(texts, partial(_cut_texts, window), _PLACE_SCHEMA), steps)
         located = _locate_passages(stretches, texts, window, shard_words, steps)
         seen_earlier = F.expr(
             "transform(filter(found, hit -> hit.source_id < doc_id), "
@@ -80,7 +83,7 @@ def remove_repeated_passages(
             stretches.join(located, _STRETCH)
             .where("first_source_id < doc_id")
             .groupBy(*_DOCUMENT)
-            .agg(F.flatten(F.collect_list(seen_earlier)).alias("spans"))
+            .agg(F.flatten(F.collect_set(seen_earlier)).alias("spans"))
         )
 
     packed = sparse_join(docs.select(*key, F.struct("*").alias("row")), repeats, _DOCUMENT, "left")
@@ -95,34 +98,11 @@ def remove_repeated_passages(
     )
 
 
-def _shared_stretches(texts: DataFrame, window: int, shard_words: int, steps: Steps) -> DataFrame:
+def _shared(stretches: DataFrame, steps: Steps) -> DataFrame:
     """Where the stretches stand whose anchor is in more than one document."""
-
-    def shared(pieces: DataFrame, anchor_words: int) -> DataFrame:
-        stretches = steps.keep(
-            map_batches(
-                pieces.select(*_DOCUMENT, "start", "text"),
-                partial(_cut_stretches, window, anchor_words),
-                "doc_id long, version int, start int, length int, anchor long, digest long",
-            )
-        )
-        spread = stretches.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"))
-        return steps.keep(attach(stretches, spread.where("is_shared"), ["anchor"], "semi"))
-
-    stretches = shared(texts.withColumn("start", F.lit(0)), math.ceil(0.4 * window))
-    crowded = steps.keep(
-        stretches.select(*_STRETCH, "length")
-        .distinct()
-        .groupBy("anchor")
-        .agg(F.sum("length").alias("words"))
-        .where(F.col("words") > shard_words)
-    )
-    if crowded.isEmpty():
-        return stretches
-    # Stored in between, since two Python steps in one task would double an executor's workers.
-    quoted = steps.keep(_with_text(stretches.join(crowded, "anchor", "semi"), texts, steps))
-    windows = shared(quoted, window)
-    return steps.keep(stretches.join(crowded, "anchor", "anti").unionByName(windows))
+    stretches = steps.keep(stretches)
+    spread = stretches.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"))
+    return steps.keep(attach(stretches, spread.where("is_shared"), ["anchor"], "semi"))
 
 
 def _locate_passages(
@@ -130,11 +110,64 @@ def _locate_passages(
 ) -> DataFrame:
     """One row for each distinct stretch that holds recurring passages.
 
-    ``found`` lists their spans in the stretch, each with the first document that has it.
+    ``found`` lists their spans in the stretch, each with a document that has it. Wherever the
+    stretch stands, the spans of smaller ids cover all the windows that an earlier document has.
     """
+
+    def scan(distinct: DataFrame) -> DataFrame:
+        shards = (distinct.agg(F.sum("length")).first()[0] or 0) // shard_words + 1
+        shard = ((F.pmod("anchor", F.lit(shards)) + F.col("part")) % shards).alias("shard")
+        quoted = _with_text(distinct, texts, steps)
+        sharded = quoted.select(shard, *_STRETCH, "doc_id", "last_id", "text")
+        schema = (
+            "anchor long, digest long, first_source_id long, "
+            "found array<struct<start: long, stop: long, source_id: long>>"
+        )
+        return steps.keep(map_groups(sharded, ["shard"], partial(_scan_shard, window), schema))
+
+    distinct = _distinct(stretches, steps)
+    parts = F.ceil(F.sum("length") / shard_words).alias("parts")
+    crowded = steps.keep(distinct.groupBy("anchor").agg(parts).where("parts > 1"))
+    if crowded.isEmpty():
+        return scan(distinct.withColumn("part", F.lit(0)))
+
+    part = F.expr("pmod(digest, coalesce(parts, 1))")
+    dealt = distinct.join(crowded, "anchor", "left").withColumn("part", part)
+    within_parts = scan(dealt)
+
+    earliest = map_groups(
+        _with_text(dealt.where("parts > 1"), texts, steps),
+        ["anchor", "part"],
+        partial(_earliest_windows, window),
+        f"{_PLACE_SCHEMA}, shift int, stretch_anchor long, stretch_digest long",
+    )
+    windows = _shared(earliest, steps)
+    across_parts = (
+        windows.join(scan(_distinct(windows, steps).withColumn("part", F.lit(0))), _STRETCH)
+        .where("first_source_id < doc_id")
+        .selectExpr(
+            "stretch_anchor AS anchor",
+            "stretch_digest AS digest",
+            "first_source_id",
+            "transform(found, hit -> struct(shift + hit.start AS start, "
+            "shift + hit.stop AS stop, hit.source_id AS source_id)) AS found",
+        )
+    )
+    return steps.keep(
+        within_parts.unionByName(across_parts)
+        .groupBy(*_STRETCH)
+        .agg(
+            F.min("first_source_id").alias("first_source_id"),
+            F.flatten(F.collect_list("found")).alias("found"),
+        )
+    )
+
+
+def _distinct(stretches: DataFrame, steps: Steps) -> DataFrame:
+    """Each distinct stretch at a place in its first document, with the id of its last one."""
     # Version and start are packed into one number, which keeps the aggregate a hash aggregate.
     place = F.min_by(F.expr("shiftleft(bigint(version), 32) + start"), "doc_id").alias("place")
-    distinct = steps.keep(
+    return steps.keep(
         stretches.groupBy(*_STRETCH, "length")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), place)
         .selectExpr(
@@ -143,15 +176,6 @@ def _locate_passages(
             "int(place & 4294967295) AS start",
         )
     )
-    shards = (distinct.agg(F.sum("length")).first()[0] or 0) // shard_words + 1
-    sharded = _with_text(distinct, texts, steps).select(
-        F.pmod("anchor", F.lit(shards)).alias("shard"), *_STRETCH, "doc_id", "last_id", "text"
-    )
-    schema = (
-        "anchor long, digest long, first_source_id long, "
-        "found array<struct<start: long, stop: long, source_id: long>>"
-    )
-    return steps.keep(map_groups(sharded, ["shard"], partial(_scan_shard, window), schema))
 
 
 def _with_text(stretches: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
@@ -164,19 +188,38 @@ def _with_text(stretches: DataFrame, texts: DataFrame, steps: Steps) -> DataFram
 
     listed = F.collect_list(F.struct(*stretches.columns)).alias("wanted")
     wanted = steps.keep(stretches.groupBy(*_DOCUMENT).agg(listed))
-    sources = sparse_join(texts, wanted, _DOCUMENT).select("text", "wanted")
-    return map_batches(sources, quote, stretches.withColumn("text", F.lit("")).schema)
-
-
-def _cut_stretches(
-    window: int,
-    anchor_words: int,
-    ids: pa.Array,
-    versions: pa.Array,
-    starts: pa.Array,
-    texts: pa.Array,
-) -> list:
-    """The stretches of texts that begin at word ``starts`` of their documents."""
+    # A row that repeats with its id would otherwise give each of its stretches once per copy.
+    sources = sparse_join(texts, wanted, _DOCUMENT).dropDuplicates(_DOCUMENT)
+    schema = stretches.withColumn("text", F.lit("")).schema
+    return map_batches(sources.select("text", "wanted"), quote, schema)
+
+
+def _cut_texts(window: int, ids: pa.Array, versions: pa.Array, texts: pa.Array) -> list:
+    """Where the stretches of whole documents stand."""
+    owners, *stretches = _cut_stretches(window, math.ceil(0.4 * window), texts)
+    return [ids.take(owners), versions.take(owners), *stretches]
+
+
+def _earliest_windows(window: int, part: pa.Table) -> list:
+    """The single windows of a part's stretches, each only where no smaller id in the part has it.
+
+    A window's place is followed by its shift within its stretch, and by that stretch's identity.
+    """
+    texts = part["text"].combine_chunks()
+    owners, shifts, lengths, *identity = _cut_stretches(window, window, texts)
+    ids, versions, starts, *stretch = (
+        part[name].to_numpy()[owners] for name in (*_DOCUMENT, "start", *_STRETCH)
+    )
+    kinds = np.unique(np.column_stack(identity), axis=0, return_inverse=True)[1].ravel()
+    first_ids = np.full(len(ids), ids.max())
+    np.minimum.at(first_ids, kinds, ids)
+    is_earliest = ids == first_ids[kinds]
+    columns = (ids, versions, starts + shifts, lengths, *identity, shifts, *stretch)
+    return [column[is_earliest] for column in columns]
+
+
+def _cut_stretches(window: int, anchor_words: int, texts: pa.Array) -> list[np.ndarray]:
+    """For each stretch: the number of its text, its start there, its length, anchor and digest."""
     words = Words.between_spaces(texts)
     phrases = run_hashes(words.hashes, np.arange(len(words) - anchor_words + 1), anchor_words)
     firsts = words.windows(window)
@@ -192,9 +235,8 @@ def _cut_stretches(
     firsts, owners = firsts[heads], owners[heads]
     digests = np.fromiter(map(xxh3_64_intdigest, words.spaced(firsts, lengths)), np.uint64)
     return [
-        ids.take(owners),
-        versions.take(owners),
-        starts.to_numpy()[owners] + firsts - words.bounds[owners],
+        owners,
+        firsts - words.bounds[owners],
         lengths,
         anchors[heads].view(np.int64),
         digests.view(np.int64),

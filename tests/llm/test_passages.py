@@ -77,3 +77,46 @@ def test_a_shard_reports_one_row_per_stretch_however_many_pieces_it_finds():
     assert digests.tolist() == [1, 2, 3, 4, 5]
     assert first_sources.tolist() == [1] * 5
     assert [tuple(span.values()) for span in found[4].as_py()] == [(0, 6, 1), (4, 8, 2)]
+
+
+@pytest.fixture
+def largest_join(spark, monkeypatch):
+    """Remove passages, compare with brute force, and give the most rows that any join made."""
+    frame_type, sizes = type(spark.range(0)), []
+    join = frame_type.join
+
+    def counted_join(*args, **kwargs):
+        joined = join(*args, **kwargs)
+        sizes.append(joined.count())
+        return joined
+
+    def measure(rows, **options):
+        sizes.clear()
+        cut = remove_repeated_passages(documents(spark, rows), 50, **options).collect()
+        found = [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in cut]
+        assert ordered(found) == brute_force(rows, 50)
+        return max(sizes)
+
+    monkeypatch.setattr(frame_type, "join", counted_join)
+    return measure
+
+
+def test_a_passage_too_common_for_one_shard_makes_no_larger_join(largest_join):
+    texts = [" ".join(words(30, s) + words(55, 0) + words(30, 1000 + s)) for s in range(1, 101)]
+    rows = list(enumerate(texts * 3))
+    assert largest_join(rows, shard_words=2000) <= largest_join(rows)
+
+
+def test_rows_that_repeat_with_their_id_do_not_multiply_a_join(largest_join):
+    text = " ".join(words(50, 1))
+    rows = [(0, text)] * 20 + [(doc_id, text) for doc_id in range(1, 21)]
+    assert largest_join(rows) <= len(rows)
+
+
+def test_equal_windows_meet_when_their_stretches_lie_in_different_shards(spark):
+    chance = random.Random(8)
+    texts = [" ".join(chance.choices("abc", k=chance.randint(5, 25))) for _ in range(80)]
+    rows = [(chance.randrange(60), text) for text in texts + texts[:10]]
+    cut = remove_repeated_passages(documents(spark, rows), 6, shard_words=6).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in cut]
+    assert ordered(found) == brute_force(rows, 6)
